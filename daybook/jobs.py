@@ -347,3 +347,110 @@ def outbox_receipt(spark: SparkSession, root: str) -> DataFrame:
     from daybook.plans.daily_job import deployed_results
 
     return messages.outbox_receipt(deployed_results(_complete(spark, root)).outbox("sqs"))
+
+
+# --- history ---------------------------------------------------------------
+
+
+def customer_status_history(spark: SparkSession, root: str) -> DataFrame:
+    """Status versions per customer over the listed days."""
+    from daybook.operators.history import status_history
+
+    last = relations.last_row_per_key(_valid(spark, root).customers.where(F.col("customer_reference") != ""))
+    return status_history(last)
+
+
+def customer_latest_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Keyed customer table holding each reference's newest known record.
+
+    The valid days are merged into a keyed table under the session's shared
+    checkpoint folder; the merged version is returned.
+    """
+    from daybook.operators.history import merge_latest_customers
+    from daybook.session import run_folder
+    from daybook.sinks.keyed_table import merge
+
+    last = relations.last_row_per_key(_valid(spark, root).customers.where(F.col("customer_reference") != ""))
+    return merge(spark, run_folder(spark, "customers"), last, merge_latest_customers)
+
+
+# --- consumed messages -----------------------------------------------------
+
+
+def message_decode_errors(spark: SparkSession, root: str) -> DataFrame:
+    from daybook.operators.queue import decode_errors
+
+    return decode_errors(read_table(spark, root, "queue_messages"))
+
+
+def sqs_envelope(spark: SparkSession, root: str) -> DataFrame:
+    from daybook.operators.queue import envelopes_of_bare
+
+    return envelopes_of_bare(read_table(spark, root, "queue_messages"))
+
+
+def consumed_latest_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Latest consumed summary per customer, merged into a keyed table."""
+    from daybook.plans.consumed import merge_consumed_summaries
+    from daybook.session import run_folder
+
+    return merge_consumed_summaries(spark, run_folder(spark, "consumed"), read_table(spark, root, "queue_messages"))
+
+
+# --- writing and delivery --------------------------------------------------
+
+
+def backfill_all_days(spark: SparkSession, root: str) -> DataFrame:
+    """Run the deployed job for every batch day at once; one status row per day."""
+    from daybook.plans.daily_job import backfill
+    from daybook.session import run_folder
+
+    out = run_folder(spark, "backfill")
+    status = backfill(read_daily_tables(spark, root), out)
+    status.write.parquet(f"{out}/status")
+    return spark.read.parquet(f"{out}/status")
+
+
+def write_json_records(spark: SparkSession, root: str) -> DataFrame:
+    """Write done days' records as JSON lines per day and read them back."""
+    from daybook.plans.daily_job import deployed_results
+    from daybook.session import run_folder
+    from daybook.sinks.json_files import read_json_records
+    from daybook.sinks.json_files import write_json_records as write
+
+    results = deployed_results(_complete(spark, root))
+    path = f"{run_folder(spark, 'records')}/records"
+    write(results.summary, results.done_errors(), path)
+    return read_json_records(spark, path)
+
+
+def _publish(
+    spark: SparkSession, root: str, transport: str, per_second: float | None, connections: int = 1
+) -> DataFrame:
+    from daybook.plans.daily_job import deployed_results
+    from daybook.session import run_folder
+    from daybook.sinks.publish import FolderClientFactory, publish_outbox
+
+    folder = run_folder(spark, f"publish-{transport}")
+    outbox = deployed_results(_complete(spark, root)).outbox(transport)
+    outbox.write.parquet(f"{folder}/outbox")
+    written = spark.read.parquet(f"{folder}/outbox")
+    publish_outbox(written, FolderClientFactory(f"{folder}/sent"), 10, per_second, connections)
+    return spark.read.schema("destination string, body string").json(f"{folder}/sent")
+
+
+def publish_sqs(spark: SparkSession, root: str) -> DataFrame:
+    """Deliver the queue outbox (enveloped) through a dry-run folder client."""
+    return _publish(spark, root, "sqs", None)
+
+
+def publish_amqp(spark: SparkSession, root: str) -> DataFrame:
+    """Deliver bare records to the two broker queues through a dry-run client."""
+    return _publish(spark, root, "amqp", None)
+
+
+def publish_mqtt(spark: SparkSession, root: str) -> DataFrame:
+    """Deliver bare records to the two topics, rate limited per connection."""
+    from daybook.sinks.publish import MQTT_RATE
+
+    return _publish(spark, root, "mqtt", MQTT_RATE, connections=64)

@@ -44,3 +44,17 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     except Exception:
         folder = None
     return folder or spark.conf.get("spark.checkpoint.dir", None)
+
+
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for one run's outputs under the shared checkpoint folder.
+
+    Jobs that must write intermediate tables (outboxes, keyed tables, stream
+    checkpoints) place them here so that every executor sees them.
+    """
+    import uuid
+
+    root = checkpoint_root(spark)
+    if not root:
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+    return f"{root.rstrip('/')}/daybook/{name}-{uuid.uuid4().hex[:12]}"
