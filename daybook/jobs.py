@@ -454,3 +454,80 @@ def publish_mqtt(spark: SparkSession, root: str) -> DataFrame:
     from daybook.sinks.publish import MQTT_RATE
 
     return _publish(spark, root, "mqtt", MQTT_RATE, connections=64)
+
+
+# --- streams ---------------------------------------------------------------
+
+
+def _run_stream(spark: SparkSession, name: str, start) -> str:
+    """Run a stream to the end of its input, then once more from its checkpoint."""
+    from daybook.session import run_folder
+
+    folder = run_folder(spark, name)
+    for _ in range(2):
+        start(f"{folder}/out", f"{folder}/checkpoint").awaitTermination()
+    return f"{folder}/out"
+
+
+def stream_consume_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Decode the received queue messages as a stream."""
+    from daybook.sources.tables import read_table_stream
+    from daybook.streaming.consumer import read_records, start_decoder
+
+    out = _run_stream(
+        spark, "consume", lambda o, c: start_decoder(read_table_stream(spark, root, "queue_messages"), o, c)
+    )
+    return read_records(spark, out)
+
+
+def stream_dedupe_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Keep each queue message once, as a stream with keyed state."""
+    from daybook.sources.tables import read_table_stream
+    from daybook.streaming.consumer import read_deduped, start_dedupe
+
+    out = _run_stream(spark, "dedupe", lambda o, c: start_dedupe(read_table_stream(spark, root, "queue_messages"), o, c))
+    return read_deduped(spark, out)
+
+
+def stream_error_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Running distinct error message counts per text, as a stream."""
+    from daybook.sources.tables import read_table_stream
+    from daybook.streaming.consumer import read_newest_epoch, start_error_counts
+
+    out = _run_stream(
+        spark, "error-counts", lambda o, c: start_error_counts(read_table_stream(spark, root, "queue_messages"), o, c)
+    )
+    return read_newest_epoch(spark, out)
+
+
+def stream_batch_readiness(spark: SparkSession, root: str) -> DataFrame:
+    """Readiness of batch days from object notifications, as a stream."""
+    from daybook.sources.tables import read_table_stream
+    from daybook.streaming.readiness import read_readiness, start_readiness
+
+    out = _run_stream(spark, "readiness", lambda o, c: start_readiness(read_table_stream(spark, root, "landing_events"), o, c))
+    return read_readiness(spark, out)
+
+
+def rerun_on_reupload(spark: SparkSession, root: str) -> DataFrame:
+    """Rerun the days of batch files uploaded again, replacing their outputs.
+
+    The reuploaded batch files are found in the object notifications; their
+    days are run through the deployed job from the current table contents
+    and written with partition overwrite, first as the original run and then
+    as the rerun, so the second write replaces the first.  Returns one row
+    per rerun day and reuploaded file with the day's outcome.
+    """
+    from daybook.plans.daily_job import backfill
+    from daybook.session import run_folder
+
+    reup = landing.reuploaded_files(read_table(spark, root, "landing_events"))
+    rerun_days = sorted({r.batch_date for r in reup.select(DAY).distinct().collect()})
+    tables = read_daily_tables(spark, root).restrict(rerun_days)
+    out = run_folder(spark, "rerun")
+    backfill(tables, out).write.parquet(f"{out}/first_run")
+    backfill(tables, out).write.parquet(f"{out}/rerun")
+    status = spark.read.parquet(f"{out}/rerun")
+    return reup.join(status, DAY, "left").select(
+        DAY, "object_key", "uploads", "last_upload", "status", "summary_rows", "error_rows"
+    )

@@ -110,4 +110,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
-__all__ = ["COLUMNS", "DailyTables", "ENTITIES", "MAX_BROADCAST_DAYS", "ddl", "read_daily_tables", "read_table", "table_name", "with_batch_date"]
+def read_table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read one landed table under ``root`` as a file stream."""
+    schema = spark.read.parquet(f"{root}/{name}.parquet").schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(root)
+
+
+__all__ = ["COLUMNS", "DailyTables", "ENTITIES", "MAX_BROADCAST_DAYS", "ddl", "read_daily_tables", "read_table", "read_table_stream", "table_name", "with_batch_date"]
