@@ -127,18 +127,22 @@ def _orders_keyed(orders: DataFrame) -> DataFrame:
 
 def orders_without_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Order rows whose customer reference is not in the day's customers."""
-    return _orders_keyed(orders).join(customer_refs(customers), [DAY, "customer_reference"], "left_anti")
+    keyed = _orders_keyed(orders).join(customer_refs(customers), [DAY, "customer_reference"], "left_anti")
+    return keyed.select(DAY, "id", "customer_reference", "order_reference")
 
 
 def orders_with_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Order rows whose customer is known; repeated customers never multiply."""
-    return _orders_keyed(orders).join(customer_refs(customers), [DAY, "customer_reference"], "left_semi")
+    keyed = _orders_keyed(orders).join(customer_refs(customers), [DAY, "customer_reference"], "left_semi")
+    return keyed.select(DAY, "id", "customer_reference", "order_reference")
 
 
 def items_without_order(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Item rows whose order reference is on none of the day's order rows."""
     keyed = items.select(DAY, "id", exact_key("order_reference").alias("order_reference"), "total_price")
-    return keyed.join(order_refs(orders), [DAY, "order_reference"], "left_anti")
+    return keyed.join(order_refs(orders), [DAY, "order_reference"], "left_anti").select(
+        DAY, "id", "order_reference", "total_price"
+    )
 
 
 def order_item_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
