@@ -6,7 +6,7 @@ WITH c_all AS (
 c AS (SELECT * FROM c_all WHERE batch_date IS NOT NULL),
 last AS (
     SELECT batch_date, coalesce(customer_reference, '') AS customer_reference, max(id) AS id,
-           arg_max(first_name, id) AS first_name, arg_max(last_name, id) AS last_name, arg_max(status, id) AS status
+           arg_max_null(first_name, id) AS first_name, arg_max_null(last_name, id) AS last_name, arg_max_null(status, id) AS status
     FROM c GROUP BY 1, 2
 )
 SELECT * FROM last

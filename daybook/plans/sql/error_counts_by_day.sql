@@ -43,8 +43,8 @@ merrors AS (
     FROM i ANTI JOIN mrefs r ON r.batch_date = i.batch_date AND r.ok = coalesce(nullif(i.order_reference, ''), '')
 ),
 first_order AS (
-    SELECT batch_date, ok, arg_min(customer_reference, id) AS ck_raw, min(id) AS order_id,
-           arg_min(order_status, id) AS order_status, arg_min(order_timestamp, id) AS order_timestamp
+    SELECT batch_date, ok, arg_min_null(customer_reference, id) AS ck_raw, min(id) AS order_id,
+           arg_min_null(order_status, id) AS order_status, arg_min_null(order_timestamp, id) AS order_timestamp
     FROM (SELECT *, coalesce(order_reference, '') AS ok FROM o) GROUP BY 1, 2
 ),
 item_errs AS (
