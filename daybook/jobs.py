@@ -297,9 +297,8 @@ def approx_item_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_top_item_names(spark: SparkSession, root: str) -> DataFrame:
-    items = _valid(spark, root).items
-    n_days = days.entity_days(items, "items").count()
-    return approx.top_item_names(items, 0.01, n_days)
+    tables = _valid(spark, root)
+    return approx.top_item_names(tables.items, 0.01, len(days.entity_days(tables, "items")))
 
 
 # --- landing notifications -------------------------------------------------

@@ -13,26 +13,25 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.names import ENTITIES, name_date
+from daybook.functions.names import ENTITIES
 from daybook.sources.tables import MAX_BROADCAST_DAYS, DailyTables
 
 
-def entity_days(df: DataFrame, entity: str) -> DataFrame:
-    """Distinct valid batch days of one entity's rows: ``(batch_date)``."""
-    names = df.select("file_name").distinct()
-    return names.select(name_date(F.col("file_name"), entity).alias("batch_date")).where("batch_date IS NOT NULL").distinct()
+def entity_days(tables: DailyTables, entity: str) -> list[dt.date]:
+    """Sorted valid batch days of one entity's rows."""
+    return tables.all_days()[entity]
 
 
 def day_presence(tables: DailyTables) -> DataFrame:
     """One row per batch day with rows in any table.
 
     Columns: ``batch_date``, ``present`` and ``missing`` (entities, ascending)
-    and ``complete``.
+    and ``complete``.  Built from the distinct file names, one row per day.
     """
-    tagged = None
-    for entity in ENTITIES:
-        part = entity_days(tables.entity(entity), entity).withColumn("entity", F.lit(entity))
-        tagged = part if tagged is None else tagged.unionByName(part)
+    per = tables.all_days()
+    rows = sorted({(d, e) for e in ENTITIES for d in per[e]})
+    spark = tables.orders.sparkSession
+    tagged = spark.createDataFrame(rows, "batch_date date, entity string")
     everything = F.array(*[F.lit(e) for e in ENTITIES])
     return (
         tagged.groupBy("batch_date")
@@ -43,13 +42,8 @@ def day_presence(tables: DailyTables) -> DataFrame:
 
 
 def complete_days(tables: DailyTables) -> list[dt.date]:
-    """The complete batch days, as a driver-side list.
-
-    The list has one date per complete day, which is at most one per input
-    file; it is the same kind of metadata as a file listing.
-    """
-    rows = day_presence(tables).where("complete").select("batch_date").collect()
-    return sorted(r.batch_date for r in rows)
+    """The complete batch days, as a driver-side list."""
+    return tables.complete_days()
 
 
 def join_day_table(df: DataFrame, day_table: DataFrame, how: str, n_days: int | None) -> DataFrame:

@@ -63,11 +63,15 @@ def deployed_results(tables: DailyTables) -> DeployedResults:
         tables = tables.complete()
     spark = tables.orders.sparkSession
     day_rows = spark.createDataFrame([(d,) for d in tables.days], f"{DAY} date")
+    per_customer = summaries.materialize(summaries.all_orders_per_customer(tables))
+    outcomes = join_day_table(day_rows, summaries.day_outcomes(per_customer), "left", len(tables.days)).select(
+        DAY, F.coalesce("aborts", F.lit(False)).alias("aborts"), "first_bad_id"
+    )
     return DeployedResults(
         tables=tables,
-        summary=summaries.summary_all_orders(tables),
+        summary=summaries.summary_from(per_customer, tables),
         errors=error_plans.integrity_errors(tables),
-        outcomes=summaries.strict_price_outcome(tables, day_rows),
+        outcomes=outcomes,
     )
 
 
@@ -136,7 +140,7 @@ def run_daily_batch(
     transport and destination.
     """
     from daybook.sinks.publish import publish_outbox
-    from daybook.sources.csv_files import existing_batch_files, read_dated
+    from daybook.sources.csv_files import existing_batch_files, read_batch_tables
 
     via = messages.transport(transport, queue)
     days = sorted(set(days))
@@ -145,7 +149,7 @@ def run_daily_batch(
         for entity in ENTITIES:
             if (entity, day) not in present:
                 raise BatchFailed(f"missing batch file {present.name(entity, day)} under {landing}")
-    tables = DailyTables.of(*(read_dated(spark, landing, e, days) for e in ("customers", "orders", "items"))).restrict(days)
+    tables = read_batch_tables(spark, landing, days)
     results = deployed_results(tables)
     failing = results.outcomes.where("aborts").orderBy(DAY).collect()
     if failing:

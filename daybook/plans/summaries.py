@@ -37,10 +37,32 @@ def _n_days(tables: DailyTables) -> int | None:
     return None if tables.days is None else len(tables.days)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of an intermediate result that is read twice.
+
+    The rows go to the session's reliable checkpoint folder (shared by all
+    executors), so both readers use one computation and a lost executor does
+    not recompute the inputs.  Without a checkpoint folder the plan stays
+    lazy.
+    """
+    from daybook.session import checkpoint_root
+
+    if checkpoint_root(df.sparkSession) is None:
+        return df
+    return df.checkpoint(eager=True)
+
+
+def day_outcomes(per_customer: DataFrame) -> DataFrame:
+    """Per day with rows: whether it aborts and the first bad item id."""
+    return per_customer.groupBy(DAY).agg(
+        (F.sum("bad") > 0).alias("aborts"), F.min("first_bad_id").cast("bigint").alias("first_bad_id")
+    )
+
+
 def _drop_aborting(per_customer: DataFrame, tables: DailyTables) -> DataFrame:
     """Remove every row of a day whose ``bad`` total is above zero."""
-    aborting = per_customer.groupBy(DAY).agg(F.sum("bad").alias("bad")).where("bad > 0").select(DAY)
-    return join_day_table(per_customer, aborting, "left_anti", _n_days(tables)).drop("bad")
+    aborting = day_outcomes(per_customer).where("aborts").select(DAY)
+    return join_day_table(per_customer, aborting, "left_anti", _n_days(tables)).drop("bad", "first_bad_id")
 
 
 def all_orders_per_customer(tables: DailyTables, money: str = "double") -> DataFrame:
@@ -56,10 +78,11 @@ def all_orders_per_customer(tables: DailyTables, money: str = "double") -> DataF
         totals = items.groupBy(DAY, exact_key("order_reference").alias("order_reference")).agg(
             F.coalesce(F.sum(strict_cents("total_price")), F.lit(0).cast("decimal(38,2)")).alias("item_total"),
             F.count_if(~valid).alias("bad_prices"),
+            F.min(F.when(~valid, F.col("id"))).alias("first_bad_id"),
         )
         zero = F.lit(0).cast("decimal(38,2)")
     else:
-        totals = item_totals(items).select(DAY, "order_reference", "item_total", "bad_prices")
+        totals = item_totals(items).select(DAY, "order_reference", "item_total", "bad_prices", "first_bad_id")
         zero = F.lit(0.0)
     orders = tables.orders.select(
         DAY,
@@ -73,6 +96,7 @@ def all_orders_per_customer(tables: DailyTables, money: str = "double") -> DataF
             F.count(F.lit(1)).alias("orders"),
             F.coalesce(F.sum(F.coalesce("item_total", zero)), zero).alias("total_price"),
             F.sum(F.coalesce("bad_prices", F.lit(0))).alias("bad"),
+            F.min("first_bad_id").alias("first_bad_id"),
         )
     )
     known = customer_refs(tables.customers)
@@ -81,7 +105,11 @@ def all_orders_per_customer(tables: DailyTables, money: str = "double") -> DataF
 
 def summary_all_orders(tables: DailyTables) -> DataFrame:
     """Deployed summary: ``batch_date, customer_reference, orders, total_price``."""
-    per_customer = all_orders_per_customer(tables)
+    return summary_from(materialize(all_orders_per_customer(tables)), tables)
+
+
+def summary_from(per_customer: DataFrame, tables: DailyTables) -> DataFrame:
+    """The deployed summary from per-customer rows with ``bad`` flags."""
     return _drop_aborting(per_customer, tables).select(
         DAY, "customer_reference", F.col("orders").cast("bigint").alias("orders"), F.col("total_price").cast("double").alias("total_price")
     )
@@ -89,7 +117,7 @@ def summary_all_orders(tables: DailyTables) -> DataFrame:
 
 def summary_all_orders_decimal(tables: DailyTables) -> DataFrame:
     """Deployed summary with money rounded to cents and summed as decimals."""
-    per_customer = all_orders_per_customer(tables, money="decimal")
+    per_customer = materialize(all_orders_per_customer(tables, money="decimal"))
     return _drop_aborting(per_customer, tables).select(
         DAY,
         "customer_reference",

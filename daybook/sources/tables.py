@@ -14,6 +14,7 @@ day-based plan.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,11 @@ TYPES: dict[str, dict[str, str]] = {
 # plans stop broadcasting it and fall back to a shuffled join.
 MAX_BROADCAST_DAYS = 100_000
 
+# Upper bound on the batch files whose names are held on the driver and
+# inlined into predicates; one file per entity and day is a few thousand
+# for a decade of days.
+MAX_LISTED_FILES = 200_000
+
 
 def table_name(entity: str) -> str:
     return f"daily_{entity}"
@@ -51,52 +57,111 @@ def ddl(entity: str) -> str:
 
 
 def with_batch_date(df: DataFrame, entity: str) -> DataFrame:
-    """Add ``batch_date`` parsed from ``file_name`` (null for other names)."""
+    """Add ``batch_date`` parsed from ``file_name`` (null for other names).
+
+    A per-row parse, for rows whose file names are not known in advance;
+    :class:`DailyTables` uses a lookup of the known names instead.
+    """
     return df.withColumn("batch_date", name_date(F.col("file_name"), entity))
 
 
+def parse_file_name(name: str | None) -> tuple[str, dt.date] | None:
+    """``(entity, day)`` of a valid batch file name, else None (driver side)."""
+    if not name:
+        return None
+    for entity in ENTITIES:
+        prefix = f"{entity}_"
+        if name.startswith(prefix) and name.endswith(".csv"):
+            digits = name[len(prefix) : -4]
+            if len(digits) == 8 and digits.isdigit():
+                try:
+                    day = dt.datetime.strptime(digits, "%d%m%Y").date()
+                except ValueError:
+                    return None
+                return (entity, day) if day.strftime("%d%m%Y") == digits else None
+    return None
+
+
 @dataclass(frozen=True)
 class DailyTables:
-    """Customers, orders and items rows, each with ``batch_date``."""
+    """Customers, orders and items rows of chosen batch days.
+
+    ``names`` maps each entity to ``{file_name: batch_day}`` for the valid
+    batch files it holds.  Frames are selected with ``file_name IN (...)``
+    -- a predicate Parquet can push down to row groups -- and get
+    ``batch_date`` from a literal map of those names, so no row is parsed.
+    ``days`` is the set of days the frames were restricted to (None when
+    they hold every valid day).
+    """
 
     customers: DataFrame
     orders: DataFrame
     items: DataFrame
+    names: dict = field(default=None)
     days: tuple = field(default=None)
 
     def entity(self, name: str) -> DataFrame:
         return {"customers": self.customers, "orders": self.orders, "items": self.items}[name]
 
     @classmethod
-    def of(cls, customers: DataFrame, orders: DataFrame, items: DataFrame) -> "DailyTables":
-        """Wrap raw daily frames (with ``file_name``), adding the batch day."""
-        return cls(
-            with_batch_date(customers, "customers"),
-            with_batch_date(orders, "orders"),
-            with_batch_date(items, "items"),
-        )
+    def of(cls, customers: DataFrame, orders: DataFrame, items: DataFrame, names: dict | None = None) -> "DailyTables":
+        """Wrap raw daily frames that carry ``file_name``.
 
-    def valid(self) -> "DailyTables":
-        """Rows of valid batch file names only."""
-        keep = F.col("batch_date").isNotNull()
-        return DailyTables(self.customers.filter(keep), self.orders.filter(keep), self.items.filter(keep), self.days)
+        ``names`` (entity to list of file names) may come from a file
+        listing; otherwise the distinct file names are read from the frames
+        in one small job.
+        """
+        raw = cls(customers, orders, items)
+        if names is None:
+            names = raw._distinct_names()
+        parsed = {e: {} for e in ENTITIES}
+        for entity, found in names.items():
+            for name in found:
+                p = parse_file_name(name)
+                if p is not None and p[0] == entity:
+                    parsed[entity][name] = p[1]
+        if sum(len(v) for v in parsed.values()) > MAX_LISTED_FILES:
+            raise ValueError(f"more than {MAX_LISTED_FILES} batch files; restrict the input to fewer days")
+        return cls(customers, orders, items, parsed, None)
+
+    def _distinct_names(self) -> dict:
+        parts = [self.entity(e).select(F.lit(e).alias("entity"), "file_name").distinct() for e in ENTITIES]
+        union = parts[0].unionByName(parts[1]).unionByName(parts[2])
+        names = {e: [] for e in ENTITIES}
+        for r in union.collect():
+            names[r.entity].append(r.file_name)
+        return names
+
+    def all_days(self) -> dict:
+        """Entity to the sorted valid days it has rows for."""
+        return {e: sorted(set(self.names[e].values())) for e in ENTITIES}
+
+    def complete_days(self) -> list[dt.date]:
+        per = self.all_days()
+        return sorted(set(per[ENTITIES[0]]) & set(per[ENTITIES[1]]) & set(per[ENTITIES[2]]))
+
+    def _select(self, entity: str, keep_day) -> DataFrame:
+        chosen = {n: d for n, d in self.names[entity].items() if keep_day(d)}
+        df = self.entity(entity)
+        if not chosen:
+            return df.where(F.lit(False)).withColumn("batch_date", F.lit(None).cast("date"))
+        lookup = F.create_map(*[x for n, d in sorted(chosen.items()) for x in (F.lit(n), F.lit(d))])
+        return df.where(F.col("file_name").isin(sorted(chosen))).withColumn("batch_date", F.element_at(lookup, F.col("file_name")))
 
     def restrict(self, days) -> "DailyTables":
-        """Rows of the given batch days only (a driver-side list of dates).
+        """Rows of the given batch days only."""
+        wanted = frozenset(days)
+        frames = [self._select(e, lambda d: d in wanted) for e in ("customers", "orders", "items")]
+        return DailyTables(*frames, self.names, tuple(sorted(wanted)))
 
-        The list comes from file names, so it holds at most one date per input
-        file; it becomes an ``IN`` predicate evaluated in generated code, with
-        no join and no shuffle.
-        """
-        days = tuple(sorted(days))
-        keep = F.col("batch_date").isin(list(days)) if days else F.lit(False)
-        return DailyTables(self.customers.filter(keep), self.orders.filter(keep), self.items.filter(keep), days)
+    def valid(self) -> "DailyTables":
+        """Rows of valid batch file names of their own entity, every day."""
+        frames = [self._select(e, lambda d: True) for e in ("customers", "orders", "items")]
+        return DailyTables(*frames, self.names, None)
 
     def complete(self) -> "DailyTables":
         """Rows of complete days: days with rows in all three tables."""
-        from daybook.operators.days import complete_days
-
-        return self.restrict(complete_days(self))
+        return self.restrict(self.complete_days())
 
 
 def read_daily_tables(spark: SparkSession, root: str) -> DailyTables:

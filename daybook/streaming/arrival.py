@@ -26,8 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from daybook.functions.names import ENTITIES
 from daybook.plans.daily_job import deployed_results, write_day_partitions
-from daybook.sources.csv_files import parse_name, read_dated
-from daybook.sources.tables import DailyTables
+from daybook.sources.csv_files import parse_name, read_batch_tables
 from daybook.sinks.fs import exists
 
 DAY = "batch_date"
@@ -56,9 +55,7 @@ def _process(spark: SparkSession, landing: str, out: str, batch: DataFrame, epoc
     ]
     if not complete:
         return
-    tables = DailyTables.of(*(read_dated(spark, landing, e, complete) for e in ("customers", "orders", "items"))).restrict(
-        complete
-    )
+    tables = read_batch_tables(spark, landing, complete)
     results = deployed_results(tables)
     outcomes = results.outcomes.select(
         DAY, F.when(F.col("aborts"), F.lit("failed")).otherwise(F.lit("done")).alias("status"), "first_bad_id"
