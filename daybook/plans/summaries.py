@@ -54,8 +54,9 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def day_outcomes(per_customer: DataFrame) -> DataFrame:
     """Per day with rows: whether it aborts and the first bad item id."""
+    first = F.col("first_bad_id") if "first_bad_id" in per_customer.columns else F.lit(None)
     return per_customer.groupBy(DAY).agg(
-        (F.sum("bad") > 0).alias("aborts"), F.min("first_bad_id").cast("bigint").alias("first_bad_id")
+        (F.sum("bad") > 0).alias("aborts"), F.min(first).cast("bigint").alias("first_bad_id")
     )
 
 
