@@ -40,14 +40,17 @@ def _col(c: Column | str) -> Column:
 
 
 def strict_text(text: Column | str) -> Column:
-    """The number inside a strictly valid price text, else null."""
-    text = _col(text)
-    return F.when(text.rlike(STRICT_PATTERN), F.regexp_extract(text, STRICT_PATTERN, 1))
+    """The number inside a strictly valid price text, else null.
+
+    One regular-expression evaluation per row: the number group is never
+    empty when the text matches, so an empty extract means invalid.
+    """
+    return F.nullif(F.regexp_extract(_col(text), STRICT_PATTERN, 1), F.lit(""))
 
 
 def strict_valid(text: Column | str) -> Column:
     """Whether the text is a strictly valid price (false for null)."""
-    return F.coalesce(_col(text).rlike(STRICT_PATTERN), F.lit(False))
+    return F.coalesce(strict_text(text).isNotNull(), F.lit(False))
 
 
 def strict_price(text: Column | str) -> Column:
@@ -64,9 +67,8 @@ def strict_cents(text: Column | str, scale: int = 2) -> Column:
 
 def lenient_price(text: Column | str) -> Column:
     """Lenient price as a double: the leading number, else 0."""
-    text = _col(text)
-    prefix = F.regexp_extract(F.coalesce(text, F.lit("")), LENIENT_PATTERN, 1)
-    return F.coalesce(F.when(prefix != "", prefix.try_cast("double")), F.lit(0.0))
+    prefix = F.regexp_extract(_col(text), LENIENT_PATTERN, 1)
+    return F.coalesce(F.nullif(prefix, F.lit("")).try_cast("double"), F.lit(0.0))
 
 
 def is_blank(text: Column | str) -> Column:
