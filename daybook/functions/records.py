@@ -101,7 +101,7 @@ def decode_body(body: Column | str) -> Column:
     decoded = inner_ok | outer_ok
     reason = (
         F.when(decoded, F.lit(None).cast("string"))
-        .when(F.trim(F.coalesce(body, F.lit(""))) == "", F.lit("empty"))
+        .when(F.coalesce(body, F.lit("")).rlike("^\\s*$"), F.lit("empty"))
         .when(outer.isNull(), F.lit("not_json"))
         .otherwise(F.lit("not_record"))
     )

@@ -33,6 +33,10 @@ from daybook.sources.tables import DailyTables
 DAY = "batch_date"
 
 
+# Columns of a written outbox (the day is the partition folder).
+OUTBOX_SCHEMA = "transport string, destination string, kind string, key string, payload string, batch_date date"
+
+
 class BatchFailed(RuntimeError):
     """A daily run that must not write or send anything."""
 
@@ -160,7 +164,7 @@ def run_daily_batch(
     write_day_partitions(results.summary, f"{out}/summary")
     write_day_partitions(results.errors, f"{out}/errors")
     write_day_partitions(messages.outbox(results.summary, results.errors, via), f"{out}/outbox")
-    written = spark.read.parquet(f"{out}/outbox").where(F.col(DAY).isin(days))
+    written = spark.read.schema(OUTBOX_SCHEMA).parquet(f"{out}/outbox").where(F.col(DAY).isin(days))
     if client_factory is not None:
         publish_outbox(written, client_factory)
     return messages.destination_receipt(written)

@@ -18,6 +18,8 @@ SQL_FILES = sorted(Path(daybook.__file__).parent.rglob("*.sql"))
 def _norm(v):
     if isinstance(v, float):
         return "nan" if math.isnan(v) else (round(v, 6) if math.isfinite(v) else v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if type(v).__name__ == "Decimal":
