@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.keys import exact_key, is_missing
 from daybook.functions.prices import strict_price, strict_valid
+from daybook.operators.skew import join_one_per_key
 
 DAY = "batch_date"
 
@@ -127,20 +128,20 @@ def _orders_keyed(orders: DataFrame) -> DataFrame:
 
 def orders_without_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Order rows whose customer reference is not in the day's customers."""
-    keyed = _orders_keyed(orders).join(customer_refs(customers), [DAY, "customer_reference"], "left_anti")
+    keyed = join_one_per_key(_orders_keyed(orders), customer_refs(customers), [DAY, "customer_reference"], "left_anti")
     return keyed.select(DAY, "id", "customer_reference", "order_reference")
 
 
 def orders_with_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Order rows whose customer is known; repeated customers never multiply."""
-    keyed = _orders_keyed(orders).join(customer_refs(customers), [DAY, "customer_reference"], "left_semi")
+    keyed = join_one_per_key(_orders_keyed(orders), customer_refs(customers), [DAY, "customer_reference"], "left_semi")
     return keyed.select(DAY, "id", "customer_reference", "order_reference")
 
 
 def items_without_order(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Item rows whose order reference is on none of the day's order rows."""
     keyed = items.select(DAY, "id", exact_key("order_reference").alias("order_reference"), "total_price")
-    return keyed.join(order_refs(orders), [DAY, "order_reference"], "left_anti").select(
+    return join_one_per_key(keyed, order_refs(orders), [DAY, "order_reference"], "left_anti").select(
         DAY, "id", "order_reference", "total_price"
     )
 
@@ -170,7 +171,7 @@ def orders_inner_items(orders: DataFrame, items: DataFrame) -> DataFrame:
     i = items.where(~is_missing("order_reference")).select(
         DAY, F.col("id").alias("item_id"), "order_reference", "total_price"
     )
-    return o.join(i, [DAY, "order_reference"], "inner").select(
+    return join_one_per_key(i, o, [DAY, "order_reference"], "inner").select(
         DAY, "order_id", "item_id", "order_reference", "customer_reference", "total_price"
     )
 
@@ -181,7 +182,7 @@ def lines_inner_customers(orders: DataFrame, items: DataFrame, customers: DataFr
     c = customers.where(~is_missing("customer_reference")).select(
         DAY, F.col("id").alias("customer_id"), "customer_reference"
     )
-    return pairs.join(c, [DAY, "customer_reference"], "inner").select(
+    return join_one_per_key(pairs, c, [DAY, "customer_reference"], "inner").select(
         DAY, "order_id", "item_id", "customer_id", "customer_reference"
     )
 
@@ -192,7 +193,7 @@ def lookup_first_order(items: DataFrame, orders: DataFrame) -> DataFrame:
     first = first_orders(orders).select(
         DAY, "order_reference", "order_id", exact_key("customer_reference").alias("customer_reference")
     )
-    return keyed.join(first, [DAY, "order_reference"], "left").select(
+    return join_one_per_key(keyed, first, [DAY, "order_reference"], "left").select(
         DAY, "item_id", "order_reference", "order_id", "customer_reference"
     )
 
@@ -200,7 +201,7 @@ def lookup_first_order(items: DataFrame, orders: DataFrame) -> DataFrame:
 def lookup_first_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Each order row with the first customer row of its reference, if any."""
     keyed = orders.select(DAY, F.col("id").alias("order_id"), exact_key("customer_reference").alias("customer_reference"))
-    return keyed.join(first_customers(customers), [DAY, "customer_reference"], "left").select(
+    return join_one_per_key(keyed, first_customers(customers), [DAY, "customer_reference"], "left").select(
         DAY, "order_id", "customer_reference", "customer_id", "status"
     )
 
@@ -211,7 +212,7 @@ def merge_records(items: DataFrame, orders: DataFrame) -> DataFrame:
         DAY, "id", exact_key("order_reference").alias("order_reference"), "item_name", "quantity", "total_price"
     )
     first = first_orders(orders).drop("order_id")
-    return keyed.join(first, [DAY, "order_reference"], "left").select(
+    return join_one_per_key(keyed, first, [DAY, "order_reference"], "left").select(
         DAY,
         "id",
         "order_reference",
@@ -235,7 +236,7 @@ def itemless_orders(orders: DataFrame, items: DataFrame, customers: DataFrame) -
     """Order rows with no item row of their reference, flagged by known customer."""
     without = _orders_keyed(orders).join(item_refs(items), [DAY, "order_reference"], "left_anti")
     known = customer_refs(customers).withColumn("known_customer", F.lit(True))
-    return without.join(known, [DAY, "customer_reference"], "left").select(
+    return join_one_per_key(without, known, [DAY, "customer_reference"], "left").select(
         DAY, "id", "customer_reference", "order_reference", F.coalesce("known_customer", F.lit(False)).alias("known_customer")
     )
 

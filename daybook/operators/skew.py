@@ -1,0 +1,77 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+A row-level join (a lookup, an anti or semi join) shuffles both sides by the
+key, so every row of a hot key -- the standing order reference, the
+wholesale customer -- would land in one task.  :func:`join_one_per_key`
+salts such keys:
+
+1. the row side's key counts are aggregated (partial aggregation map-side)
+   and keys above ``hot_rows`` rows are collected with their counts; there
+   are at most ``total rows / hot_rows`` of them, and more than ``max_hot``
+   is treated as no hot key at all;
+2. each hot key gets ``ceil(count / hot_rows)`` salt buckets; its rows pick
+   a bucket at random and its single key-side row is replicated once per
+   bucket, so no bucket holds more than about ``hot_rows`` rows;
+3. both sides are joined on the key plus the salt in one shuffle.
+
+Every row still meets exactly one copy of its key-side row, so the result
+equals the plain join whatever salt a row draws (also when a retried task
+draws again).  The key side should hold few rows per key (a distinct key
+list, a ``min_by`` reduction, a per-key aggregate, the lines of one order),
+since each of them is copied once per bucket of a hot key.  When no key is hot
+the plain join is returned and adaptive execution still splits skewed
+partitions.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of one key above which the key is salted.
+HOT_ROWS = 1 << 21
+
+# Most hot keys handled by salting; beyond this the plain join is used.
+MAX_HOT = 50_000
+
+
+def hot_keys(rows: DataFrame, on: Sequence[str], hot_rows: int = HOT_ROWS, max_hot: int = MAX_HOT) -> list:
+    """Keys of ``rows`` with more than ``hot_rows`` rows, with their counts.
+
+    Returns an empty list when no key is hot or when more than ``max_hot``
+    keys are.
+    """
+    counts = rows.groupBy(*on).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_rows)
+    found = counts.limit(max_hot + 1).collect()
+    return [] if len(found) > max_hot else found
+
+
+def join_one_per_key(
+    rows: DataFrame,
+    keyed: DataFrame,
+    on: Sequence[str],
+    how: str,
+    hot_rows: int = HOT_ROWS,
+    max_hot: int = MAX_HOT,
+) -> DataFrame:
+    """``rows.join(keyed, on, how)`` with hot keys of ``rows`` salted.
+
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    """
+    on = list(on)
+    hot = hot_keys(rows, on, hot_rows, max_hot)
+    if not hot:
+        return rows.join(keyed, on, how)
+    spark = rows.sparkSession
+    schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in rows.select(*on).schema)}, _buckets int"
+    buckets = F.broadcast(
+        spark.createDataFrame([(*[r[c] for c in on], -(-r["_n"] // hot_rows)) for r in hot], schema)
+    )
+    salted_rows = rows.join(buckets, on, "left").withColumn(
+        "_salt", F.when(F.col("_buckets").isNull(), F.lit(0)).otherwise(F.floor(F.rand() * F.col("_buckets")).cast("int"))
+    ).drop("_buckets")
+    replicas = F.when(F.col("_buckets").isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("_buckets") - 1))
+    salted_keyed = keyed.join(buckets, on, "left").withColumn("_salt", F.explode(replicas)).drop("_buckets")
+    return salted_rows.join(salted_keyed, [*on, "_salt"], how).drop("_salt")

@@ -67,7 +67,7 @@ def deployed_results(tables: DailyTables) -> DeployedResults:
         tables = tables.complete()
     spark = tables.orders.sparkSession
     day_rows = spark.createDataFrame([(d,) for d in tables.days], f"{DAY} date")
-    per_customer = summaries.materialize(summaries.all_orders_per_customer(tables))
+    per_customer = summaries.known_per_customer(summaries.materialize(summaries.all_orders_per_customer(tables)), tables)
     outcomes = join_day_table(day_rows, summaries.day_outcomes(per_customer), "left", len(tables.days)).select(
         DAY, F.coalesce("aborts", F.lit(False)).alias("aborts"), "first_bad_id"
     )

@@ -29,6 +29,7 @@ from daybook.functions.records import (
     UNKNOWN_ORDER,
 )
 from daybook.operators.relations import first_orders, items_without_order, orders_without_customer
+from daybook.operators.skew import join_one_per_key
 from daybook.plans.summaries import missing_as_empty
 from daybook.sources.tables import DailyTables
 
@@ -70,7 +71,7 @@ def integrity_errors_matched(tables: DailyTables) -> DataFrame:
         F.when(~is_missing("order_reference"), F.col("order_reference")).alias("order_reference"),
     )
     unknown_customers = error_records(
-        orders.join(known, [DAY, "_ck"], "left_anti"), UNKNOWN_CUSTOMER, F.col("customer_reference")
+        join_one_per_key(orders, known, [DAY, "_ck"], "left_anti"), UNKNOWN_CUSTOMER, F.col("customer_reference")
     )
     refs = tables.orders.select(DAY, missing_as_empty("order_reference").alias("_ok")).distinct()
     items = tables.items.select(
@@ -78,7 +79,7 @@ def integrity_errors_matched(tables: DailyTables) -> DataFrame:
         missing_as_empty("order_reference").alias("_ok"),
         F.when(~is_missing("order_reference"), F.col("order_reference")).alias("order_reference"),
     )
-    unknown_orders = error_records(items.join(refs, [DAY, "_ok"], "left_anti"), UNKNOWN_ORDER, None)
+    unknown_orders = error_records(join_one_per_key(items, refs, [DAY, "_ok"], "left_anti"), UNKNOWN_ORDER, None)
     return unknown_customers.unionByName(unknown_orders)
 
 
@@ -89,7 +90,7 @@ def item_errors(tables: DailyTables) -> DataFrame:
     )
     negative = error_records(items.where(F.col("price") < 0), NEGATIVE_PRICE, None)
     owners = first_orders(tables.orders).select(DAY, "order_reference", "customer_reference")
-    undefined = items.join(owners, [DAY, "order_reference"], "left").where(is_missing("customer_reference"))
+    undefined = join_one_per_key(items, owners, [DAY, "order_reference"], "left").where(is_missing("customer_reference"))
     return negative.unionByName(error_records(undefined, UNDEFINED_CUSTOMER, None))
 
 

@@ -67,7 +67,7 @@ def _drop_aborting(per_customer: DataFrame, tables: DailyTables) -> DataFrame:
 
 
 def all_orders_per_customer(tables: DailyTables, money: str = "double") -> DataFrame:
-    """Deployed counts and spend per day and known customer, with ``bad``.
+    """Deployed counts and spend per day and customer reference, with ``bad``.
 
     ``bad`` counts invalid strict prices among the summed items; plans drop
     days where it is positive.  ``money`` is ``double`` or ``decimal`` (strict
@@ -100,13 +100,22 @@ def all_orders_per_customer(tables: DailyTables, money: str = "double") -> DataF
             F.min("first_bad_id").alias("first_bad_id"),
         )
     )
-    known = customer_refs(tables.customers)
-    return per_customer.join(known, [DAY, "customer_reference"], "left_semi")
+    return per_customer
+
+
+def known_per_customer(per_customer: DataFrame, tables: DailyTables) -> DataFrame:
+    """Keep the per-customer rows of customers listed in the day's file.
+
+    Both sides hold one row per day and customer.  Applied to a
+    materialized aggregate, the semi join cannot be pushed below the
+    aggregation, where it would become a row-level join on the hot customer.
+    """
+    return per_customer.join(customer_refs(tables.customers), [DAY, "customer_reference"], "left_semi")
 
 
 def summary_all_orders(tables: DailyTables) -> DataFrame:
     """Deployed summary: ``batch_date, customer_reference, orders, total_price``."""
-    return summary_from(materialize(all_orders_per_customer(tables)), tables)
+    return summary_from(known_per_customer(materialize(all_orders_per_customer(tables)), tables), tables)
 
 
 def summary_from(per_customer: DataFrame, tables: DailyTables) -> DataFrame:
@@ -118,7 +127,7 @@ def summary_from(per_customer: DataFrame, tables: DailyTables) -> DataFrame:
 
 def summary_all_orders_decimal(tables: DailyTables) -> DataFrame:
     """Deployed summary with money rounded to cents and summed as decimals."""
-    per_customer = materialize(all_orders_per_customer(tables, money="decimal"))
+    per_customer = known_per_customer(materialize(all_orders_per_customer(tables, money="decimal")), tables)
     return _drop_aborting(per_customer, tables).select(
         DAY,
         "customer_reference",

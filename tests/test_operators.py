@@ -80,3 +80,21 @@ def test_customer_upsert_is_order_independent_and_idempotent(spark, scratch):
     got = read_latest(spark, f"{scratch}/t").collect()
     assert [(r.status, r.first_seen.day, r.last_seen.day) for r in got] == [("Closed", 1, 2)]
     assert [tuple(r) for r in latest_customers(d1.unionByName(d2)).collect()] == [tuple(r) for r in got]
+
+
+def test_salted_join_equals_plain_join(spark):
+    from daybook.operators.skew import hot_keys, join_one_per_key
+
+    rng = random.Random(3)
+    rows = [(dt.date(2023, 4, 1), "HOT" if rng.random() < 0.6 else f"k{rng.randint(0, 30)}", n) for n in range(600)]
+    rows += [(dt.date(2023, 4, 2), "HOT", n) for n in range(50)]
+    left = spark.createDataFrame(rows, "d date, k string, n int")
+    keyed_rows = [(dt.date(2023, 4, 1), "HOT", "h1"), (dt.date(2023, 4, 1), "HOT", "h2")]
+    keyed_rows += [(dt.date(2023, 4, 1), f"k{i}", f"v{i}") for i in range(0, 30, 2)]
+    keyed = spark.createDataFrame(keyed_rows, "d date, k string, v string")
+    assert sorted((r.d.day, r.k) for r in hot_keys(left, ["d", "k"], hot_rows=40)) == [(1, "HOT"), (2, "HOT")]
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        salted = join_one_per_key(left, keyed, ["d", "k"], how, hot_rows=40)
+        plain = left.join(keyed, ["d", "k"], how)
+        assert salted.columns == plain.columns, how
+        assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr), how
