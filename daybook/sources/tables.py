@@ -113,7 +113,7 @@ class DailyTables:
         """
         raw = cls(customers, orders, items)
         if names is None:
-            names = raw._distinct_names()
+            names = _cached_names(raw)
         parsed = {e: {} for e in ENTITIES}
         for entity, found in names.items():
             for name in found:
@@ -164,6 +164,26 @@ class DailyTables:
         return self.restrict(self.complete_days())
 
 
+# File names already read per set of input files; landed files are immutable,
+# so the same input files always hold the same names.
+_NAME_CACHE: dict = {}
+_NAME_CACHE_SIZE = 64
+
+
+def _cached_names(raw: DailyTables) -> dict:
+    try:
+        key = tuple(tuple(sorted(raw.entity(e).inputFiles())) for e in ENTITIES)
+    except Exception:
+        key = None
+    if key is None or not all(key):
+        return raw._distinct_names()
+    if key not in _NAME_CACHE:
+        if len(_NAME_CACHE) >= _NAME_CACHE_SIZE:
+            _NAME_CACHE.pop(next(iter(_NAME_CACHE)))
+        _NAME_CACHE[key] = raw._distinct_names()
+    return _NAME_CACHE[key]
+
+
 def read_daily_tables(spark: SparkSession, root: str) -> DailyTables:
     """Read the landed Parquet tables under ``root``."""
     frames = [spark.read.parquet(f"{root}/{table_name(e)}.parquet") for e in ("customers", "orders", "items")]
