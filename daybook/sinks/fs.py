@@ -1,37 +1,42 @@
-"""File system listing through Hadoop's FileSystem API.
+"""File listing and existence checks through Spark's own file sources.
 
-Paths may be local folders or object-store URIs (``s3a://``, ``abfss://``,
-``gs://``); the JVM's Hadoop client resolves them.  Only names are listed,
-never contents.
+Paths may be local folders or object-store URIs; Spark's file index lists
+them.  Only names are read, never contents: the ``binaryFile`` source skips
+file contents when they are not selected.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 
-def _fs_and_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, hpath
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs_and_path(spark, path)
-    return bool(fs.exists(hpath))
-
-
-def list_names(spark: SparkSession, folder: str, dirs: bool | None = None) -> list[str]:
-    """Names of the entries directly under ``folder`` (empty if absent).
-
-    ``dirs`` selects folders (True), files (False) or both (None).
-    """
-    fs, hpath = _fs_and_path(spark, folder)
-    if not fs.exists(hpath):
+def file_names(spark: SparkSession, folder: str, glob: str = "*") -> list[str]:
+    """Names of the files directly under ``folder`` matching ``glob``."""
+    try:
+        listed = (
+            spark.read.format("binaryFile")
+            .option("pathGlobFilter", glob)
+            .option("recursiveFileLookup", "false")
+            .load(folder)
+            .select("path")
+            .collect()
+        )
+    except AnalysisException:
         return []
-    names = []
-    for status in fs.listStatus(hpath):
-        if dirs is None or bool(status.isDirectory()) == dirs:
-            names.append(status.getPath().getName())
+    here = folder.rstrip("/").split(":", 1)[-1].rstrip("/")
+    names = set()
+    for row in listed:
+        parent, _, name = row.path.rpartition("/")
+        if parent.rstrip("/").endswith(here):
+            names.add(name)
     return sorted(names)
+
+
+def parquet_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a readable Parquet table."""
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException:
+        return False
+    return True

@@ -1,40 +1,41 @@
 """Keyed tables maintained by merging batches of rows.
 
 Parquet files cannot be updated in place, so a keyed table is a folder of
-versions, ``<root>/v=00000001``, ``v=00000002``, ...  A merge reads the
-newest version, combines it with the incoming rows through a reduction the
-caller supplies, and writes the result as the next version; readers take the
-newest complete version.  A failed merge leaves at most an unfinished folder
-without a ``_SUCCESS`` marker, which readers skip.
+versions ``<root>/version=<n>-<id>``, each a complete copy of the table.  A
+merge reads the newest version, combines it with the incoming rows through a
+reduction the caller supplies, and writes the result as a new version;
+readers take the newest one.  Versions become visible only when their write
+job commits, so a failed merge leaves nothing a reader can see, and a new
+version never reuses the folder of an earlier attempt.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from daybook.sinks.fs import exists, list_names
+from daybook.sinks.fs import parquet_exists
 
-PREFIX = "v="
+COLUMN = "version"
 
 
-def _numbered(spark: SparkSession, root: str) -> list[int]:
-    names = list_names(spark, root, dirs=True)
-    return sorted(int(n[len(PREFIX):]) for n in names if n.startswith(PREFIX) and n[len(PREFIX):].isdigit())
-
-
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    """Complete versions: folders with a ``_SUCCESS`` marker."""
-    return [v for v in _numbered(spark, root) if exists(spark, f"{root}/{PREFIX}{v:08d}/_SUCCESS")]
+def _newest(spark: SparkSession, root: str) -> tuple[DataFrame | None, int]:
+    if not parquet_exists(spark, root):
+        return None, 0
+    table = spark.read.parquet(root)
+    versions = [r[COLUMN] for r in table.select(COLUMN).distinct().collect()]
+    if not versions:
+        return None, 0
+    newest = max(versions, key=lambda v: int(v.split("-", 1)[0]))
+    return table.where(F.col(COLUMN) == newest).drop(COLUMN), int(newest.split("-", 1)[0])
 
 
 def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
-    """The newest complete version, or None when the table is empty."""
-    versions = _versions(spark, root)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{root}/{PREFIX}{versions[-1]:08d}")
+    """The newest version, or None when the table is empty."""
+    return _newest(spark, root)[0]
 
 
 def merge(
@@ -44,10 +45,7 @@ def merge(
     combine: Callable[[DataFrame | None, DataFrame], DataFrame],
 ) -> DataFrame:
     """Write ``combine(current, incoming)`` as the next version and return it."""
-    versions = _versions(spark, root)
-    current = spark.read.parquet(f"{root}/{PREFIX}{versions[-1]:08d}") if versions else None
-    numbered = _numbered(spark, root)
-    nxt = (numbered[-1] + 1) if numbered else 1
-    target = f"{root}/{PREFIX}{nxt:08d}"
-    combine(current, incoming).write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    current, number = _newest(spark, root)
+    name = f"{number + 1:010d}-{uuid.uuid4().hex[:12]}"
+    combine(current, incoming).write.mode("errorifexists").parquet(f"{root}/{COLUMN}={name}")
+    return read_latest(spark, root)

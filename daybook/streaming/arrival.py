@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from daybook.functions.names import ENTITIES
 from daybook.plans.daily_job import deployed_results, write_day_partitions
 from daybook.sources.csv_files import parse_name, read_batch_tables
-from daybook.sinks.fs import exists
+from daybook.sinks.fs import parquet_exists
 
 DAY = "batch_date"
 
@@ -91,7 +91,7 @@ def start_arrival_stream(
 
 def read_summary(spark: SparkSession, out: str) -> DataFrame:
     """The summary written so far (empty when no day is done yet)."""
-    if not exists(spark, f"{out}/summary"):
+    if not parquet_exists(spark, f"{out}/summary"):
         return spark.createDataFrame([], f"{DAY} date, customer_reference string, orders bigint, total_price double")
     df = spark.read.parquet(f"{out}/summary")
     return df.select(DAY, "customer_reference", "orders", "total_price")
@@ -100,6 +100,6 @@ def read_summary(spark: SparkSession, out: str) -> DataFrame:
 def read_errors(spark: SparkSession, out: str) -> DataFrame:
     """The error table written alongside the summary."""
     cols = f"{DAY} date, type string, customer_reference string, order_reference string, message string"
-    if not exists(spark, f"{out}/errors"):
+    if not parquet_exists(spark, f"{out}/errors"):
         return spark.createDataFrame([], cols)
     return spark.read.parquet(f"{out}/errors").select(DAY, "type", "customer_reference", "order_reference", "message")
