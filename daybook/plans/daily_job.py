@@ -90,13 +90,16 @@ def write_day_partitions(df: DataFrame, path: str, fmt: str = "parquet") -> None
     )
 
 
-def backfill(tables: DailyTables, out: str | None) -> DataFrame:
+def backfill(
+    tables: DailyTables, out: str | None, transport: str = "sqs", queue: str = messages.DEFAULT_QUEUE
+) -> DataFrame:
     """Run the deployed job for every batch day found; write done days.
 
     Returns one row per batch day with rows in any table: ``status``
     (``incomplete``, ``failed`` or ``done``), ``missing`` entities and the
-    summary and error row counts of done days.  With ``out`` the summary and
-    errors of done days are written under ``out/summary`` and ``out/errors``.
+    summary and error row counts of done days.  With ``out`` the done days
+    are written as the daily run writes them: ``out/summary``,
+    ``out/errors`` and the outbox ``out/outbox`` (nothing is sent).
     """
     presence = day_presence(tables).select(DAY, "missing", "complete")
     results = deployed_results(tables.complete())
@@ -107,6 +110,7 @@ def backfill(tables: DailyTables, out: str | None) -> DataFrame:
     if out is not None:
         write_day_partitions(summary, f"{out}/summary")
         write_day_partitions(errs, f"{out}/errors")
+        write_day_partitions(messages.outbox(summary, errs, messages.transport(transport, queue)), f"{out}/outbox")
     s_counts = summary.groupBy(DAY).agg(F.count(F.lit(1)).alias("summary_rows"))
     e_counts = errs.groupBy(DAY).agg(F.count(F.lit(1)).alias("error_rows"))
     status = (
