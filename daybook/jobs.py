@@ -17,9 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.functions.keys import exact_key
 from daybook.functions.prices import lenient_price, strict_price, strict_valid
-from daybook.operators import approx, days, landing, quality, relations
+from daybook.operators import aggregates, approx, days, landing, quality, relations
 from daybook.plans import errors, messages, summaries
 from daybook.sources.tables import DailyTables, read_daily_tables, read_table
 
@@ -178,18 +177,12 @@ def items_per_order(spark: SparkSession, root: str) -> DataFrame:
 
 def count_orders(spark: SparkSession, root: str) -> DataFrame:
     """Order rows per valid day and customer reference, known or not."""
-    orders = _valid(spark, root).orders
-    return orders.groupBy(DAY, exact_key("customer_reference").alias("customer_reference")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("orders")
-    )
+    return aggregates.count_orders(_valid(spark, root).orders)
 
 
 def count_distinct_orders(spark: SparkSession, root: str) -> DataFrame:
     """Exact distinct order references per valid day and customer reference."""
-    orders = _valid(spark, root).orders.where(F.col("customer_reference").isNotNull())
-    return orders.groupBy(DAY, "customer_reference").agg(
-        F.count_distinct("order_reference").cast("bigint").alias("distinct_orders")
-    )
+    return aggregates.count_distinct_orders(_valid(spark, root).orders)
 
 
 def filter_negative_price(spark: SparkSession, root: str) -> DataFrame:

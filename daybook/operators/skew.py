@@ -9,14 +9,17 @@ salts such keys:
    and keys above ``hot_rows`` rows are collected with their counts; there
    are at most ``total rows / hot_rows`` of them, and more than ``max_hot``
    is treated as no hot key at all;
-2. each hot key gets ``ceil(count / hot_rows)`` salt buckets; its rows pick
-   a bucket at random and its single key-side row is replicated once per
-   bucket, so no bucket holds more than about ``hot_rows`` rows;
+2. each hot key gets ``ceil(count / hot_rows)`` salt buckets; a row's
+   bucket is a hash of its columns and of the task's partition number, and
+   the key-side rows of the key are replicated once per bucket, so no bucket
+   holds more than about ``hot_rows`` rows -- identical copies of a line
+   spread too, because copies in different input partitions hash apart;
 3. both sides are joined on the key plus the salt in one shuffle.
 
-Every row still meets exactly one copy of its key-side row, so the result
-equals the plain join whatever salt a row draws (also when a retried task
-draws again).  The key side should hold few rows per key (a distinct key
+Every row meets exactly one copy of its key-side rows, so the result equals
+the plain join.  The salt depends only on a row's contents and its
+partition, never on row order or a random draw, so a retried task sends
+every row to the same bucket as the first attempt.  The key side should hold few rows per key (a distinct key
 list, a ``min_by`` reduction, a per-key aggregate, the lines of one order),
 since each of them is copied once per bucket of a hot key.  When no key is hot
 the plain join is returned and adaptive execution still splits skewed
@@ -69,8 +72,9 @@ def join_one_per_key(
     buckets = F.broadcast(
         spark.createDataFrame([(*[r[c] for c in on], -(-r["_n"] // hot_rows)) for r in hot], schema)
     )
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns], F.spark_partition_id()), F.col("_buckets"))
     salted_rows = rows.join(buckets, on, "left").withColumn(
-        "_salt", F.when(F.col("_buckets").isNull(), F.lit(0)).otherwise(F.floor(F.rand() * F.col("_buckets")).cast("int"))
+        "_salt", F.when(F.col("_buckets").isNull(), F.lit(0)).otherwise(spread.cast("int"))
     ).drop("_buckets")
     replicas = F.when(F.col("_buckets").isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("_buckets") - 1))
     salted_keyed = keyed.join(buckets, on, "left").withColumn("_salt", F.explode(replicas)).drop("_buckets")
