@@ -180,3 +180,30 @@ def test_consumed_summary_merge_ignores_replays(spark, scratch):
     again = sorted(map(tuple, merge_consumed_summaries(spark, f"{scratch}/kt", received).collect()))
     assert first == again
     assert [(r[0], r[5]) for r in first] == [("C1", 2)]
+
+
+def test_daily_run_failures_and_idempotent_rerun(spark, scratch):
+    import pytest
+
+    from daybook.plans.daily_job import BatchFailed, run_daily_batch
+    from daybook.sinks.publish import FolderClientFactory
+
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    _write_day_csv(landing, DAY)
+    later = dt.date(2023, 4, 21)
+    _write_day_csv(landing, later, only=("customers", "orders"))
+    with pytest.raises(BatchFailed, match=f"items_{later.strftime('%d%m%Y')}.csv"):
+        run_daily_batch(spark, landing, f"{scratch}/out", [later])
+    with pytest.raises(ValueError):
+        run_daily_batch(spark, landing, f"{scratch}/out", [DAY], transport="fax")
+    first = sorted(map(tuple, run_daily_batch(spark, landing, f"{scratch}/out", [DAY], "sqs", FolderClientFactory(f"{scratch}/sent")).collect()))
+    summary = sorted(map(tuple, spark.read.parquet(f"{scratch}/out/summary").collect()))
+    again = sorted(map(tuple, run_daily_batch(spark, landing, f"{scratch}/out", [DAY], "sqs", FolderClientFactory(f"{scratch}/sent")).collect()))
+    assert first == again == [(DAY, "sqs", "order-results", 7)]
+    assert sorted(map(tuple, spark.read.parquet(f"{scratch}/out/summary").collect())) == summary
+    # a bad price on an item of a known customer's order aborts the day
+    with open(f"{landing}/items_{DAY.strftime('%d%m%Y')}.csv", "a", encoding="utf-8") as fh:
+        fh.write('99,O1,thing,1,12abc\n')
+    with pytest.raises(BatchFailed, match="item id 99"):
+        run_daily_batch(spark, landing, f"{scratch}/out", [DAY])
