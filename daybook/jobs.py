@@ -523,3 +523,21 @@ def rerun_on_reupload(spark: SparkSession, root: str) -> DataFrame:
     return reup.join(status, DAY, "left").select(
         DAY, "object_key", "uploads", "last_upload", "status", "summary_rows", "error_rows"
     )
+
+
+# --- further reports --------------------------------------------------------
+
+
+def summary_day_over_day(spark: SparkSession, root: str) -> DataFrame:
+    """Day-over-day change of each customer's deployed count and spend."""
+    return summaries.summary_day_over_day(summaries.summary_all_orders(_complete(spark, root)))
+
+
+def spend_by_order_status(spark: SparkSession, root: str) -> DataFrame:
+    """Deployed counts and spend split by order status."""
+    return summaries.spend_by_order_status(_complete(spark, root))
+
+
+def orphan_item_spend_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Item lines and spend per complete day whose order is missing."""
+    return errors.orphan_item_spend(_complete(spark, root))

@@ -106,3 +106,25 @@ def error_counts_by_day(tables: DailyTables) -> DataFrame:
     return per_ref.groupBy(DAY, "profile", "message").agg(
         F.sum("n").cast("bigint").alias("errors"), F.count(F.lit(1)).cast("bigint").alias("orders")
     )
+
+
+def orphan_item_spend(tables: DailyTables) -> DataFrame:
+    """Per complete day: item lines whose order is missing, and their spend.
+
+    Columns: ``batch_date, orphan_lines, orphan_orders`` (distinct order
+    references), ``strict_spend`` (valid strict prices) and ``lenient_spend``.
+    """
+    from daybook.functions.prices import strict_price
+
+    orphans = items_without_order(tables.items, tables.orders)
+    per_ref = orphans.groupBy(DAY, "order_reference").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(strict_price("total_price")).alias("strict"),
+        F.sum(lenient_price("total_price")).alias("lenient"),
+    )
+    return per_ref.groupBy(DAY).agg(
+        F.sum("n").cast("bigint").alias("orphan_lines"),
+        F.count(F.lit(1)).cast("bigint").alias("orphan_orders"),
+        F.coalesce(F.sum("strict"), F.lit(0.0)).cast("double").alias("strict_spend"),
+        F.sum("lenient").cast("double").alias("lenient_spend"),
+    )

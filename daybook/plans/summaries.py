@@ -329,3 +329,62 @@ __all__ = [
     "summary_matched",
     "top_spenders_per_day",
 ]
+
+
+def summary_day_over_day(summary: DataFrame) -> DataFrame:
+    """Change of each customer's deployed count and spend between listed days.
+
+    One row per customer and batch day with a summary row, against the
+    customer's previous batch day with one (null on its first day).  A
+    customer has at most one row per day, so each window partition holds at
+    most one row per batch day.
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("customer_reference").orderBy(DAY)
+    prev = F.lag(F.struct(DAY, "orders", "total_price")).over(w)
+    return (
+        summary.withColumn("_prev", prev)
+        .select(
+            DAY,
+            "customer_reference",
+            "orders",
+            "total_price",
+            F.col(f"_prev.{DAY}").alias("previous_day"),
+            (F.col("orders") - F.col("_prev.orders")).alias("orders_change"),
+            (F.col("total_price") - F.col("_prev.total_price")).alias("spend_change"),
+        )
+    )
+
+
+def spend_by_order_status(tables: DailyTables) -> DataFrame:
+    """Deployed counts and spend per day, known customer and order status.
+
+    The deployed summary counts every status; this splits its rows by the
+    order row's status text (null read as '') so that cancelled or returned
+    orders can be told apart.  Days that abort give no rows.
+    """
+    totals = item_totals(tables.items).select(DAY, "order_reference", "item_total", "bad_prices")
+    orders = tables.orders.select(
+        DAY,
+        exact_key("customer_reference").alias("customer_reference"),
+        exact_key("order_reference").alias("order_reference"),
+        exact_key("order_status").alias("order_status"),
+    )
+    per_status = (
+        orders.join(totals, [DAY, "order_reference"], "left")
+        .groupBy(DAY, "customer_reference", "order_status")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.sum(F.coalesce("item_total", F.lit(0.0))).alias("total_price"),
+            F.sum(F.coalesce("bad_prices", F.lit(0))).alias("bad"),
+        )
+    )
+    known = known_per_customer(materialize(per_status), tables)
+    return _drop_aborting(known, tables).select(
+        DAY,
+        "customer_reference",
+        "order_status",
+        F.col("orders").cast("bigint").alias("orders"),
+        F.col("total_price").cast("double").alias("total_price"),
+    )
