@@ -30,10 +30,12 @@ def configure(builder: SparkSession.Builder, conf: dict[str, str] | None = None)
     return builder
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "daybook") -> SparkSession:
+def local_session(
+    cores: int = 8, shuffle_partitions: int = 8, app: str = "daybook", driver_memory: str = "8g"
+) -> SparkSession:
     """A local session with the job settings, for development and tests."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
-    builder = configure(builder, {"spark.sql.shuffle.partitions": str(shuffle_partitions), "spark.driver.memory": "8g"})
+    builder = configure(builder, {"spark.sql.shuffle.partitions": str(shuffle_partitions), "spark.driver.memory": driver_memory})
     return builder.getOrCreate()
 
 
