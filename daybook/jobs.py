@@ -110,65 +110,78 @@ def error_counts_by_day(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orders_without_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Order rows of complete days whose customer is not in that day's customers file."""
     t = _complete(spark, root)
     return relations.orders_without_customer(t.orders, t.customers)
 
 
 def orders_with_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Order rows of complete days whose customer is listed that day, each kept once."""
     t = _complete(spark, root)
     return relations.orders_with_customer(t.orders, t.customers)
 
 
 def items_without_order(spark: SparkSession, root: str) -> DataFrame:
+    """Item rows of complete days whose order reference is on none of the day's order rows."""
     t = _complete(spark, root)
     return relations.items_without_order(t.items, t.orders)
 
 
 def order_item_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Every order row with the count, strict total and invalid prices of its items."""
     t = _complete(spark, root)
     return relations.order_item_totals(t.orders, t.items)
 
 
 def orders_inner_items(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of order and item rows sharing a non-missing order reference."""
     t = _complete(spark, root)
     return relations.orders_inner_items(t.orders, t.items)
 
 
 def lines_inner_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Order-item pairs matched to every customer row of their customer."""
     t = _complete(spark, root)
     return relations.lines_inner_customers(t.orders, t.items, t.customers)
 
 
 def lookup_first_order(spark: SparkSession, root: str) -> DataFrame:
+    """Each item row with the first order row (smallest id) of its reference."""
     t = _complete(spark, root)
     return relations.lookup_first_order(t.items, t.orders)
 
 
 def lookup_first_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Each order row with the first customer row (smallest id) of its reference."""
     t = _complete(spark, root)
     return relations.lookup_first_customer(t.orders, t.customers)
 
 
 def merge_records(spark: SparkSession, root: str) -> DataFrame:
+    """Each item row combined with its first order row, item fields winning."""
     t = _complete(spark, root)
     return relations.merge_records(t.items, t.orders)
 
 
 def split_by_customer_presence(spark: SparkSession, root: str) -> DataFrame:
+    """Merged item records flagged by whether they carry a customer reference."""
     t = _complete(spark, root)
     return relations.split_by_customer_presence(t.items, t.orders)
 
 
 def itemless_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Order rows without items on their day, flagged by whether the customer is known."""
     t = _complete(spark, root)
     return relations.itemless_orders(t.orders, t.items, t.customers)
 
 
 def last_row_per_key(spark: SparkSession, root: str) -> DataFrame:
+    """One customer row per valid day and reference, the last in file order."""
     return relations.last_row_per_key(_valid(spark, root).customers)
 
 
 def items_per_order(spark: SparkSession, root: str) -> DataFrame:
+    """Each valid day's item rows gathered per order reference, in id order."""
     return relations.items_per_order(_valid(spark, root).items)
 
 
@@ -207,6 +220,7 @@ def price_lenient(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_text_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Item rows per valid day and price text class (plain, negative, blank, ...)."""
     return quality.price_text_classes(_valid(spark, root).items)
 
 
@@ -237,32 +251,39 @@ def batch_file_name(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_order_references(spark: SparkSession, root: str) -> DataFrame:
+    """Order references held by two or more distinct lines of one day."""
     return quality.duplicate_order_references(_valid(spark, root).orders)
 
 
 def duplicate_customer_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Customer references listed more than once in a day, and whether copies disagree."""
     return quality.duplicate_customer_rows(_valid(spark, root).customers)
 
 
 def exact_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Per table and file, the lines and the surplus copies of identical lines."""
     frames = {f"daily_{e}": read_table(spark, root, f"daily_{e}") for e in ("customers", "orders", "items")}
     return quality.exact_repeated_lines(frames)
 
 
 def orders_across_days(spark: SparkSession, root: str) -> DataFrame:
+    """Order references present on two or more batch days, which a backfill counts again."""
     return quality.orders_across_days(_valid(spark, root).orders)
 
 
 def late_item_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Orphan item rows whose order appeared in an earlier day's orders file."""
     t = _valid(spark, root)
     return quality.late_item_lines(t.items, t.orders)
 
 
 def order_timestamp_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Order rows whose timestamp is missing, mis-scaled, stale or in the future."""
     return quality.order_timestamp_anomalies(_valid(spark, root).orders)
 
 
 def daily_batch_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Volume figures per batch day: lines, distinct keys, item spend and arrival."""
     t = read_daily_tables(spark, root)
     day_rows = days.day_presence(t).select(DAY)
     v = t.valid()
@@ -282,14 +303,17 @@ def quarantine_invalid_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_customers_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch estimate of distinct ordering customers per valid day."""
     return approx.distinct_customers_per_day(_valid(spark, root).orders)
 
 
 def approx_item_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch estimates of the median, 90th and 99th percentile price per day."""
     return approx.item_price_quantiles(_valid(spark, root).items)
 
 
 def approx_top_item_names(spark: SparkSession, root: str) -> DataFrame:
+    """Item names holding at least one percent of a day's item rows."""
     tables = _valid(spark, root)
     return approx.top_item_names(tables.items, 0.01, len(days.entity_days(tables, "items")))
 
@@ -298,18 +322,22 @@ def approx_top_item_names(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_files(spark: SparkSession, root: str) -> DataFrame:
+    """Batch files first created on or after the second midnight after their day."""
     return landing.late_files(read_table(spark, root, "landing_events"))
 
 
 def reuploaded_files(spark: SparkSession, root: str) -> DataFrame:
+    """Batch files uploaded more than once, whose day must be processed again."""
     return landing.reuploaded_files(read_table(spark, root, "landing_events"))
 
 
 def ignored_objects(spark: SparkSession, root: str) -> DataFrame:
+    """Objects in the intake bucket that are not batch files."""
     return landing.ignored_objects(read_table(spark, root, "landing_events"))
 
 
 def landing_notification_dedupe(spark: SparkSession, root: str) -> DataFrame:
+    """One row per upload or removal, redelivered notifications folded in."""
     return landing.dedupe_notifications(read_table(spark, root, "landing_events"))
 
 
@@ -317,25 +345,30 @@ def landing_notification_dedupe(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Deployed summary rows shaped as customer messages with their JSON text."""
     return messages.customer_messages(summaries.summary_all_orders(_complete(spark, root)))
 
 
 def message_json(spark: SparkSession, root: str) -> DataFrame:
+    """Integrity errors serialised as JSON records with null fields kept."""
     return messages.error_messages(errors.integrity_errors(_complete(spark, root)))
 
 
 def documented_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Summary and error rows in the alternative documented shapes."""
     t = _complete(spark, root)
     return messages.documented_messages(summaries.summary_all_orders(t), errors.integrity_errors(t))
 
 
 def route_messages(spark: SparkSession, root: str) -> DataFrame:
+    """The queue outbox: one enveloped message per summary and error row of done days."""
     from daybook.plans.daily_job import deployed_results
 
     return deployed_results(_complete(spark, root)).outbox("sqs")
 
 
 def outbox_receipt(spark: SparkSession, root: str) -> DataFrame:
+    """Outbox messages per day and kind."""
     from daybook.plans.daily_job import deployed_results
 
     return messages.outbox_receipt(deployed_results(_complete(spark, root)).outbox("sqs"))
@@ -370,12 +403,14 @@ def customer_latest_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 
 def message_decode_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Received queue messages whose body is not a readable record, with the reason."""
     from daybook.operators.queue import decode_errors
 
     return decode_errors(read_table(spark, root, "queue_messages"))
 
 
 def sqs_envelope(spark: SparkSession, root: str) -> DataFrame:
+    """Bare received records wrapped in the queue envelope the sender uses."""
     from daybook.operators.queue import envelopes_of_bare
 
     return envelopes_of_bare(read_table(spark, root, "queue_messages"))

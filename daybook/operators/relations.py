@@ -10,9 +10,9 @@ the many side is aggregated per key *before* it is joined (partial
 aggregation runs map-side, so a hot key collapses to one row per task), and
 the one side is reduced to one row per key with ``min_by``/``max_by``, which
 also aggregate partially.  Joins that must keep every row (lookups, anti
-joins, pairs) join the row side to a one-row-per-key side; adaptive execution
-splits a skewed partition of the row side into several tasks and replicates
-the matching slice of the key side.
+joins, pairs) join the row side to a side with few rows per key through
+:func:`daybook.operators.skew.join_one_per_key`, which salts hot keys so that
+no task receives all rows of one key.
 """
 
 from __future__ import annotations
