@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.keys import exact_key, is_missing
 from daybook.functions.prices import strict_price, strict_valid
-from daybook.operators.skew import join_one_per_key
+from daybook.operators.skew import join_one_per_key, key_counts
 
 DAY = "batch_date"
 
@@ -177,12 +177,23 @@ def orders_inner_items(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def lines_inner_customers(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
-    """Order-item pairs matched to every customer row of their customer."""
+    """Order-item pairs matched to every customer row of their customer.
+
+    The pairs per customer are counted from per-reference counts of orders
+    and items, so finding hot customers does not compute the pairs twice.
+    """
     pairs = orders_inner_items(orders, items).where(~is_missing("customer_reference"))
     c = customers.where(~is_missing("customer_reference")).select(
         DAY, F.col("id").alias("customer_id"), "customer_reference"
     )
-    return join_one_per_key(pairs, c, [DAY, "customer_reference"], "inner").select(
+    o_counts = key_counts(orders.where(~is_missing("order_reference")), [DAY, "customer_reference", "order_reference"])
+    i_counts = key_counts(items.where(~is_missing("order_reference")), [DAY, "order_reference"]).withColumnRenamed("_n", "_i")
+    per_customer = (
+        o_counts.join(i_counts, [DAY, "order_reference"], "inner")
+        .groupBy(DAY, "customer_reference")
+        .agg(F.sum(F.col("_n") * F.col("_i")).alias("_n"))
+    )
+    return join_one_per_key(pairs, c, [DAY, "customer_reference"], "inner", key_counts=per_customer).select(
         DAY, "order_id", "item_id", "customer_id", "customer_reference"
     )
 
@@ -236,7 +247,8 @@ def itemless_orders(orders: DataFrame, items: DataFrame, customers: DataFrame) -
     """Order rows with no item row of their reference, flagged by known customer."""
     without = _orders_keyed(orders).join(item_refs(items), [DAY, "order_reference"], "left_anti")
     known = customer_refs(customers).withColumn("known_customer", F.lit(True))
-    return join_one_per_key(without, known, [DAY, "customer_reference"], "left").select(
+    counts = key_counts(_orders_keyed(orders), [DAY, "customer_reference"])
+    return join_one_per_key(without, known, [DAY, "customer_reference"], "left", key_counts=counts).select(
         DAY, "id", "customer_reference", "order_reference", F.coalesce("known_customer", F.lit(False)).alias("known_customer")
     )
 

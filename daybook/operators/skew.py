@@ -40,6 +40,11 @@ HOT_ROWS = 1 << 21
 MAX_HOT = 50_000
 
 
+def key_counts(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Rows per key: columns ``on`` and ``_n``."""
+    return rows.groupBy(*on).agg(F.count(F.lit(1)).alias("_n"))
+
+
 def hot_keys(rows: DataFrame, on: Sequence[str], hot_rows: int = HOT_ROWS, max_hot: int = MAX_HOT) -> list:
     """Keys of ``rows`` with more than ``hot_rows`` rows, with their counts.
 
@@ -58,13 +63,22 @@ def join_one_per_key(
     how: str,
     hot_rows: int = HOT_ROWS,
     max_hot: int = MAX_HOT,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """``rows.join(keyed, on, how)`` with hot keys of ``rows`` salted.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``key_counts`` (columns ``on`` and ``_n``) may give per-key row counts
+    that are at least those of ``rows`` from cheaper inputs -- for instance
+    the base table a filtered or joined row side came from -- so that the
+    row side is not computed twice just to find its hot keys.
     """
     on = list(on)
-    hot = hot_keys(rows, on, hot_rows, max_hot)
+    if key_counts is None:
+        hot = hot_keys(rows, on, hot_rows, max_hot)
+    else:
+        found = key_counts.where(F.col("_n") > hot_rows).limit(max_hot + 1).collect()
+        hot = [] if len(found) > max_hot else found
     if not hot:
         return rows.join(keyed, on, how)
     spark = rows.sparkSession

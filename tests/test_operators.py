@@ -98,3 +98,13 @@ def test_salted_join_equals_plain_join(spark):
         plain = left.join(keyed, ["d", "k"], how)
         assert salted.columns == plain.columns, how
         assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr), how
+
+
+def test_salted_join_with_upper_bound_counts(spark):
+    from daybook.operators.skew import join_one_per_key, key_counts
+
+    left = spark.createDataFrame([("HOT", n) for n in range(100)] + [("a", 1), ("b", 2)], "k string, n int")
+    keyed = spark.createDataFrame([("HOT", "x"), ("a", "y")], "k string, v string")
+    counts = key_counts(left.unionByName(left), ["k"])
+    salted = join_one_per_key(left, keyed, ["k"], "left", hot_rows=10, key_counts=counts)
+    assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, left.join(keyed, ["k"], "left").collect()), key=repr)
