@@ -576,3 +576,12 @@ def spend_by_order_status(spark: SparkSession, root: str) -> DataFrame:
 def orphan_item_spend_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Item lines and spend per complete day whose order is missing."""
     return errors.orphan_item_spend(_complete(spark, root))
+
+
+def delivery_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Records of done days sent by the daily job against records consumed from the queues."""
+    from daybook.plans.consumed import delivery_reconciliation as reconcile
+    from daybook.plans.daily_job import deployed_results
+
+    results = deployed_results(_complete(spark, root))
+    return reconcile(results.summary, results.done_errors(), read_table(spark, root, "queue_messages"))

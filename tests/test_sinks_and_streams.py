@@ -207,3 +207,26 @@ def test_daily_run_failures_and_idempotent_rerun(spark, scratch):
         fh.write('99,O1,thing,1,12abc\n')
     with pytest.raises(BatchFailed, match="item id 99"):
         run_daily_batch(spark, landing, f"{scratch}/out", [DAY])
+
+
+def test_delivery_reconciliation_lists_only_differences(spark):
+    from daybook.plans.consumed import delivery_reconciliation
+
+    results = deployed_results(golden_tables(spark).complete())
+    t0 = dt.datetime(2023, 4, 16, 2, 0, 0)
+    # made-up receipts: C1's summary twice (one redelivery), C2's summary once, one error
+    c1 = json.dumps({"type": "customer_message", "customer_reference": "C1", "orders": 3, "total_price": 106.0})
+    c2 = json.dumps({"type": "customer_message", "customer_reference": "C2", "orders": 2, "total_price": 107.5})
+    err = json.dumps({"type": "error_message", "customer_reference": None, "order_reference": "OX", "message": "Order reference not found in orders."})
+    received = spark.createDataFrame(
+        [("a", "q", t0, t0, 1, c1), ("a", "q", t0, t0, 2, c1), ("b", "q", t0, t0, 1, json.dumps({"Id": "C2", "MessageBody": c2})), ("c", "q", t0, t0, 1, err)],
+        "message_id string, queue_name string, sent_at timestamp, received_at timestamp, receive_count int, body string",
+    )
+    got = sorted(((r.type, r.customer_reference, r.order_reference, r.sent, r.received) for r in delivery_reconciliation(
+        results.summary, results.done_errors(), received).collect()), key=repr)
+    assert got == sorted([
+        ("customer_message", "C3", None, 1, 0),
+        ("error_message", "CX", "O5", 1, 0),
+        ("error_message", "", "O6", 1, 0),
+        ("error_message", None, "OX", 2, 1),
+    ], key=repr)
