@@ -19,11 +19,11 @@ salts such keys:
 Every row meets exactly one copy of its key-side rows, so the result equals
 the plain join.  The salt depends only on a row's contents and its
 partition, never on row order or a random draw, so a retried task sends
-every row to the same bucket as the first attempt.  The key side should hold few rows per key (a distinct key
-list, a ``min_by`` reduction, a per-key aggregate, the lines of one order),
-since each of them is copied once per bucket of a hot key.  When no key is hot
-the plain join is returned and adaptive execution still splits skewed
-partitions.
+every row to the same bucket as the first attempt.  The key side should hold
+few rows per key (a distinct key list, a ``min_by`` reduction, a per-key
+aggregate, the lines of one order), since each of them is copied once per
+bucket of a hot key.  When no key is hot the plain join is returned and
+adaptive execution still splits skewed partitions.
 """
 
 from __future__ import annotations
