@@ -145,21 +145,30 @@ class FolderClient:
 
     A dry-run transport: each connection writes one file
     ``<folder>/part-<partition>-<attempt>-<id>.jsonl`` with one object
-    ``{"destination": ..., "body": ...}`` per message.
+    ``{"destination": ..., "body": ...}`` per message.  The folder may be a
+    local or mounted path or an object-store URI that Arrow's file systems
+    open (``s3a://`` is read as ``s3://``).
     """
 
     def __init__(self, folder: str, partition_id: int, attempt: int):
-        local = folder[len("file:") :] if folder.startswith("file:") else folder
-        os.makedirs(local, exist_ok=True)
-        name = f"part-{partition_id:05d}-{attempt}-{uuid.uuid4().hex[:8]}.jsonl"
-        self.path = os.path.join(local, name)
+        from pyarrow import fs
+
+        uri = "s3://" + folder[len("s3a://") :] if folder.startswith("s3a://") else folder
+        if uri.startswith("file:"):
+            uri = uri[len("file:") :]
+        if "://" in uri:
+            self.fs, base = fs.FileSystem.from_uri(uri)
+        else:
+            self.fs, base = fs.LocalFileSystem(), os.path.abspath(uri)
+        self.fs.create_dir(base, recursive=True)
+        self.path = f"{base.rstrip('/')}/part-{partition_id:05d}-{attempt}-{uuid.uuid4().hex[:8]}.jsonl"
         self.handle = None
 
     def send(self, destination: str, bodies: list[str]) -> None:
         if self.handle is None:
-            self.handle = open(self.path, "w", encoding="utf-8")
+            self.handle = self.fs.open_output_stream(self.path)
         for body in bodies:
-            self.handle.write(json.dumps({"destination": destination, "body": body}) + "\n")
+            self.handle.write((json.dumps({"destination": destination, "body": body}) + "\n").encode("utf-8"))
 
     def close(self) -> None:
         if self.handle is not None:
