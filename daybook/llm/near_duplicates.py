@@ -5,10 +5,11 @@ are one class; the join looks for classes whose sets overlap enough.
 
 In each of ``TREES`` independent trees a class follows the branches that its
 smallest hashed shingles choose: the root branches on one minwise token, and a
-node with more than ``NODE`` classes branches again, each class into two
-children chosen by further minwise tokens.  Two sets of similarity s take the
-same branch with probability s, so unlike sets part quickly while similar ones
-meet in some small node.  Small nodes are compared exhaustively: first by
+node with more than ``NODE`` classes branches again, on one further minwise
+token or, for every third node, on two.  Two sets of similarity s take the same
+branch with probability s, so with 4/3 branches on average sets below the
+threshold part quickly, similar ones stay together in some branch, and even a
+group of like sets hardly grows.  Small nodes are compared exhaustively: first by
 their minwise signatures, then, for what may be similar, on the full sets.
 """
 
@@ -29,10 +30,10 @@ from daybook.llm.storage import saved
 SHINGLE = 5
 #: Least similarity of a link in percent: shared shingles of all shingles of both.
 PERCENT = 75
-#: A link at the threshold is missed by one tree with probability 1/3 at most, by all with 2 in 10,000.
-TREES = 8
+#: A link at the threshold is missed by all trees with probability 1 in a million at the roots, and 1 in 1,000 after two more branchings.
+TREES = 10
 #: Most classes that one task compares with each other.
-NODE = 768
+NODE = 2048
 #: Branchings after the root; what is still large then is compared in parts that share a hub.
 DEPTH = 6
 SIGNATURE = 64
@@ -111,7 +112,7 @@ def _sketched(text: Column) -> Column:
 
 
 def _branches(rows: DataFrame, roots: int = 0) -> DataFrame:
-    """Nodes that each class enters: the ``roots`` trees' first ones, or two children of its column ``node``."""
+    """Nodes that each class enters: the ``roots`` trees' first ones, or children of its column ``node``."""
 
     def branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,11 +124,15 @@ def _branches(rows: DataFrame, roots: int = 0) -> DataFrame:
             if node is None:
                 parent = batch.column(2).to_numpy().view(np.uint64)
                 node = np.stack([_mixed(parent + np.uint64(child)) for child in (1, 2)], 1)
+                second = parent % np.uint64(3) == 0
             at = (node % np.uint64(SIGNATURE)).astype(np.int64)
             chosen = np.take_along_axis(signatures, at, 1).astype(np.uint64)
             to = _mixed(_mixed(node * _BASE + np.uint64(1)) + chosen).view(np.int64)
-            keys = batch.column(0).take(pa.array(np.repeat(np.arange(n), to.shape[1])))
-            yield pa.RecordBatch.from_arrays([pa.array(to.ravel()), keys], ["node", "key"])
+            used = np.ones(to.shape, bool)
+            if not roots:
+                used[:, 1] = second
+            keys = batch.column(0).take(pa.array(np.nonzero(used)[0]))
+            yield pa.RecordBatch.from_arrays([pa.array(to[used]), keys], ["node", "key"])
 
     return rows.mapInArrow(branch, "node long, key binary")
 

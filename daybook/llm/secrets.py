@@ -117,8 +117,8 @@ def _discoveries(tested: DataFrame, rate: float) -> DataFrame:
     step = F.least(F.floor(-10 * F.log10("p")), F.lit(300)).cast("int")
     ranks = tested.groupBy(step.alias("step")).agg(F.count("*").alias("n"))
     ranks = ranks.select("step", F.sum("n").over(Window.orderBy(F.desc("step"))).alias("rank"), F.sum("n").over(Window.partitionBy()).alias("of"))
-    least = ranks.where(F.pow(F.lit(10.0), -F.col("step") / 10) <= rate * F.col("rank") / F.col("of")).agg(F.min("step").alias("least"))
-    return tested.crossJoin(F.broadcast(least)).where(step >= F.col("least")).drop("least")
+    least = ranks.where(F.pow(F.lit(10.0), -F.col("step") / 10) <= rate * F.col("rank") / F.col("of")).agg(F.min("step")).first()[0]
+    return tested.where(F.lit(False) if least is None else step >= least)
 
 
 def find_secrets(docs: DataFrame, rate: float = FALSE_DISCOVERIES) -> DataFrame:
