@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 
 from daybook.llm.storage import saved
 
-#: Kind, pattern, and the group whose length counts with its least length.
+#: Kind, pattern, and the group whose length counts with its least length.  A
+#: short assignment still uses up its text; runs of a key's or a number's
+#: characters can't hold a longer one, so their pattern asks for the length.
 PATTERNS = (
     ("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
-    ("access", r"AKIA[A-Z0-9]+", 0, 18),
-    ("hex", r"[0-9a-f]+", 0, 16),
+    ("access", r"AKIA[A-Z0-9]{14,}", 0, 18),
+    ("hex", r"[0-9a-f]{16,}", 0, 16),
 )
 #: What a text must hold for a pattern to find anything; saves looking closer.
 HINTS = {
@@ -133,8 +135,8 @@ def find_secrets(docs: DataFrame, rate: float = FALSE_DISCOVERIES) -> DataFrame:
     strings = F.when(text.rlike(CANDIDATE), _matches(text, CANDIDATE, len(PATTERNS))).otherwise(F.array().cast(SPAN))
     overlap = lambda c: F.exists("known", lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"]))
     looked = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), known_secrets(F.col("text")).alias("known"), strings.alias("strings"))
-    looked = saved(looked.withColumn("strings", F.filter("strings", lambda c: ~overlap(c))), "secrets")
-    tested = looked.select("row", F.explode("strings").alias("span")).withColumn("p", randomness(F.col("span.text")))
+    looked = saved(looked, "secrets")  # what follows must not run the patterns again
+    tested = looked.select("row", F.explode(F.filter("strings", lambda c: ~overlap(c))).alias("span")).withColumn("p", randomness(F.col("span.text")))
     random = _discoveries(saved(tested, "tested"), rate).groupBy("row").agg(F.array_sort(F.collect_list("span")).alias("random"))
     return looked.join(random, "row", "left").select("doc_id", "known", F.coalesce("random", F.array().cast(SPAN)).alias("random"))
 
