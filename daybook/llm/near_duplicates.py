@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from daybook.llm.components import components
 from daybook.llm.storage import saved
+from daybook.llm.words import BASE, mixed, word_bounds, word_hashes
 
 SHINGLE = 5
 #: Least similarity of a link in percent: shared shingles of all shingles of both.
@@ -41,47 +42,23 @@ SIGNATURE = 64
 AGREE = SIGNATURE // 2
 
 _LOWER = bytes(b + 32 if 0x41 <= b <= 0x5A else b for b in range(256))
-_SPACE = np.isin(np.arange(256), [0x20, 9, 10, 11, 12, 13])
-_BASE, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 _SEEDS = np.random.default_rng(7).integers(1, 1 << 32, (2, SIGNATURE), dtype=np.uint32) | np.uint32(1)
 
 
-def _powers(n: int, base: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[:1] = 1
-    return np.multiply.accumulate(out)
-
-
-_UP, _DOWN = (_powers(1 << 16, int(_BASE)), _powers(1 << 16, pow(int(_BASE), -1, 1 << 64)))
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(32))) * _MIX
-    return x ^ (x >> np.uint64(29))
-
-
 def shingle_set(text: bytes | None) -> np.ndarray:
     """Sorted 64-bit hashes of a text's distinct shingles.
 
     ASCII letters count as lower case and white space separates words.  A text
     of fewer than five words is one shingle; one without words has none.
     """
-    global _UP, _DOWN
-    a = np.frombuffer((text or b"").translate(_LOWER), np.uint8)
-    if len(a) > len(_UP):
-        size = 2 * len(a)
-        _UP, _DOWN = _powers(size, int(_BASE)), _powers(size, pow(int(_BASE), -1, 1 << 64))
-    edges = np.flatnonzero(np.diff(np.concatenate([[True], _SPACE[a], [True]]).astype(np.int8)))
-    starts, ends = edges[::2], edges[1::2]
-    if not len(starts):
-        return np.zeros(0, np.uint64)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((a + np.uint64(1)) * _UP[: len(a)], dtype=np.uint64)])
-    words = _mixed((sums[ends] - sums[starts]) * _DOWN[starts])
+    words = word_hashes(*word_bounds((text or b"").translate(_LOWER)))
+    if not len(words):
+        return words
     size = min(SHINGLE, len(words))
     shingles = np.full(len(words) - size + 1, size, np.uint64)
     for k in range(size):
-        shingles = shingles * _BASE + words[k : k + len(shingles)]
-    return np.unique(_mixed(shingles))
+        shingles = shingles * BASE + words[k : k + len(shingles)]
+    return np.unique(mixed(shingles))
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -123,11 +100,11 @@ def _branches(rows: DataFrame, roots: int = 0) -> DataFrame:
             node = np.arange(roots, dtype=np.uint64)[None, :].repeat(n, 0) if roots else None
             if node is None:
                 parent = batch.column(2).to_numpy().view(np.uint64)
-                node = np.stack([_mixed(parent + np.uint64(child)) for child in (1, 2)], 1)
+                node = np.stack([mixed(parent + np.uint64(child)) for child in (1, 2)], 1)
                 second = parent % np.uint64(3) == 0
             at = (node % np.uint64(SIGNATURE)).astype(np.int64)
             chosen = np.take_along_axis(signatures, at, 1).astype(np.uint64)
-            to = _mixed(_mixed(node * _BASE + np.uint64(1)) + chosen).view(np.int64)
+            to = mixed(mixed(node * BASE + np.uint64(1)) + chosen).view(np.int64)
             used = np.ones(to.shape, bool)
             if not roots:
                 used[:, 1] = second

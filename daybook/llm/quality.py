@@ -1,6 +1,6 @@
 """Quality rules: hashed n-gram likelihood ratio of good text against the corpus.
 
-Two multinomials over hashed character n-grams at the edges of words are estimated, one from documents
+Two multinomials over hashed character n-grams that open the words are estimated, one from documents
 labelled good and one from the whole corpus.  A document's score is the sum of
 the log ratios of its n-grams divided by a power of their number; documents
 below a threshold fitted on held-out labels are rejected, as are documents
@@ -10,7 +10,6 @@ that fail fixed rules on length and repetition.
 from __future__ import annotations
 
 import math
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.labelled import MAX_LABELLED, labelled_sample, member
+from daybook.llm.words import mixed, word_bounds, word_hashes
 
 #: N-gram hash buckets; the model is one number for each.
 BUCKET_BITS = 16
@@ -33,6 +33,8 @@ SMOOTHING = 0.3
 #: The score is the summed log ratio over n-grams ** LENGTH_POWER.
 LENGTH_POWER = 0.5
 REPEAT_WINDOW = 8
+#: Least share of good held-out documents that the threshold keeps.
+LEAST_KEPT = 0.98
 
 _SYMBOLS = b"#*$%&|<>"
 #: White space and UTF-8 continuation bytes: what is left after deleting them is one byte per character of a word.
@@ -44,17 +46,16 @@ PROFILE = (
 )
 
 
-def _hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(zlib.crc32, words), np.uint32, len(words)).astype(np.uint64)
+def ngram_buckets(a: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Bucket of each word's opening n-gram; a shorter word is its own."""
+    opening = np.zeros(len(starts), np.uint64)
+    for k in range(OPENING):
+        at = np.minimum(starts + k, ends - 1)
+        opening = (opening << np.uint64(8)) | np.where(starts + k < ends, a[at], 0).astype(np.uint64)
+    return (mixed(opening + np.uint64(1)) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
 
 
-def ngram_buckets(words: list[bytes]) -> np.ndarray:
-    """Bucket of each word's opening n-gram, then of each word's last byte."""
-    h = _hashes([w[:OPENING] for w in words] + [b" " + w[-1:] for w in words])
-    return ((h * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
-
-
-def _repeated_words(words: list[bytes], h: np.ndarray, size: int = REPEAT_WINDOW) -> int:
+def repeated_words(text: bytes, h: np.ndarray, size: int = REPEAT_WINDOW) -> int:
     """Words inside a ``size``-word window whose words occur again elsewhere in the text."""
     n = len(h) - size + 1
     if n < 2:
@@ -68,7 +69,7 @@ def _repeated_words(words: list[bytes], h: np.ndarray, size: int = REPEAT_WINDOW
         return 0
     twice = np.zeros(n, bool)
     twice[order[1:][same]] = twice[order[:-1][same]] = True
-    seen: dict[tuple, int] = {}
+    words, seen = text.split(), {}
     for i in np.flatnonzero(twice).tolist():  # equal hashes are only candidates
         w = tuple(words[i : i + size])
         seen[w] = seen.get(w, 0) + 1
@@ -83,18 +84,18 @@ def _repeated_words(words: list[bytes], h: np.ndarray, size: int = REPEAT_WINDOW
 def profile_text(text: bytes | None, ratios: np.ndarray) -> tuple:
     """The figures of :data:`PROFILE` for one text."""
     text = text or b""
-    words = text.split()
-    h = _hashes(words)
+    bounds = word_bounds(text)
+    n = len(bounds[1])
     lines = [x for x in text.split(b"\n") if x.strip()]
-    repeated = _repeated_words(words, h)
-    b = ngram_buckets(words)
+    repeated = repeated_words(text, word_hashes(*bounds))
+    b = ngram_buckets(*bounds)
     return (
-        len(words),
+        n,
         len(text.translate(None, _NOT_WORD_CHARS)),
         len(text) - len(text.translate(None, _SYMBOLS)),
         len(lines) - len(set(lines)),
         repeated,
-        len(words) < 20 or 100 * repeated > 30 * len(words),
+        n < 20 or 100 * repeated > 30 * n,
         float(ratios[b].sum() / len(b) ** LENGTH_POWER) if len(b) else 0.0,
     )
 
@@ -131,7 +132,7 @@ def _counts(docs: DataFrame, learn: np.ndarray) -> DataFrame:
         for batch in batches:
             good = member(ids.value, batch.column(0).to_numpy(zero_copy_only=False))
             for text, is_good in zip(batch.column(1), good, strict=True):
-                got = np.bincount(ngram_buckets(text.as_py().split()), minlength=1)
+                got = np.bincount(ngram_buckets(*word_bounds(text.as_py())), minlength=1)
                 total[0, : len(got)] += got
                 if is_good:
                     total[1, : len(got)] += got
@@ -143,7 +144,7 @@ def _counts(docs: DataFrame, learn: np.ndarray) -> DataFrame:
 
 
 def best_threshold(good: np.ndarray, bad: np.ndarray) -> float:
-    """The cut with the highest mean of kept good and rejected bad documents.
+    """The cut that rejects most bad documents for the good ones it loses, which are at most 1 - ``LEAST_KEPT``.
 
     Ties go to the lowest cut; without documents of both kinds nothing is cut.
     """
@@ -153,7 +154,7 @@ def best_threshold(good: np.ndarray, bad: np.ndarray) -> float:
     cuts = np.concatenate([[cuts[0]], (cuts[1:] + cuts[:-1]) / 2])
     kept = 1 - np.searchsorted(np.sort(good), cuts) / len(good)
     rejected = np.searchsorted(np.sort(bad), cuts) / len(bad)
-    return float(cuts[np.argmax(kept + rejected)])
+    return float(cuts[np.argmax(np.where(kept >= LEAST_KEPT, kept + rejected, 0))])
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> QualityModel:
