@@ -76,6 +76,19 @@ def _is_record(v: Column) -> Column:
     return F.coalesce(kind.isin(CUSTOMER_MESSAGE, ERROR_MESSAGE), F.lit(False))
 
 
+def _whole_json(text: Column) -> Column:
+    """The text as one JSON value, null if anything else follows it.
+
+    The parser stops after the first value, so the text is read once as an
+    array's only element and once as an object's only field: what follows it
+    breaks one of the two.
+    """
+    element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    entry = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    alone = entry.isNotNull() & F.try_variant_get(element, "$[1]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(element, "$[0]", "variant"))
+
+
 def decode_body(body: Column | str) -> Column:
     """Decode a received body into a struct of the record's fields.
 
@@ -88,9 +101,9 @@ def decode_body(body: Column | str) -> Column:
     type is customer_message or error_message.
     """
     body = F.col(body) if isinstance(body, str) else body
-    outer = F.try_parse_json(body)
-    inner_text = F.try_variant_get(outer, "$.MessageBody", "string")
-    inner = F.try_parse_json(inner_text)
+    outer = _whole_json(body)
+    wrapped = F.try_variant_get(outer, "$.MessageBody", "variant")
+    inner = _whole_json(F.when(F.schema_of_variant(wrapped) == "STRING", F.try_variant_get(wrapped, "$", "string")))
     inner_ok = _is_record(inner)
     outer_ok = _is_record(outer)
     rec = F.when(inner_ok, inner).when(outer_ok, outer)

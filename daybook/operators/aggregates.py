@@ -29,15 +29,3 @@ def count_distinct_orders(orders: DataFrame) -> DataFrame:
         .groupBy(DAY, "customer_reference")
         .agg(F.count_distinct("order_reference").cast("bigint").alias("distinct_orders"))
     )
-
-
-def sum_spend(rows: DataFrame, price: str = "price") -> DataFrame:
-    """Sum of a price column per day and customer; an empty sum is 0."""
-    return rows.groupBy(DAY, "customer_reference").agg(
-        F.coalesce(F.sum(price), F.lit(0.0)).cast("double").alias("total_price")
-    )
-
-
-def join_count_and_total(counts: DataFrame, totals: DataFrame) -> DataFrame:
-    """Combine a per-customer count with a per-customer total (one row each)."""
-    return counts.join(totals, [DAY, "customer_reference"], "inner")

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from daybook.functions.keys import exact_key, is_blank_key, is_missing
 from daybook.functions.names import name_date
 from daybook.functions.prices import price_class, strict_price, strict_valid
-from daybook.operators.skew import join_one_per_key, key_counts
 
 DAY = "batch_date"
 
@@ -141,7 +140,7 @@ def late_item_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
     )
     earlier = F.array_max(F.filter("order_days", lambda d: d < F.col(DAY)))
     return (
-        join_one_per_key(orphans, order_days, ["order_reference"], "inner", key_counts=key_counts(items, ["order_reference"]))
+        orphans.join(order_days, ["order_reference"], "inner")
         .select(DAY, "id", "order_reference", earlier.alias("order_day"))
         .where("order_day IS NOT NULL")
     )

@@ -22,14 +22,6 @@ def with_decoded(received: DataFrame) -> DataFrame:
     return received.withColumn("d", decode_body("body"))
 
 
-def decoded_records(received: DataFrame) -> DataFrame:
-    """Received rows whose body decodes, as record columns."""
-    return (
-        with_decoded(received)
-        .where("d.decoded")
-        .select("message_id", "received_at", *[F.col(f"d.{c}").alias(c) for c in RECORD_COLUMNS])
-    )
-
 
 def decode_errors(received: DataFrame) -> DataFrame:
     """Received rows whose body does not decode, with the reason."""
@@ -58,26 +50,6 @@ def envelopes_of_bare(received: DataFrame) -> DataFrame:
     return decoded.select("message_id", "receive_count", envelope(key, F.col("body")).alias("envelope"))
 
 
-def latest_customer_summaries(received: DataFrame) -> DataFrame:
-    """Each customer's most recently sent summary among consumed messages.
-
-    Columns: ``customer_reference, sent_at, message_id, orders, total_price,
-    messages`` (distinct message ids of the customer).
-    """
-    once = first_receipts(received)
-    records = (
-        with_decoded(once)
-        .where(F.col("d.decoded") & (F.col("d.type") == CUSTOMER_MESSAGE))
-        .select(
-            F.col("d.customer_reference").alias("customer_reference"),
-            "sent_at",
-            "message_id",
-            F.col("d.orders").alias("orders"),
-            F.col("d.total_price").alias("total_price"),
-        )
-    )
-    return latest_per_customer(records)
-
 
 def latest_per_customer(records: DataFrame) -> DataFrame:
     """Reduce customer records (one per message id) to the latest per customer."""

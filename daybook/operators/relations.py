@@ -10,9 +10,8 @@ the many side is aggregated per key *before* it is joined (partial
 aggregation runs map-side, so a hot key collapses to one row per task), and
 the one side is reduced to one row per key with ``min_by``/``max_by``, which
 also aggregate partially.  Joins that must keep every row (lookups, anti
-joins, pairs) join the row side to a side with few rows per key through
-:func:`daybook.operators.skew.join_one_per_key`, which salts hot keys so that
-no task receives all rows of one key.
+joins, pairs) have the rows on the left and few rows per key on the right, a
+form in which adaptive execution splits the partition of a hot key.
 """
 
 from __future__ import annotations
@@ -22,7 +21,6 @@ from pyspark.sql import functions as F
 
 from daybook.functions.keys import exact_key, is_missing
 from daybook.functions.prices import strict_price, strict_valid
-from daybook.operators.skew import join_one_per_key, key_counts
 
 DAY = "batch_date"
 
@@ -128,20 +126,20 @@ def _orders_keyed(orders: DataFrame) -> DataFrame:
 
 def orders_without_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Order rows whose customer reference is not in the day's customers."""
-    keyed = join_one_per_key(_orders_keyed(orders), customer_refs(customers), [DAY, "customer_reference"], "left_anti")
+    keyed = _orders_keyed(orders).join(customer_refs(customers), [DAY, "customer_reference"], "left_anti")
     return keyed.select(DAY, "id", "customer_reference", "order_reference")
 
 
 def orders_with_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Order rows whose customer is known; repeated customers never multiply."""
-    keyed = join_one_per_key(_orders_keyed(orders), customer_refs(customers), [DAY, "customer_reference"], "left_semi")
+    keyed = _orders_keyed(orders).join(customer_refs(customers), [DAY, "customer_reference"], "left_semi")
     return keyed.select(DAY, "id", "customer_reference", "order_reference")
 
 
 def items_without_order(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Item rows whose order reference is on none of the day's order rows."""
     keyed = items.select(DAY, "id", exact_key("order_reference").alias("order_reference"), "total_price")
-    return join_one_per_key(keyed, order_refs(orders), [DAY, "order_reference"], "left_anti").select(
+    return keyed.join(order_refs(orders), [DAY, "order_reference"], "left_anti").select(
         DAY, "id", "order_reference", "total_price"
     )
 
@@ -171,29 +169,18 @@ def orders_inner_items(orders: DataFrame, items: DataFrame) -> DataFrame:
     i = items.where(~is_missing("order_reference")).select(
         DAY, F.col("id").alias("item_id"), "order_reference", "total_price"
     )
-    return join_one_per_key(i, o, [DAY, "order_reference"], "inner").select(
+    return i.join(o, [DAY, "order_reference"], "inner").select(
         DAY, "order_id", "item_id", "order_reference", "customer_reference", "total_price"
     )
 
 
 def lines_inner_customers(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
-    """Order-item pairs matched to every customer row of their customer.
-
-    The pairs per customer are counted from per-reference counts of orders
-    and items, so finding hot customers does not compute the pairs twice.
-    """
+    """Order-item pairs matched to every customer row of their customer."""
     pairs = orders_inner_items(orders, items).where(~is_missing("customer_reference"))
     c = customers.where(~is_missing("customer_reference")).select(
         DAY, F.col("id").alias("customer_id"), "customer_reference"
     )
-    o_counts = key_counts(orders.where(~is_missing("order_reference")), [DAY, "customer_reference", "order_reference"])
-    i_counts = key_counts(items.where(~is_missing("order_reference")), [DAY, "order_reference"]).withColumnRenamed("_n", "_i")
-    per_customer = (
-        o_counts.join(i_counts, [DAY, "order_reference"], "inner")
-        .groupBy(DAY, "customer_reference")
-        .agg(F.sum(F.col("_n") * F.col("_i")).alias("_n"))
-    )
-    return join_one_per_key(pairs, c, [DAY, "customer_reference"], "inner", key_counts=per_customer).select(
+    return pairs.join(c, [DAY, "customer_reference"], "inner").select(
         DAY, "order_id", "item_id", "customer_id", "customer_reference"
     )
 
@@ -204,7 +191,7 @@ def lookup_first_order(items: DataFrame, orders: DataFrame) -> DataFrame:
     first = first_orders(orders).select(
         DAY, "order_reference", "order_id", exact_key("customer_reference").alias("customer_reference")
     )
-    return join_one_per_key(keyed, first, [DAY, "order_reference"], "left").select(
+    return keyed.join(first, [DAY, "order_reference"], "left").select(
         DAY, "item_id", "order_reference", "order_id", "customer_reference"
     )
 
@@ -212,7 +199,7 @@ def lookup_first_order(items: DataFrame, orders: DataFrame) -> DataFrame:
 def lookup_first_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Each order row with the first customer row of its reference, if any."""
     keyed = orders.select(DAY, F.col("id").alias("order_id"), exact_key("customer_reference").alias("customer_reference"))
-    return join_one_per_key(keyed, first_customers(customers), [DAY, "customer_reference"], "left").select(
+    return keyed.join(first_customers(customers), [DAY, "customer_reference"], "left").select(
         DAY, "order_id", "customer_reference", "customer_id", "status"
     )
 
@@ -223,7 +210,7 @@ def merge_records(items: DataFrame, orders: DataFrame) -> DataFrame:
         DAY, "id", exact_key("order_reference").alias("order_reference"), "item_name", "quantity", "total_price"
     )
     first = first_orders(orders).drop("order_id")
-    return join_one_per_key(keyed, first, [DAY, "order_reference"], "left").select(
+    return keyed.join(first, [DAY, "order_reference"], "left").select(
         DAY,
         "id",
         "order_reference",
@@ -247,8 +234,7 @@ def itemless_orders(orders: DataFrame, items: DataFrame, customers: DataFrame) -
     """Order rows with no item row of their reference, flagged by known customer."""
     without = _orders_keyed(orders).join(item_refs(items), [DAY, "order_reference"], "left_anti")
     known = customer_refs(customers).withColumn("known_customer", F.lit(True))
-    counts = key_counts(_orders_keyed(orders), [DAY, "customer_reference"])
-    return join_one_per_key(without, known, [DAY, "customer_reference"], "left", key_counts=counts).select(
+    return without.join(known, [DAY, "customer_reference"], "left").select(
         DAY, "id", "customer_reference", "order_reference", F.coalesce("known_customer", F.lit(False)).alias("known_customer")
     )
 

@@ -2,26 +2,25 @@
 
 Two keyed tables live under one root (see :mod:`daybook.sinks.keyed_table`):
 
-* ``seen`` -- one row per consumed customer message id, so that replayed
+* ``records`` -- one row per consumed customer message id, so that replayed
   messages are recognised and change nothing;
 * ``customers`` -- one row per customer reference with its most recently
   sent summary and the number of distinct messages seen for it.
 
-A merge keeps only messages not seen before, then combines them with the
-current customer rows by the latest ``(sent_at, message_id)``; an older
-message never replaces a newer one, whatever order batches arrive in.
+The customer rows are made from all records by the latest ``(sent_at,
+message_id)``; an older message never replaces a newer one, whatever order
+batches arrive in.
 """
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.records import CUSTOMER_MESSAGE
 from daybook.operators.queue import first_receipts, latest_per_customer, with_decoded
-from daybook.sinks.keyed_table import merge, read_latest
+from daybook.sinks.keyed_table import merge
 
 
 def customer_records(received: DataFrame) -> DataFrame:
@@ -39,37 +38,19 @@ def customer_records(received: DataFrame) -> DataFrame:
     )
 
 
-def combine_customers(current: DataFrame | None, fresh: DataFrame) -> DataFrame:
-    """Latest record per customer over current rows and fresh summaries."""
-    if current is None:
-        return fresh
-    both = current.unionByName(fresh)
-    latest = F.max_by(F.struct("sent_at", "message_id", "orders", "total_price"), F.struct("sent_at", "message_id"))
-    return both.groupBy("customer_reference").agg(latest.alias("r"), F.sum("messages").alias("messages")).select(
-        "customer_reference",
-        F.col("r.sent_at").alias("sent_at"),
-        F.col("r.message_id").alias("message_id"),
-        F.col("r.orders").alias("orders"),
-        F.col("r.total_price").alias("total_price"),
-        F.col("messages").cast("bigint").alias("messages"),
-    )
+def merge_consumed_summaries(spark: SparkSession, root: str, received: DataFrame) -> DataFrame:
+    """Merge received messages into the keyed customer table; return it.
 
+    The records are committed once, by message id; the customer table is made
+    from all of them.  If the second write fails, nothing is lost: the next
+    merge, of the same messages or others, makes it again.
+    """
 
-def merge_consumed_summaries(spark: SparkSession, root: str, received: DataFrame) -> DataFrame:
-    """Merge received messages into the keyed customer table; return it."""
-    records = customer_records(received)
-    seen = read_latest(spark, f"{root}/seen")
-    fresh = records if seen is None else records.join(seen.select("message_id"), "message_id", "left_anti")
-    fresh_path = f"{root}/fresh-{uuid.uuid4().hex[:12]}"
-    fresh.write.mode("overwrite").parquet(fresh_path)
-    fresh = spark.read.parquet(fresh_path)
-
-    def add_seen(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
-        ids = incoming.select("message_id", "customer_reference")
-        return ids if current is None else current.unionByName(ids)
-
-    merge(spark, f"{root}/seen", fresh, add_seen)
-    return merge(spark, f"{root}/customers", latest_per_customer(fresh), combine_customers)
+    def add_unseen(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
+        return incoming if current is None else current.unionByName(incoming.join(current, "message_id", "left_anti"))
+
+    records = merge(spark, f"{root}/records", customer_records(received), add_unseen)
+    return merge(spark, f"{root}/customers", latest_per_customer(records), lambda current, latest: latest)
 
 
 def delivery_reconciliation(summary: DataFrame, errors: DataFrame, received: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ import datetime as dt
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.names import ENTITIES
@@ -79,15 +79,18 @@ def deployed_results(tables: DailyTables) -> DeployedResults:
     )
 
 
-def write_day_partitions(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write rows partitioned by day, replacing only the days present."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(DAY)
-        .format(fmt)
-        .save(path)
-    )
+def write_day_partitions(df: DataFrame, path: str, days: Iterable[dt.date]) -> None:
+    """Write rows partitioned by day, replacing each of ``days``.
+
+    Dynamic overwrite leaves a partition alone when no new row falls into it,
+    so a day without rows is overwritten on its own with an empty partition.
+    """
+    seen = Observation()
+    observed = df.observe(seen, F.collect_set(DAY).alias("days"))
+    observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(path)
+    empty = df.sparkSession.createDataFrame([], df.drop(DAY).schema)
+    for day in sorted(set(days) - set(seen.get["days"])):
+        empty.write.mode("overwrite").parquet(f"{path}/{DAY}={day.isoformat()}")
 
 
 def backfill(
@@ -108,9 +111,13 @@ def backfill(
     summary = join_day_table(results.summary, done_days, "left_semi", n)
     errs = join_day_table(results.errors, done_days, "left_semi", n)
     if out is not None:
-        write_day_partitions(summary, f"{out}/summary")
-        write_day_partitions(errs, f"{out}/errors")
-        write_day_partitions(messages.outbox(summary, errs, messages.transport(transport, queue)), f"{out}/outbox")
+        days = results.tables.days
+        write_day_partitions(summary, f"{out}/summary", days)
+        write_day_partitions(errs, f"{out}/errors", days)
+        spark = summary.sparkSession
+        summary = spark.read.schema(summary.schema).parquet(f"{out}/summary").where(F.col(DAY).isin(list(days)))
+        errs = spark.read.schema(errs.schema).parquet(f"{out}/errors").where(F.col(DAY).isin(list(days)))
+        write_day_partitions(messages.outbox(summary, errs, messages.transport(transport, queue)), f"{out}/outbox", days)
     s_counts = summary.groupBy(DAY).agg(F.count(F.lit(1)).alias("summary_rows"))
     e_counts = errs.groupBy(DAY).agg(F.count(F.lit(1)).alias("error_rows"))
     status = (
@@ -165,9 +172,9 @@ def run_daily_batch(
         raise BatchFailed(
             f"batch {first.batch_date.isoformat()} aborts: invalid price on item id {first.first_bad_id}"
         )
-    write_day_partitions(results.summary, f"{out}/summary")
-    write_day_partitions(results.errors, f"{out}/errors")
-    write_day_partitions(messages.outbox(results.summary, results.errors, via), f"{out}/outbox")
+    write_day_partitions(results.summary, f"{out}/summary", days)
+    write_day_partitions(results.errors, f"{out}/errors", days)
+    write_day_partitions(messages.outbox(results.summary, results.errors, via), f"{out}/outbox", days)
     written = spark.read.schema(OUTBOX_SCHEMA).parquet(f"{out}/outbox").where(F.col(DAY).isin(days))
     if client_factory is not None:
         publish_outbox(written, client_factory)

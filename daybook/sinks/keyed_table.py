@@ -47,5 +47,6 @@ def merge(
     """Write ``combine(current, incoming)`` as the next version and return it."""
     current, number = _newest(spark, root)
     name = f"{number + 1:010d}-{uuid.uuid4().hex[:12]}"
-    combine(current, incoming).write.mode("errorifexists").parquet(f"{root}/{COLUMN}={name}")
-    return read_latest(spark, root)
+    path, merged = f"{root}/{COLUMN}={name}", combine(current, incoming)
+    merged.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(merged.schema).parquet(path)

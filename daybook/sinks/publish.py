@@ -83,15 +83,23 @@ def _deliver_threaded(rows, open_client, connections: int, batch_size: int, per_
     failures: list[BaseException] = []
 
     def drain(q: queue.Queue, index: int) -> None:
-        client = open_client(index)
+        ended = False
+
+        def rows_left():
+            nonlocal ended
+            yield from iter(q.get, done)
+            ended = True
+
         try:
-            publish_partition(iter(q.get, done), client, batch_size, per_second)
+            client = open_client(index)
+            try:
+                publish_partition(rows_left(), client, batch_size, per_second)
+            finally:
+                client.close()
         except BaseException as exc:
             failures.append(exc)
-            while q.get() is not done:
+            while not ended and q.get() is not done:  # the feeding side must not wait for a dead connection
                 pass
-        finally:
-            client.close()
 
     threads = [threading.Thread(target=drain, args=(q, i), daemon=True) for i, q in enumerate(queues)]
     for t in threads:

@@ -20,7 +20,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.functions.names import ENTITIES, name_date
+from daybook.functions.names import ENTITIES
 
 # Data columns of each entity, in file order.
 COLUMNS: dict[str, tuple[str, ...]] = {
@@ -40,11 +40,6 @@ TYPES: dict[str, dict[str, str]] = {
 # plans stop broadcasting it and fall back to a shuffled join.
 MAX_BROADCAST_DAYS = 100_000
 
-# Upper bound on the batch files whose names are held on the driver and
-# inlined into predicates; one file per entity and day is a few thousand
-# for a decade of days.
-MAX_LISTED_FILES = 200_000
-
 
 def table_name(entity: str) -> str:
     return f"daily_{entity}"
@@ -56,14 +51,6 @@ def ddl(entity: str) -> str:
     return ", ".join(f"{c} {types.get(c, 'string')}" for c in COLUMNS[entity])
 
 
-def with_batch_date(df: DataFrame, entity: str) -> DataFrame:
-    """Add ``batch_date`` parsed from ``file_name`` (null for other names).
-
-    A per-row parse, for rows whose file names are not known in advance;
-    :class:`DailyTables` uses a lookup of the known names instead.
-    """
-    return df.withColumn("batch_date", name_date(F.col("file_name"), entity))
-
 
 def parse_file_name(name: str | None) -> tuple[str, dt.date] | None:
     """``(entity, day)`` of a valid batch file name, else None (driver side)."""
@@ -113,15 +100,13 @@ class DailyTables:
         """
         raw = cls(customers, orders, items)
         if names is None:
-            names = _cached_names(raw)
+            names = raw._distinct_names()
         parsed = {e: {} for e in ENTITIES}
         for entity, found in names.items():
             for name in found:
                 p = parse_file_name(name)
                 if p is not None and p[0] == entity:
                     parsed[entity][name] = p[1]
-        if sum(len(v) for v in parsed.values()) > MAX_LISTED_FILES:
-            raise ValueError(f"more than {MAX_LISTED_FILES} batch files; restrict the input to fewer days")
         return cls(customers, orders, items, parsed, None)
 
     def _distinct_names(self) -> dict:
@@ -152,7 +137,8 @@ class DailyTables:
         """Rows of the given batch days only."""
         wanted = frozenset(days)
         frames = [self._select(e, lambda d: d in wanted) for e in ("customers", "orders", "items")]
-        return DailyTables(*frames, self.names, tuple(sorted(wanted)))
+        names = {e: {n: d for n, d in found.items() if d in wanted} for e, found in self.names.items()}
+        return DailyTables(*frames, names, tuple(sorted(wanted)))
 
     def valid(self) -> "DailyTables":
         """Rows of valid batch file names of their own entity, every day."""
@@ -164,26 +150,6 @@ class DailyTables:
         return self.restrict(self.complete_days())
 
 
-# File names already read per set of input files; landed files are immutable,
-# so the same input files always hold the same names.
-_NAME_CACHE: dict = {}
-_NAME_CACHE_SIZE = 64
-
-
-def _cached_names(raw: DailyTables) -> dict:
-    try:
-        key = tuple(tuple(sorted(raw.entity(e).inputFiles())) for e in ENTITIES)
-    except Exception:
-        key = None
-    if key is None or not all(key):
-        return raw._distinct_names()
-    if key not in _NAME_CACHE:
-        if len(_NAME_CACHE) >= _NAME_CACHE_SIZE:
-            _NAME_CACHE.pop(next(iter(_NAME_CACHE)))
-        _NAME_CACHE[key] = raw._distinct_names()
-    return _NAME_CACHE[key]
-
-
 def read_daily_tables(spark: SparkSession, root: str) -> DailyTables:
     """Read the landed Parquet tables under ``root``."""
     frames = [spark.read.parquet(f"{root}/{table_name(e)}.parquet") for e in ("customers", "orders", "items")]
@@ -196,12 +162,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one landed table under ``root`` as a file stream."""
-    schema = spark.read.parquet(f"{root}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Read one landed table under ``root``, a file or a folder of files, as a stream."""
+    path = f"{root}/{name}.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(root)
+    # as a pattern the path may name a single file, which a plain stream path may not
+    return reader.parquet(f"{root}/{name}[.]parquet")
 
 
-__all__ = ["COLUMNS", "DailyTables", "ENTITIES", "MAX_BROADCAST_DAYS", "ddl", "read_daily_tables", "read_table", "read_table_stream", "table_name", "with_batch_date"]
+__all__ = ["COLUMNS", "DailyTables", "ENTITIES", "MAX_BROADCAST_DAYS", "ddl", "read_daily_tables", "read_table", "read_table_stream", "table_name"]

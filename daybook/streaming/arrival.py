@@ -65,8 +65,8 @@ def _process(spark: SparkSession, landing: str, out: str, batch: DataFrame, epoc
     done_days = [r[DAY] for r in done.select(DAY).collect()]
     if done_days:
         keep = F.col(DAY).isin(done_days)
-        write_day_partitions(results.summary.where(keep), f"{out}/summary")
-        write_day_partitions(results.errors.where(keep), f"{out}/errors")
+        write_day_partitions(results.summary.where(keep), f"{out}/summary", done_days)
+        write_day_partitions(results.errors.where(keep), f"{out}/errors", done_days)
 
 
 def start_arrival_stream(

@@ -82,29 +82,26 @@ def test_customer_upsert_is_order_independent_and_idempotent(spark, scratch):
     assert [tuple(r) for r in latest_customers(d1.unionByName(d2)).collect()] == [tuple(r) for r in got]
 
 
-def test_salted_join_equals_plain_join(spark):
-    from daybook.operators.skew import hot_keys, join_one_per_key
-
-    rng = random.Random(3)
-    rows = [(dt.date(2023, 4, 1), "HOT" if rng.random() < 0.6 else f"k{rng.randint(0, 30)}", n) for n in range(600)]
-    rows += [(dt.date(2023, 4, 2), "HOT", n) for n in range(50)]
-    left = spark.createDataFrame(rows, "d date, k string, n int")
-    keyed_rows = [(dt.date(2023, 4, 1), "HOT", "h1"), (dt.date(2023, 4, 1), "HOT", "h2")]
-    keyed_rows += [(dt.date(2023, 4, 1), f"k{i}", f"v{i}") for i in range(0, 30, 2)]
-    keyed = spark.createDataFrame(keyed_rows, "d date, k string, v string")
-    assert sorted((r.d.day, r.k) for r in hot_keys(left, ["d", "k"], hot_rows=40)) == [(1, "HOT"), (2, "HOT")]
-    for how in ("inner", "left", "left_semi", "left_anti"):
-        salted = join_one_per_key(left, keyed, ["d", "k"], how, hot_rows=40)
-        plain = left.join(keyed, ["d", "k"], how)
-        assert salted.columns == plain.columns, how
-        assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr), how
-
-
-def test_salted_join_with_upper_bound_counts(spark):
-    from daybook.operators.skew import join_one_per_key, key_counts
-
-    left = spark.createDataFrame([("HOT", n) for n in range(100)] + [("a", 1), ("b", 2)], "k string, n int")
-    keyed = spark.createDataFrame([("HOT", "x"), ("a", "y")], "k string, v string")
-    counts = key_counts(left.unionByName(left), ["k"])
-    salted = join_one_per_key(left, keyed, ["k"], "left", hot_rows=10, key_counts=counts)
-    assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, left.join(keyed, ["k"], "left").collect()), key=repr)
+def test_row_level_joins_start_no_job_and_split_skew(spark):
+    """A hot order reference is split by adaptive execution, with equal results."""
+    from daybook.operators.relations import lookup_first_order
+
+    day = dt.date(2023, 4, 1)
+    items = spark.range(60_000).select(F.lit(day).alias("batch_date"), "id", F.when(F.col("id") % 10 < 9, "HOT").otherwise(F.concat(F.lit("k"), F.col("id") % 500)).alias("order_reference"))
+    orders = spark.createDataFrame([(day, i, "c", k, "Delivered", 1) for i, k in enumerate(["HOT", *(f"k{n}" for n in range(0, 500, 2))])], "batch_date date, id long, customer_reference string, order_reference string, order_status string, order_timestamp long")
+    low = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {k: spark.conf.get(k, None) for k in low}
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("build", "building only")
+    try:
+        for k, v in low.items():
+            spark.conf.set(k, v)
+        joined = lookup_first_order(items.repartition(8), orders)
+        assert not tracker.getJobIdsForGroup("build")
+        assert joined.where("order_id IS NOT NULL").count() == 54_000 + 6_000 * sum(n % 2 == 0 for n in range(9, 500, 10)) // 50
+        joined.collect()
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
