@@ -9,6 +9,7 @@ are then chosen in an order that a seed fixes.
 
 from __future__ import annotations
 
+import json
 from collections import deque
 from collections.abc import Mapping, Sequence
 
@@ -65,21 +66,21 @@ def route(patterns: Sequence[tuple[frozenset[Source], int]], quotas: Mapping[Sou
         for p, (_, size) in enumerate(patterns):
             while (room := use * size - sum(sent[p].values())) > 0:
                 came: dict[object, object] = {("pattern", p): None}
-                queue, end = deque([p]), None
-                while queue and end is None:
+                queue, end, reached = deque([p]), None, False  # None is a source, too
+                while queue and not reached:
                     at = queue.popleft()
                     for s in patterns[at][0]:
                         if ("source", s) in came:
                             continue
                         came["source", s] = at
                         if need[s] > 0:
-                            end = s
+                            end, reached = s, True
                             break
                         for other in feeds[s]:
                             if ("pattern", other) not in came:
                                 came["pattern", other] = s
                                 queue.append(other)
-                if end is None:
+                if not reached:
                     break
                 path, s = [], end
                 while True:
@@ -108,17 +109,17 @@ def _step(seed: int, doc: Column, text: Column) -> Column:
 def plan_mix(sized: DataFrame, weights: Mapping[Source, float] | None = None, repeats: int = REPEATS) -> tuple[DataFrame, dict[Source, float]]:
     """Uses of each pattern and the target of each source.
 
-    ``sized`` has sources (array of names, null for the unnamed source), long,
+    ``sized`` has pattern (a JSON array of source names, null for the unnamed one), long,
     step and size.  Without ``weights`` the sources, by code point and null last,
     weigh 1, 2, 3, 1 and so on in turn.  The plan has two rows per pattern, for
-    long and for short documents: sources, long, uses of all of them, and the
+    long and for short documents: pattern, long, uses of all of them, and the
     step below which a document is used once more.
     """
-    totals = sized.groupBy("sources").agg(F.sum("size").alias("size"))
+    totals = sized.groupBy("pattern").agg(F.sum("size").alias("size"))
     rows = totals.limit(MAX_PATTERNS + 1).collect()
     if len(rows) > MAX_PATTERNS:
         raise ValueError(f"more than {MAX_PATTERNS} combinations of sources")
-    patterns = [(frozenset(r.sources), r.size) for r in rows]
+    patterns = [(frozenset(json.loads(r.pattern)), r.size) for r in rows]
     sizes: dict[Source, int] = {}
     for members, size in patterns:
         for s in members:
@@ -129,31 +130,31 @@ def plan_mix(sized: DataFrame, weights: Mapping[Source, float] | None = None, re
     targets = capped_shares(sizes, weights, repeats)
     taken = route(patterns, {s: round(t) for s, t in targets.items()}, repeats)
 
-    return _cuts(sized, {tuple(r.sources): (r.size, n) for r, n in zip(rows, taken, strict=True)}), targets
+    return _cuts(sized, {r.pattern: (r.size, n) for r, n in zip(rows, taken, strict=True)}), targets
 
 
-def _cuts(sized: DataFrame, taken: Mapping[tuple[Source, ...], tuple[int, int]]) -> DataFrame:
-    """Rows (sources, long, uses, below) that make each pattern's words come nearest to what it is to give."""
+def _cuts(sized: DataFrame, taken: Mapping[str, tuple[int, int]]) -> DataFrame:
+    """Rows (pattern, long, uses, below) that make each pattern's words come nearest to what it is to give."""
     spark, planned = sized.sparkSession, []
     rest = {p: n % size if size else 0 for p, (size, n) in taken.items()}
     for is_long in (True, False):
         here = sized.where(F.col("long") == is_long)
         if is_long:
-            share = {tuple(r.sources): r.size / taken[tuple(r.sources)][0] for r in here.groupBy("sources").agg(F.sum("size").alias("size")).collect()}
+            share = {r.pattern: r.size / taken[r.pattern][0] for r in here.groupBy("pattern").agg(F.sum("size").alias("size")).collect()}
             want = {p: round(rest[p] * share.get(p, 0)) for p in taken}
         else:
             want = {p: max(0, rest[p]) for p in taken}
-        goal = spark.createDataFrame([(list(p), n) for p, n in want.items()], "sources array<string>, want long")
-        by_step = here.groupBy("sources", "step").agg(F.sum("size").alias("size"))
-        words = F.sum("size").over(Window.partitionBy("sources").orderBy("step").rowsBetween(Window.unboundedPreceding, 0))
-        reached = by_step.select("sources", "step", "size", words.alias("words")).join(F.broadcast(goal), "sources")
+        goal = spark.createDataFrame([(p, n) for p, n in want.items()], "pattern string, want long")
+        by_step = here.groupBy("pattern", "step").agg(F.sum("size").alias("size"))
+        words = F.sum("size").over(Window.partitionBy("pattern").orderBy("step").rowsBetween(Window.unboundedPreceding, 0))
+        reached = by_step.select("pattern", "step", "size", words.alias("words")).join(F.broadcast(goal), "pattern")
         near = reached.where(F.col("words") - F.col("want") <= F.col("want") - (F.col("words") - F.col("size")))
-        cuts = {tuple(r.sources): (r.step + 1, r.words) for r in near.groupBy("sources").agg(F.max("step").alias("step"), F.max("words").alias("words")).collect()}
+        cuts = {r.pattern: (r.step + 1, r.words) for r in near.groupBy("pattern").agg(F.max("step").alias("step"), F.max("words").alias("words")).collect()}
         for p, (size, n) in taken.items():
             below, got = cuts.get(p, (0, 0))
             rest[p] -= got
-            planned.append((list(p), is_long, n // size if size else 0, below))
-    return spark.createDataFrame(planned, "sources array<string>, long boolean, uses int, below int")
+            planned.append((p, is_long, n // size if size else 0, below))
+    return spark.createDataFrame(planned, "pattern string, long boolean, uses int, below int")
 
 
 def with_uses(docs: DataFrame, sources: Column, weights: Mapping[Source, float] | None = None, seed: int = 0, into: str = "uses") -> tuple[DataFrame, dict[Source, float]]:
@@ -164,10 +165,10 @@ def with_uses(docs: DataFrame, sources: Column, weights: Mapping[Source, float]
     its pattern is, and adds nothing.
     """
     size = n_words(F.col("text"))
-    keys = {"_sources": F.array_sort(F.array_distinct(sources)), "_step": _step(seed, F.col("doc_id"), F.col("text")), "_long": size >= LONG}
-    sized = docs.withColumns(keys).select(F.col("_sources").alias("sources"), F.col("_step").alias("step"), F.col("_long").alias("long"), size.alias("size"))
-    plan, targets = plan_mix(saved(sized.groupBy("sources", "long", "step").agg(F.sum("size").alias("size")), "sizes"), weights)
-    plan = plan.toDF("_sources", "_long", "_mix_uses", "_mix_below")
-    used = docs.withColumns(keys).join(F.broadcast(plan), ["_sources", "_long"], "left")
+    keys = {"_pattern": F.to_json(F.array_sort(F.array_distinct(sources))), "_step": _step(seed, F.col("doc_id"), F.col("text")), "_long": size >= LONG}
+    sized = docs.withColumns(keys).select(F.col("_pattern").alias("pattern"), F.col("_step").alias("step"), F.col("_long").alias("long"), size.alias("size"))
+    plan, targets = plan_mix(saved(sized.groupBy("pattern", "long", "step").agg(F.sum("size").alias("size")), "sizes"), weights)
+    plan = plan.toDF("_pattern", "_long", "_mix_uses", "_mix_below")
+    used = docs.withColumns(keys).join(F.broadcast(plan), ["_pattern", "_long"], "left")
     uses = F.coalesce(F.col("_mix_uses") + F.when(F.col("_step") < F.col("_mix_below"), 1).otherwise(0), F.lit(0))
-    return used.withColumn(into, uses).drop("_sources", "_step", "_long", "_mix_uses", "_mix_below"), targets
+    return used.withColumn(into, uses).drop("_pattern", "_step", "_long", "_mix_uses", "_mix_below"), targets

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from daybook.llm.storage import saved
 
-#: Longest chain of calls logged before what they need; calls beyond it, and in circles, are reported as unordered.
-MAX_MOVES = 40
+#: Rounds in which calls logged before what they need are moved.  What still moves then is a circle or a very long chain.
+MAX_MOVES = 20
 
 #: JSON type names and what Spark calls such values.
 TYPES = {"string": "STRING", "integer": "BIGINT", "number": "(BIGINT|DOUBLE|FLOAT|DECIMAL.*)", "boolean": "BOOLEAN", "array": "ARRAY.*", "object": "OBJECT.*", "null": "VOID"}
@@ -27,7 +27,8 @@ def ordering(calls: DataFrame) -> DataFrame:
 
     A call belongs at its own position or, if that comes first, right after the
     latest call it needs.  Most logs are in order already and take one round;
-    each further round moves the calls that follow a moved one.
+    each further round moves the calls that follow a moved one.  If calls still
+    move at the end, those moved more than half as many places are not settled.
     """
     place = saved(calls.where("call_id IS NOT NULL").groupBy("conv_id", "call_id").agg(F.min(F.struct(F.col("position").alias("at"), F.lit(0).alias("after"))).alias("place")), "places")
     needs = saved(_needs(calls), "needs")
@@ -39,8 +40,8 @@ def ordering(calls: DataFrame) -> DataFrame:
         if moved.isEmpty():
             break
         place = saved(place.join(moved, ["conv_id", "call_id"], "left").select("conv_id", "call_id", F.coalesce("earliest", "place").alias("place")), "places")
-    late = moved.select("conv_id", "call_id", F.lit(False).alias("settled"))
-    return place.join(late, ["conv_id", "call_id"], "left").select("conv_id", "call_id", "place.at", "place.after", F.coalesce("settled", F.lit(True)).alias("settled"))
+    settled = F.lit(True) if moved.isEmpty() else F.col("place.after") <= MAX_MOVES // 2
+    return place.select("conv_id", "call_id", "place.at", "place.after", settled.alias("settled"))
 
 
 def argument_errors(arguments: Column, parameters: Column) -> Column:
