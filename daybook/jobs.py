@@ -585,3 +585,35 @@ def delivery_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
     results = deployed_results(_complete(spark, root))
     return reconcile(results.summary, results.done_errors(), read_table(spark, root, "queue_messages"))
+
+
+def integrity_error_causes(spark: SparkSession, root: str) -> DataFrame:
+    """Each integrity error with its likely cause and, for a misspelling, the right reference."""
+    from daybook.plans.causes import integrity_error_causes as causes
+
+    return causes(read_daily_tables(spark, root))
+
+
+def items_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products in at least one of a thousand orders, over all days."""
+    from daybook.operators.baskets import items_bought_together as pairs
+
+    return pairs(_valid(spark, root).items)
+
+
+def restated_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Deployed summary with replayed orders dropped and late items on their order's day."""
+    return summaries.restated_summary(read_daily_tables(spark, root))
+
+
+def resend_undelivered_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Send again what never reached its queue intact, through a dry-run folder client."""
+    from daybook.operators.queue import undelivered
+    from daybook.session import run_folder
+    from daybook.sinks.publish import FolderClientFactory, publish_outbox
+
+    folder = run_folder(spark, "resend")
+    undelivered(read_table(spark, root, "outbox_sends"), read_table(spark, root, "queue_messages")).write.parquet(f"{folder}/outbox")
+    missing = spark.read.parquet(f"{folder}/outbox")
+    publish_outbox(missing.withColumnRenamed("queue_name", "destination"), FolderClientFactory(f"{folder}/sent"))
+    return missing

@@ -73,3 +73,28 @@ def error_counts(records: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("messages"),
         F.count("customer_reference").cast("bigint").alias("with_customer"),
     )
+
+
+def undelivered(sends: DataFrame, received: DataFrame) -> DataFrame:
+    """Outbox messages none of whose send attempts arrived intact.
+
+    ``sends`` is the sender's log, ``received`` the queue's messages.  An
+    attempt arrived if a message with its id was received with exactly its
+    payload.  Returns the latest attempt of each missing outbox row, the
+    number of ``attempts`` and the ``reason``: ``damaged`` if a message of
+    one of them was received at all, else ``lost``.
+    """
+    bodies = received.where("message_id IS NOT NULL").groupBy("message_id").agg(F.collect_set("body").alias("bodies"))
+    latest = F.max_by(F.struct("run_id", "queue_name", "payload"), F.struct("sent_at", "send_id"))
+    return (
+        sends.join(bodies, "message_id", "left")
+        .groupBy("outbox_id")
+        .agg(
+            latest.alias("last"),
+            F.count("*").alias("attempts"),
+            F.max(F.coalesce(F.array_contains("bodies", F.col("payload")), F.lit(False))).alias("arrived"),
+            F.max(F.col("bodies").isNotNull()).alias("seen"),
+        )
+        .where("NOT arrived")
+        .select("outbox_id", "last.*", "attempts", F.when(F.col("seen"), "damaged").otherwise("lost").alias("reason"))
+    )

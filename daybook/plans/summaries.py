@@ -28,6 +28,7 @@ from daybook.functions.prices import is_blank, lenient_price, strict_cents, stri
 from daybook.operators.days import join_day_table
 from daybook.operators.ranking import top_per_group, within_group_position
 from daybook.operators.relations import customer_refs, first_orders, item_totals
+from daybook.session import materialize
 from daybook.sources.tables import DailyTables
 
 DAY = "batch_date"
@@ -37,21 +38,6 @@ def _n_days(tables: DailyTables) -> int | None:
     return None if tables.days is None else len(tables.days)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of an intermediate result that is read twice.
-
-    The rows go to the session's reliable checkpoint folder (shared by all
-    executors), so both readers use one computation and a lost executor does
-    not recompute the inputs.  Without a checkpoint folder the plan stays
-    lazy.
-    """
-    from daybook.session import checkpoint_root
-
-    if checkpoint_root(df.sparkSession) is None:
-        return df
-    return df.checkpoint(eager=True)
-
-
 def day_outcomes(per_customer: DataFrame) -> DataFrame:
     """Per day with rows: whether it aborts and the first bad item id."""
     first = F.col("first_bad_id") if "first_bad_id" in per_customer.columns else F.lit(None)
@@ -66,9 +52,11 @@ def _drop_aborting(per_customer: DataFrame, tables: DailyTables) -> DataFrame:
     return join_day_table(per_customer, aborting, "left_anti", _n_days(tables)).drop("bad", "first_bad_id")
 
 
-def all_orders_per_customer(tables: DailyTables, money: str = "double") -> DataFrame:
+def all_orders_per_customer(tables: DailyTables, money: str = "double", totals: DataFrame | None = None) -> DataFrame:
     """Deployed counts and spend per day and customer reference, with ``bad``.
 
+    ``totals`` replaces the item totals per day and order reference.
+
     ``bad`` counts invalid strict prices among the summed items; plans drop
     days where it is positive.  ``money`` is ``double`` or ``decimal`` (strict
     prices rounded to cents and summed exactly).
@@ -83,7 +71,8 @@ def all_orders_per_customer(tables: DailyTables, money: str = "double") -> DataF
         )
         zero = F.lit(0).cast("decimal(38,2)")
     else:
-        totals = item_totals(items).select(DAY, "order_reference", "item_total", "bad_prices", "first_bad_id")
+        totals = item_totals(items) if totals is None else totals
+        totals = totals.select(DAY, "order_reference", "item_total", "bad_prices", "first_bad_id")
         zero = F.lit(0.0)
     orders = tables.orders.select(
         DAY,
@@ -172,13 +161,11 @@ def missing_as_empty(c: str) -> F.Column:
     return F.when(is_missing(c), F.lit("")).otherwise(F.col(c))
 
 
-def summary_matched(tables: DailyTables) -> DataFrame:
-    """Matched summary: ``batch_date, customer_reference, order_reference, total_price``.
+def matched_per_customer(tables: DailyTables) -> DataFrame:
+    """Matched counts and spend per day and customer, with ``bad``.
 
-    ``order_reference`` is the count of distinct non-missing order references
-    (the name the matched profile gives it).  Blank and null prices are
-    skipped; a day with any other invalid price among its matches gives no
-    rows.
+    Blank and null prices are skipped; ``bad`` counts any other invalid price
+    among the matches.
     """
     price = F.col("total_price")
     skipped = price.isNull() | is_blank(price)
@@ -202,7 +189,7 @@ def summary_matched(tables: DailyTables) -> DataFrame:
         .groupBy(DAY, "customer_reference", "order_reference")
         .agg(F.sum("spend").alias("spend"), F.sum("bad").alias("bad"))
     )
-    per_customer = (
+    return (
         per_order.groupBy(DAY, "customer_reference")
         .agg(
             F.count_if(F.col("order_reference") != "").alias("order_reference"),
@@ -218,6 +205,20 @@ def summary_matched(tables: DailyTables) -> DataFrame:
             (F.col("bad") * F.col("copies")).alias("bad"),
         )
     )
+
+
+def summary_matched(tables: DailyTables) -> DataFrame:
+    """Matched summary: ``batch_date, customer_reference, order_reference, total_price``.
+
+    ``order_reference`` is the count of distinct non-missing order references
+    (the name the matched profile gives it).  A day with an invalid price
+    among its matches gives no rows.
+    """
+    return matched_summary_from(materialize(matched_per_customer(tables)), tables)
+
+
+def matched_summary_from(per_customer: DataFrame, tables: DailyTables) -> DataFrame:
+    """The matched summary from per-customer rows with ``bad`` counts."""
     return _drop_aborting(per_customer, tables).select(
         DAY,
         "customer_reference",
@@ -388,3 +389,33 @@ def spend_by_order_status(tables: DailyTables) -> DataFrame:
         F.col("orders").cast("bigint").alias("orders"),
         F.col("total_price").cast("double").alias("total_price"),
     )
+
+
+def restated_summary(tables: DailyTables) -> DataFrame:
+    """Deployed summary after mending what went wrong between days.
+
+    An order row that equals a row of an earlier complete day is a replay and
+    is dropped.  Items whose order is not on their own day, but on an earlier
+    complete one, count on the latest such day.  Items are summed per day and
+    reference before they move, so a hot order moves as one row.
+    """
+    valid, complete = tables.valid(), tables.complete_days()
+    same = ["customer_reference", "order_status", "order_reference", "order_timestamp"]
+    first = valid.orders.where(F.col(DAY).isin(complete) & ~is_missing("order_reference")).groupBy(*same).agg(F.min(DAY).alias("first_day"))
+    rows = valid.orders.alias("o").join(first.alias("f"), [F.col(f"o.{c}").eqNullSafe(F.col(f"f.{c}")) for c in same], "left")
+    orders = materialize(rows.where(f"first_day IS NULL OR first_day >= {DAY}").select("o.*"))
+
+    refs = orders.where(~is_missing("order_reference")).select("order_reference", DAY).distinct()
+    days = refs.groupBy("order_reference").agg(F.collect_list(DAY).alias("days"))  # at most one entry per batch day
+    whole = F.array(*[F.lit(d) for d in complete]).cast("array<date>")
+    earlier = F.array_max(F.filter(F.array_intersect("days", whole), lambda d: d < F.col(DAY)))
+    on_day = F.when(F.array_contains("days", F.col(DAY)), F.col(DAY)).otherwise(F.coalesce(earlier, F.col(DAY)))
+    totals = (
+        item_totals(valid.items)
+        .join(days, "order_reference", "left")
+        .withColumn(DAY, F.when(F.col("days").isNull(), F.col(DAY)).otherwise(on_day))
+        .groupBy(DAY, "order_reference")
+        .agg(F.sum("item_total").alias("item_total"), F.sum("bad_prices").alias("bad_prices"), F.min("first_bad_id").alias("first_bad_id"))
+    )
+    kept = DailyTables(tables.complete().customers, orders.where(F.col(DAY).isin(complete)), valid.items, tables.names, tuple(complete))
+    return summary_from(known_per_customer(materialize(all_orders_per_customer(kept, totals=totals)), kept), kept)

@@ -8,7 +8,7 @@ tasks.  Times are UTC so that batch-day midnights and epoch seconds agree.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every daybook job expects.
 JOB_CONF: dict[str, str] = {
@@ -61,3 +61,18 @@ def run_folder(spark: SparkSession, name: str) -> str:
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     return f"{root.rstrip('/')}/daybook/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute an intermediate result once that is read more than once.
+
+    The rows go to the reliable checkpoint folder (shared by all executors),
+    so a lost executor does not recompute the inputs.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        root = checkpoint_root(spark)
+        if not root:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        spark.sparkContext.setCheckpointDir(root)
+    return df.checkpoint(eager=True)

@@ -11,7 +11,7 @@ import pytest
 import daybook
 from daybook import jobs
 
-TABLES = ("daily_customers", "daily_orders", "daily_items", "landing_events", "queue_messages")
+TABLES = ("daily_customers", "daily_orders", "daily_items", "landing_events", "queue_messages", "outbox_sends")
 SQL_FILES = sorted(Path(daybook.__file__).parent.rglob("*.sql"))
 
 
