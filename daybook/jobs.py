@@ -290,13 +290,21 @@ def daily_batch_stats(spark: SparkSession, root: str) -> DataFrame:
     return quality.daily_batch_stats(v.customers, v.orders, v.items, day_rows)
 
 
-def quarantine_invalid_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Rows set aside by the validation rules, with one reason each."""
-    out = None
+def quarantine_invalid_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the rows that pass validation as clean tables and return those set aside.
+
+    ``out`` (a new folder by default) receives ``daily_customers``,
+    ``daily_orders``, ``daily_items`` and ``quarantine``, which gives each
+    row's table, id, file and reason.
+    """
+    from daybook.session import run_folder
+
+    out = out or run_folder(spark, "validated")
     for e in ("customers", "orders", "items"):
-        _, rejected = quality.quarantine(read_table(spark, root, f"daily_{e}"), e)
-        out = rejected if out is None else out.unionByName(rejected)
-    return out
+        clean, rejected = quality.quarantine(read_table(spark, root, f"daily_{e}"), e)
+        clean.write.parquet(f"{out}/daily_{e}.parquet")
+        rejected.write.mode("append").parquet(f"{out}/quarantine.parquet")
+    return read_table(spark, out, "quarantine")
 
 
 # --- approximate dashboards ------------------------------------------------
@@ -456,14 +464,15 @@ def _publish(
 ) -> DataFrame:
     from daybook.plans.daily_job import deployed_results
     from daybook.session import run_folder
-    from daybook.sinks.publish import FolderClientFactory, publish_outbox
+    from daybook.sinks.publish import FolderClientFactory, publish_outbox, read_delivered
 
     folder = run_folder(spark, f"publish-{transport}")
     outbox = deployed_results(_complete(spark, root)).outbox(transport)
     outbox.write.parquet(f"{folder}/outbox")
     written = spark.read.parquet(f"{folder}/outbox")
-    publish_outbox(written, FolderClientFactory(f"{folder}/sent"), 10, per_second, connections)
-    return spark.read.schema("destination string, body string").json(f"{folder}/sent")
+    queues = messages.transport(transport).queues
+    publish_outbox(written, FolderClientFactory(f"{folder}/sent"), 10, per_second, connections, queues)
+    return read_delivered(spark, f"{folder}/sent").select("destination", "body")
 
 
 def publish_sqs(spark: SparkSession, root: str) -> DataFrame:
@@ -536,30 +545,6 @@ def stream_batch_readiness(spark: SparkSession, root: str) -> DataFrame:
     return read_readiness(spark, out)
 
 
-def rerun_on_reupload(spark: SparkSession, root: str) -> DataFrame:
-    """Rerun the days of batch files uploaded again, replacing their outputs.
-
-    The reuploaded batch files are found in the object notifications; their
-    days are run through the deployed job from the current table contents
-    and written with partition overwrite, first as the original run and then
-    as the rerun, so the second write replaces the first.  Returns one row
-    per rerun day and reuploaded file with the day's outcome.
-    """
-    from daybook.plans.daily_job import backfill
-    from daybook.session import run_folder
-
-    reup = landing.reuploaded_files(read_table(spark, root, "landing_events"))
-    rerun_days = sorted({r.batch_date for r in reup.select(DAY).distinct().collect()})
-    tables = read_daily_tables(spark, root).restrict(rerun_days)
-    out = run_folder(spark, "rerun")
-    backfill(tables, out).write.parquet(f"{out}/first_run")
-    backfill(tables, out).write.parquet(f"{out}/rerun")
-    status = spark.read.parquet(f"{out}/rerun")
-    return reup.join(status, DAY, "left").select(
-        DAY, "object_key", "uploads", "last_upload", "status", "summary_rows", "error_rows"
-    )
-
-
 # --- further reports --------------------------------------------------------
 
 
@@ -617,3 +602,29 @@ def resend_undelivered_messages(spark: SparkSession, root: str) -> DataFrame:
     missing = spark.read.parquet(f"{folder}/outbox")
     publish_outbox(missing.withColumnRenamed("queue_name", "destination"), FolderClientFactory(f"{folder}/sent"))
     return missing
+
+
+def _run_profile(spark: SparkSession, results, customer_queue: str, error_queue: str) -> DataFrame:
+    from daybook.plans.profile_runs import read_outbox, received_records, run_profile
+    from daybook.session import run_folder
+    from daybook.sinks.publish import FolderClientFactory, read_delivered
+
+    folder = run_folder(spark, "profile-run")
+    run_profile(results, folder, FolderClientFactory(f"{folder}/sent"), customer_queue, error_queue)
+    return received_records(read_delivered(spark, f"{folder}/sent"), read_outbox(spark, folder))
+
+
+def run_matched_batch(spark: SparkSession, root: str, queue: str = "data_queue") -> DataFrame:
+    """Run the matched profile for every complete day and return what its queue received."""
+    from daybook.plans.profile_runs import matched_results
+
+    return _run_profile(spark, matched_results(read_daily_tables(spark, root)), queue, queue)
+
+
+def run_item_led_batch(
+    spark: SparkSession, root: str, customer_queue: str = "data_queue", error_queue: str = "data_queue_error"
+) -> DataFrame:
+    """Run the item-led profile for every complete day and return what its two queues received."""
+    from daybook.plans.profile_runs import item_led_results
+
+    return _run_profile(spark, item_led_results(read_daily_tables(spark, root)), customer_queue, error_queue)

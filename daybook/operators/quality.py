@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from daybook.functions.keys import exact_key, is_blank_key, is_missing
 from daybook.functions.names import name_date
 from daybook.functions.prices import price_class, strict_price, strict_valid
+from daybook.session import materialize
 
 DAY = "batch_date"
 
@@ -173,29 +174,25 @@ def quarantine(df: DataFrame, entity: str) -> tuple[DataFrame, DataFrame]:
     Rules, first match wins: ``bad_file_name``, ``blank_key``, ``bad_price``
     (items) and ``repeated_line`` (a copy of an earlier identical row; one
     copy stays clean).  Returns ``(clean, quarantined)``; the quarantine has
-    ``table, id, file_name, reason``.
+    ``table, id, file_name, reason``.  The table is read once: both results
+    come from its distinct lines with their number of copies.
     """
-    if entity == "customers":
-        blank = is_blank_key("customer_reference")
-    elif entity == "orders":
-        blank = is_blank_key("customer_reference") | is_blank_key("order_reference")
-    else:
-        blank = is_blank_key("order_reference")
-    reason = F.when(name_date(F.col("file_name"), entity).isNull(), F.lit("bad_file_name")).when(blank, F.lit("blank_key"))
+    keys = {"customers": ["customer_reference"], "orders": ["customer_reference", "order_reference"], "items": ["order_reference"]}
+    blank = F.lit(False)
+    for key in keys[entity]:
+        blank |= is_blank_key(key)
+    reason = F.when(name_date(F.col("file_name"), entity).isNull(), "bad_file_name").when(blank, "blank_key")
     if entity == "items":
-        reason = reason.when(~strict_valid("total_price"), F.lit("bad_price"))
-    cols = df.columns
-    tagged = df.withColumn("_reason", reason)
-    table = f"daily_{entity}"
-    rejected = tagged.where("_reason IS NOT NULL").select(
-        F.lit(table).alias("table"), F.col("id").cast("bigint").alias("id"), "file_name", F.col("_reason").alias("reason")
-    )
-    lines = tagged.where("_reason IS NULL").groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    clean = lines.select(*cols)
-    surplus = expand_counts(lines.select("id", "file_name", (F.col("_n") - 1).alias("_n")), "_n").select(
-        F.lit(table).alias("table"), F.col("id").cast("bigint").alias("id"), "file_name", F.lit("repeated_line").alias("reason")
-    )
-    return clean, rejected.unionByName(surplus)
+        reason = reason.when(~strict_valid("total_price"), "bad_price")
+    lines = materialize(df.groupBy(*df.columns).agg(F.count("*").alias("_n")).withColumn("_reason", reason))
+    aside = lines.select(
+        F.lit(f"daily_{entity}").alias("table"),
+        F.col("id").cast("bigint").alias("id"),
+        "file_name",
+        F.coalesce("_reason", F.lit("repeated_line")).alias("reason"),
+        (F.col("_n") - F.col("_reason").isNull().cast("long")).alias("_n"),
+    )
+    return lines.where("_reason IS NULL").select(df.columns), expand_counts(aside, "_n")
 
 
 def daily_batch_stats(customers: DataFrame, orders: DataFrame, items: DataFrame, days: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daybook.session import materialize
+
 # Width of an ordering bucket: at most this many rows are sorted together
 # when the ordering value is unique within a group.
 BUCKET_WIDTH = 1 << 20
@@ -29,9 +31,21 @@ def within_group_position(
     ``order_col`` must be integral; ties get consecutive positions in an
     arbitrary order.
     """
-    group = list(group)
     bucket = F.floor(F.col(order_col) / F.lit(bucket_width)).cast("bigint")
-    keyed = df.withColumn("_bucket", bucket)
+    return _position_by_bucket(df.withColumn("_bucket", bucket), list(group), order_col, name)
+
+
+def within_group_text_position(df: DataFrame, group: Sequence[str], order_col: str, name: str) -> DataFrame:
+    """As :func:`within_group_position` for a text column, in binary order.
+
+    Buckets are the ranges that Spark samples for a global sort; they are
+    written once, since another sample would cut them elsewhere.
+    """
+    ranged = df.repartitionByRange(*group, order_col).withColumn("_bucket", F.spark_partition_id())
+    return _position_by_bucket(materialize(ranged), list(group), order_col, name)
+
+
+def _position_by_bucket(keyed: DataFrame, group: list[str], order_col: str, name: str) -> DataFrame:
     counts = keyed.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")

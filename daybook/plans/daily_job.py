@@ -26,8 +26,10 @@ from pyspark.sql import functions as F
 
 from daybook.functions.names import ENTITIES
 from daybook.operators.days import day_presence, join_day_table
+from daybook.operators.landing import reuploaded_files
 from daybook.plans import errors as error_plans
 from daybook.plans import messages, summaries
+from daybook.session import materialize
 from daybook.sources.tables import DailyTables
 
 DAY = "batch_date"
@@ -67,7 +69,7 @@ def deployed_results(tables: DailyTables) -> DeployedResults:
         tables = tables.complete()
     spark = tables.orders.sparkSession
     day_rows = spark.createDataFrame([(d,) for d in tables.days], f"{DAY} date")
-    per_customer = summaries.known_per_customer(summaries.materialize(summaries.all_orders_per_customer(tables)), tables)
+    per_customer = summaries.known_per_customer(materialize(summaries.all_orders_per_customer(tables)), tables)
     outcomes = join_day_table(day_rows, summaries.day_outcomes(per_customer), "left", len(tables.days)).select(
         DAY, F.coalesce("aborts", F.lit(False)).alias("aborts"), "first_bad_id"
     )
@@ -136,6 +138,39 @@ def backfill(
     )
 
 
+def rerun_reuploaded(tables: DailyTables, events: DataFrame, out: str) -> DataFrame:
+    """Run the days of files that were uploaded again, replacing their results under ``out``.
+
+    ``events`` are the landing notifications.  Returns one row per such file:
+    the day's outcome and its summary and error rows before and after.
+    """
+    spark = tables.orders.sparkSession
+    again = reuploaded_files(events)
+    days = [r[DAY] for r in again.select(DAY).distinct().collect()]  # at most one row per batch day
+
+    def counts(name: str) -> DataFrame:
+        rows = spark.read.schema(f"{DAY} date").parquet(f"{out}/{name}").where(F.col(DAY).isin(days))
+        return materialize(rows.groupBy(DAY).agg(F.count("*").alias(f"{name}_rows_before")))
+
+    before = counts("summary").join(counts("errors"), DAY, "full")
+    status = materialize(backfill(tables.restrict(days), out))
+    return (
+        again.join(status, DAY, "left")
+        .join(before, DAY, "left")
+        .select(
+            DAY,
+            "object_key",
+            "uploads",
+            "last_upload",
+            "status",
+            F.coalesce("summary_rows_before", F.lit(0)).alias("summary_rows_before"),
+            "summary_rows",
+            F.coalesce("errors_rows_before", F.lit(0)).alias("error_rows_before"),
+            "error_rows",
+        )
+    )
+
+
 def run_daily_batch(
     spark: SparkSession,
     landing: str,
@@ -177,5 +212,5 @@ def run_daily_batch(
     write_day_partitions(messages.outbox(results.summary, results.errors, via), f"{out}/outbox", days)
     written = spark.read.schema(OUTBOX_SCHEMA).parquet(f"{out}/outbox").where(F.col(DAY).isin(days))
     if client_factory is not None:
-        publish_outbox(written, client_factory)
+        publish_outbox(written, client_factory, queues=via.queues)
     return messages.destination_receipt(written)

@@ -44,13 +44,22 @@ class Transport:
     error_destination: str
     enveloped: bool
 
+    @property
+    def queues(self) -> tuple[str, ...]:
+        """The distinct destinations."""
+        return tuple(dict.fromkeys((self.customer_destination, self.error_destination)))
 
-def transport(name: str, queue: str = DEFAULT_QUEUE) -> Transport:
-    """The named transport; unknown names are rejected."""
+
+def transport(name: str, queue: str = DEFAULT_QUEUE, destinations: tuple[str, str] | None = None) -> Transport:
+    """The named transport; unknown names are rejected.
+
+    ``destinations`` names the queues or topics of customer and error
+    messages where the transport has two.
+    """
     known = {
         "sqs": Transport("sqs", queue, queue, True),
-        "amqp": Transport("amqp", "data_queue", "data_queue_error", False),
-        "mqtt": Transport("mqtt", "customer_messages", "error_messages", False),
+        "amqp": Transport("amqp", *(destinations or ("data_queue", "data_queue_error")), False),
+        "mqtt": Transport("mqtt", *(destinations or ("customer_messages", "error_messages")), False),
     }
     if name not in known:
         raise ValueError(f"unknown transport {name!r}; expected one of {sorted(known)}")

@@ -229,20 +229,26 @@ def matched_summary_from(per_customer: DataFrame, tables: DailyTables) -> DataFr
 
 def summary_item_led(tables: DailyTables) -> DataFrame:
     """Item-led summary: ``batch_date, customer_reference, order_count, total_price``."""
+    return item_led_per_customer(tables).drop("first_item")
+
+
+def item_led_per_customer(tables: DailyTables) -> DataFrame:
+    """The item-led summary with the smallest item id of each customer, ``first_item``."""
     per_ref = tables.items.groupBy(DAY, exact_key("order_reference").alias("order_reference")).agg(
-        F.sum(lenient_price("total_price")).alias("spend")
+        F.sum(lenient_price("total_price")).alias("spend"), F.min("id").alias("first_item")
     )
     owners = first_orders(tables.orders).select(DAY, "order_reference", exact_key("customer_reference").alias("owner"))
     return (
         per_ref.join(owners, [DAY, "order_reference"], "left")
         .withColumn("customer_reference", F.coalesce("owner", F.lit("undefined")))
         .groupBy(DAY, "customer_reference")
-        .agg(F.count(F.lit(1)).alias("order_count"), F.sum("spend").alias("total_price"))
+        .agg(F.count(F.lit(1)).alias("order_count"), F.sum("spend").alias("total_price"), F.min("first_item").alias("first_item"))
         .select(
             DAY,
             "customer_reference",
             F.col("order_count").cast("bigint").alias("order_count"),
             F.col("total_price").cast("double").alias("total_price"),
+            "first_item",
         )
     )
 

@@ -1,16 +1,16 @@
 """Delivery of a written outbox to message brokers.
 
 :func:`publish_outbox` runs one task per outbox partition; each task opens
-one connection through the caller's client factory, sends its rows in
-batches of at most ``batch_size`` messages per destination, optionally at a
-limited rate, and closes the connection.  A retried task sends its rows
-again, so delivery is at least once; the outbox on storage is the record of
-what had to be sent.
-
-Clients implement ``send(destination, bodies)`` and ``close()``.  Factories
-are called on the executors as ``factory(partition_id, attempt)`` and must be
-picklable.  Broker libraries are imported only inside the clients, on the
-executors that use them.
+one connection through the caller's client factory, declares the queues, sends
+its rows in batches of at most ``batch_size`` messages per destination,
+optionally at a limited rate, and closes the connection.  A client raises when
+a message was not accepted; the task then fails and, retried, sends its rows
+again, so delivery is at least once.  The outbox on storage is the record of
+what had to be sent, and ``message_id`` lets receivers tell copies apart.
+
+Factories are called on the executors as ``factory(partition_id, attempt)``
+and must be picklable.  Broker libraries are imported only inside the clients,
+on the executors that use them.
 """
 
 from __future__ import annotations
@@ -19,15 +19,28 @@ import json
 import os
 import time
 import uuid
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
+import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class DeliveryFailed(RuntimeError):
+    """The broker did not accept a message."""
 
 
 class Client(Protocol):
-    def send(self, destination: str, bodies: list[str]) -> None: ...
+    def declare(self, queues: Sequence[str]) -> None:
+        """Make sure that the queues exist before anything is sent."""
+
+    def send(self, destination: str, bodies: list[str], ids: list[str | None]) -> None:
+        """Send messages and return once the broker has accepted all of them."""
 
     def close(self) -> None: ...
 
@@ -50,30 +63,29 @@ class RateLimit:
         self.next_at = now + self.interval * n
 
 
-def publish_partition(rows, client: Client, batch_size: int = 10, per_second: float | None = None) -> int:
-    """Send ``(destination, payload)`` rows through one client; return the count."""
+def publish_partition(rows, client: Client, batch_size: int = 10, per_second: float | None = None) -> Counter:
+    """Send ``(destination, payload, message_id)`` rows through one client; return the count per destination."""
     limit = RateLimit(per_second)
-    pending: dict[str, list[str]] = {}
-    sent = 0
-    step = 1 if per_second else batch_size
-    size = min(batch_size, step)
-    for row in rows:
-        batch = pending.setdefault(row.destination, [])
-        batch.append(row.payload)
-        if len(batch) >= size:
-            limit.wait(len(batch))
-            client.send(row.destination, batch)
-            sent += len(batch)
-            pending[row.destination] = []
-    for destination, batch in pending.items():
-        if batch:
+    size = 1 if per_second else batch_size
+    pending: dict[str, list[tuple[str, str | None]]] = {}
+    sent: Counter = Counter()
+
+    def flush(destination: str) -> None:
+        if batch := pending.pop(destination, None):
             limit.wait(len(batch))
-            client.send(destination, batch)
-            sent += len(batch)
+            client.send(destination, [body for body, _ in batch], [i for _, i in batch])
+            sent[destination] += len(batch)
+
+    for row in rows:
+        pending.setdefault(row.destination, []).append((row.payload, getattr(row, "message_id", None)))
+        if len(pending[row.destination]) >= size:
+            flush(row.destination)
+    for destination in list(pending):
+        flush(destination)
     return sent
 
 
-def _deliver_threaded(rows, open_client, connections: int, batch_size: int, per_second: float | None) -> None:
+def _deliver_threaded(rows, open_client, connections: int, batch_size: int, per_second: float | None) -> Counter:
     """Deal rows round-robin to ``connections`` clients, each on its own thread."""
     import queue
     import threading
@@ -81,6 +93,7 @@ def _deliver_threaded(rows, open_client, connections: int, batch_size: int, per_
     done = object()
     queues = [queue.Queue(maxsize=1000) for _ in range(connections)]
     failures: list[BaseException] = []
+    counts: list[Counter] = []
 
     def drain(q: queue.Queue, index: int) -> None:
         ended = False
@@ -93,7 +106,7 @@ def _deliver_threaded(rows, open_client, connections: int, batch_size: int, per_
         try:
             client = open_client(index)
             try:
-                publish_partition(rows_left(), client, batch_size, per_second)
+                counts.append(publish_partition(rows_left(), client, batch_size, per_second))
             finally:
                 client.close()
         except BaseException as exc:
@@ -112,6 +125,7 @@ def _deliver_threaded(rows, open_client, connections: int, batch_size: int, per_
         t.join()
     if failures:
         raise failures[0]
+    return sum(counts, Counter())
 
 
 def publish_outbox(
@@ -120,29 +134,41 @@ def publish_outbox(
     batch_size: int = 10,
     per_second: float | None = None,
     connections_per_task: int = 1,
-) -> None:
-    """Deliver the outbox rows, one connection per partition by default.
-
-    With a rate limit, ``connections_per_task`` connections (each with its
-    own limit and client id) share a task's rows, so throughput grows with
-    connections rather than with sleeping tasks.
+    queues: Sequence[str] = (),
+) -> dict[str, int]:
+    """Deliver the outbox rows; return the number of messages sent to each destination.
+
+    Every connection first declares ``queues``.  With a rate limit,
+    ``connections_per_task`` connections (each with its own limit and client
+    id) share a task's rows, so throughput grows with connections rather than
+    with sleeping tasks.
     """
-    rows = outbox.select("destination", "payload")
+    message_id = F.col("message_id") if "message_id" in outbox.columns else F.lit(None)
+    rows = outbox.select("destination", "payload", message_id.cast("string").alias("message_id"))
 
-    def deliver(partition):
+    def deliver(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ctx = TaskContext.get()
         pid, attempt = ctx.partitionId(), ctx.attemptNumber()
+        messages = (row for batch in batches for row in batch.itertuples(index=False))
+
+        def connect(i: int) -> Client:
+            client = client_factory(pid * connections_per_task + i, attempt)
+            if queues:
+                client.declare(queues)
+            return client
+
         if connections_per_task <= 1:
-            client = client_factory(pid, attempt)
+            client = connect(0)
             try:
-                publish_partition(partition, client, batch_size, per_second)
+                sent = publish_partition(messages, client, batch_size, per_second)
             finally:
                 client.close()
         else:
-            opener = lambda i: client_factory(pid * connections_per_task + i, attempt)
-            _deliver_threaded(partition, opener, connections_per_task, batch_size, per_second)
+            sent = _deliver_threaded(messages, connect, connections_per_task, batch_size, per_second)
+        yield pd.DataFrame({"destination": list(sent.keys()), "sent": list(sent.values())}).astype({"sent": "int64"})
 
-    rows.foreachPartition(deliver)
+    sent = rows.mapInPandas(deliver, "destination string, sent long")
+    return {r.destination: r.sent for r in sent.groupBy("destination").agg(F.sum("sent").alias("sent")).collect()}
 
 
 # --- clients ---------------------------------------------------------------
@@ -153,9 +179,10 @@ class FolderClient:
 
     A dry-run transport: each connection writes one file
     ``<folder>/part-<partition>-<attempt>-<id>.jsonl`` with one object
-    ``{"destination": ..., "body": ...}`` per message.  The folder may be a
-    local or mounted path or an object-store URI that Arrow's file systems
-    open (``s3a://`` is read as ``s3://``).
+    ``{"destination": ..., "body": ..., "message_id": ...}`` per message.  Once
+    queues are declared it refuses other destinations, as a broker would.  The
+    folder may be a local or mounted path or an object-store URI that Arrow's
+    file systems open (``s3a://`` is read as ``s3://``).
     """
 
     def __init__(self, folder: str, partition_id: int, attempt: int):
@@ -171,12 +198,19 @@ class FolderClient:
         self.fs.create_dir(base, recursive=True)
         self.path = f"{base.rstrip('/')}/part-{partition_id:05d}-{attempt}-{uuid.uuid4().hex[:8]}.jsonl"
         self.handle = None
+        self.queues: Sequence[str] = ()
+
+    def declare(self, queues: Sequence[str]) -> None:
+        self.queues = queues
 
-    def send(self, destination: str, bodies: list[str]) -> None:
+    def send(self, destination: str, bodies: list[str], ids: list[str | None]) -> None:
+        if self.queues and destination not in self.queues:
+            raise DeliveryFailed(f"no queue {destination!r}")
         if self.handle is None:
             self.handle = self.fs.open_output_stream(self.path)
-        for body in bodies:
-            self.handle.write((json.dumps({"destination": destination, "body": body}) + "\n").encode("utf-8"))
+        for body, message_id in zip(bodies, ids, strict=True):
+            line = json.dumps({"destination": destination, "body": body, "message_id": message_id})
+            self.handle.write((line + "\n").encode("utf-8"))
 
     def close(self) -> None:
         if self.handle is not None:
@@ -191,19 +225,46 @@ class FolderClientFactory:
         return FolderClient(self.folder, partition_id, attempt)
 
 
+def read_delivered(spark: SparkSession, folder: str) -> DataFrame:
+    """What folder clients received: ``destination, body, message_id``."""
+    schema = "destination string, body string, message_id string"
+    try:
+        return spark.read.schema(schema).json(folder)
+    except AnalysisException:  # nothing was sent, so no connection made the folder
+        return spark.createDataFrame([], schema)
+
+
 class SqsClient:
-    """Amazon SQS via boto3: ``send_message_batch`` of up to ten messages."""
+    """Amazon SQS via boto3: ``send_message_batch`` of up to ten messages.
+
+    Entries that the queue rejects are sent again ``retries`` times; then the
+    send fails.
+    """
 
-    def __init__(self, queue_urls: dict[str, str], region: str | None = None):
-        import boto3
+    def __init__(self, queue_urls: dict[str, str], region: str | None = None, retries: int = 3, sqs=None):
+        if sqs is None:
+            import boto3
 
-        self.sqs = boto3.client("sqs", region_name=region)
-        self.queue_urls = queue_urls
+            sqs = boto3.client("sqs", region_name=region)
+        self.sqs, self.queue_urls, self.retries = sqs, queue_urls, retries
 
-    def send(self, destination: str, bodies: list[str]) -> None:
+    def declare(self, queues: Sequence[str]) -> None:
+        for queue in queues:
+            if queue not in self.queue_urls:
+                self.queue_urls[queue] = self.sqs.create_queue(QueueName=queue)["QueueUrl"]
+
+    def send(self, destination: str, bodies: list[str], ids: list[str | None]) -> None:
         entries = [{"Id": str(i), "MessageBody": body} for i, body in enumerate(bodies)]
         for start in range(0, len(entries), 10):
-            self.sqs.send_message_batch(QueueUrl=self.queue_urls[destination], Entries=entries[start : start + 10])
+            left = entries[start : start + 10]
+            for _ in range(self.retries + 1):
+                reply = self.sqs.send_message_batch(QueueUrl=self.queue_urls[destination], Entries=left)
+                rejected = {f["Id"]: f for f in reply.get("Failed", [])}
+                left = [e for e in left if e["Id"] in rejected]
+                if not left:
+                    break
+            else:
+                raise DeliveryFailed(f"{destination} rejected {len(left)} messages: {next(iter(rejected.values()))}")
 
     def close(self) -> None:
         return None
@@ -219,19 +280,27 @@ class SqsClientFactory:
 
 
 class AmqpClient:
-    """AMQP 0-9-1 via pika; declares every destination queue on connect."""
+    """AMQP 0-9-1 via pika, with durable queues, persistent messages and publisher confirms.
 
-    def __init__(self, url: str, queues: tuple[str, ...]):
+    With confirms on, pika raises when the broker returns or refuses a message.
+    """
+
+    def __init__(self, url: str):
         import pika
 
+        self.pika = pika
         self.connection = pika.BlockingConnection(pika.URLParameters(url))
         self.channel = self.connection.channel()
+        self.channel.confirm_delivery()
+
+    def declare(self, queues: Sequence[str]) -> None:
         for queue in queues:
-            self.channel.queue_declare(queue=queue)
+            self.channel.queue_declare(queue=queue, durable=True)
 
-    def send(self, destination: str, bodies: list[str]) -> None:
-        for body in bodies:
-            self.channel.basic_publish(exchange="", routing_key=destination, body=body)
+    def send(self, destination: str, bodies: list[str], ids: list[str | None]) -> None:
+        for body, message_id in zip(bodies, ids, strict=True):
+            properties = self.pika.BasicProperties(delivery_mode=2, message_id=message_id)
+            self.channel.basic_publish(exchange="", routing_key=destination, body=body, properties=properties, mandatory=True)
 
     def close(self) -> None:
         self.connection.close()
@@ -240,10 +309,13 @@ class AmqpClient:
 @dataclass(frozen=True)
 class AmqpClientFactory:
     url: str
-    queues: tuple[str, ...] = ("data_queue", "data_queue_error")
 
     def __call__(self, partition_id: int, attempt: int) -> AmqpClient:
-        return AmqpClient(self.url, self.queues)
+        return AmqpClient(self.url)
+
+
+#: Seconds that an MQTT broker has to acknowledge a message.
+ACKNOWLEDGED_WITHIN = 60.0
 
 
 class MqttClient:
@@ -258,9 +330,15 @@ class MqttClient:
         self.client.connect(host, port)
         self.client.loop_start()
 
-    def send(self, destination: str, bodies: list[str]) -> None:
+    def declare(self, queues: Sequence[str]) -> None:
+        """Topics need no declaration."""
+
+    def send(self, destination: str, bodies: list[str], ids: list[str | None]) -> None:
         for body in bodies:
-            self.client.publish(destination, body, qos=1).wait_for_publish()
+            info = self.client.publish(destination, body, qos=1)
+            info.wait_for_publish(timeout=ACKNOWLEDGED_WITHIN)
+            if not info.is_published():
+                raise DeliveryFailed(f"no acknowledgement from {destination} in {ACKNOWLEDGED_WITHIN} s")
 
     def close(self) -> None:
         self.client.loop_stop()

@@ -24,7 +24,7 @@ class Recorder:
     def __init__(self):
         self.calls = []
 
-    def send(self, destination, bodies):
+    def send(self, destination, bodies, ids):
         self.calls.append((destination, list(bodies)))
 
     def close(self):
@@ -34,7 +34,7 @@ class Recorder:
 def test_publish_partition_batches_of_ten():
     rows = [Row(destination="q" if n % 3 else "e", payload=str(n)) for n in range(45)]
     client = Recorder()
-    assert publish_partition(iter(rows), client, batch_size=10) == 45
+    assert publish_partition(iter(rows), client, batch_size=10) == {"q": 30, "e": 15}
     sends = [c for c in client.calls if c != "closed"]
     assert all(len(bodies) <= 10 for _, bodies in sends)
     assert sorted(b for _, bodies in sends for b in bodies) == sorted(str(n) for n in range(45))
@@ -56,7 +56,7 @@ def test_rate_limit_spaces_messages():
 
 def test_publish_outbox_one_file_per_connection(spark, scratch):
     outbox = deployed_results(golden_tables(spark).complete()).outbox("amqp").repartition(3)
-    publish_outbox(outbox, FolderClientFactory(f"{scratch}/sent"))
+    assert publish_outbox(outbox, FolderClientFactory(f"{scratch}/sent")) == {"data_queue": 3, "data_queue_error": 4}
     sent = spark.read.json(f"{scratch}/sent").collect()
     assert sorted((r.destination, r.body) for r in sent) == sorted((r.destination, r.payload) for r in outbox.collect())
     assert {r.destination for r in sent} == {"data_queue", "data_queue_error"}
