@@ -10,6 +10,17 @@ from pyspark.sql import functions as F
 MAX_LABELLED = 50_000
 
 
+def _usable(labels: DataFrame) -> DataFrame:
+    """Rows (doc_id, good) of the labels that have an id and any label."""
+    good = (F.coalesce("quality", F.lit(1)) == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
+    return labels.where("doc_id IS NOT NULL AND (quality IS NOT NULL OR toxic IS NOT NULL)").select(F.col("doc_id").cast("long").alias("doc_id"), good.alias("good"))
+
+
+def good_ids(labels: DataFrame) -> DataFrame:
+    """The doc_id of every document that is labelled good and never bad, once."""
+    return _usable(labels).groupBy("doc_id").agg(F.bool_and("good").alias("good")).where("good").select("doc_id")
+
+
 def labelled_sample(labels: DataFrame, limit: int = MAX_LABELLED) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sorted ids of good documents to learn from, good ones held out, and bad ones.
 
@@ -19,12 +30,8 @@ def labelled_sample(labels: DataFrame, limit: int = MAX_LABELLED) -> tuple[np.nd
     no use and are passed over.
     """
     rows = (
-        labels.where("doc_id IS NOT NULL AND (quality IS NOT NULL OR toxic IS NOT NULL)")
-        .select(
-            F.col("doc_id").cast("long").alias("doc_id"),
-            F.xxhash64("doc_id").alias("h"),
-            ((F.coalesce("quality", F.lit(1)) == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).alias("good"),
-        )
+        _usable(labels)
+        .select("doc_id", F.xxhash64("doc_id").alias("h"), "good")
         .orderBy("h", "doc_id", "good")
         .limit(limit)
         .collect()

@@ -8,12 +8,11 @@ from __future__ import annotations
 
 import os
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.llm import decontamination, domain_scores, main_text, mixing, near_duplicates, quality, secrets, token_files
-from daybook.llm.labelled import labelled_sample
+from daybook.llm.labelled import good_ids
 from daybook.llm.storage import saved
 from daybook.session import run_folder
 
@@ -37,9 +36,7 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
 def domain_similarity(spark: SparkSession, root: str) -> DataFrame:
     """How much each document reads like those labelled good: doc_id, n_tokens and score."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
-    learn, held, _ = labelled_sample(_table(spark, root, "labels"))
-    scored = domain_scores.domain_scorer(docs, np.union1d(learn, held))
-    return docs.select("doc_id", scored.alias("s")).select("doc_id", "s.n_tokens", "s.score")
+    return domain_scores.domain_scores(docs, good_ids(_table(spark, root, "labels")))
 
 
 def token_dataset(spark: SparkSession, root: str) -> DataFrame:

@@ -5,10 +5,12 @@ All texts, pages, credentials and chats here are made up for the tests.
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -186,12 +188,35 @@ def test_quality_separates_held_out_documents(spark):
 def test_domain_scores_prefer_the_target(spark):
     rows = [(i, " ".join(["red green blue", "one two three"][i % 2].split() * 9)) for i in range(60)] + [(None, "red"), (70, None), (71, "")]
     docs = spark.createDataFrame(rows, DOCS)
-    score = domain_scores.domain_scorer(docs, np.arange(0, 30, 2), 64)
-    got = {r.doc_id: r.s for r in docs.select("doc_id", score.alias("s")).collect()}
+    got = {r.doc_id: r for r in domain_scores.domain_scores(docs, spark.range(0, 30, 2).toDF("doc_id"), 64).collect()}
+    assert len(got) == len(rows)
     assert all(got[i].score < 0 < got[i + 1].score for i in range(30, 60, 2))
     assert got[70].n_tokens == 0 and got[71].score is None
 
 
+def _domain_scores(texts, target):
+    words = [[None, *t.lower().split()] for t in texts]
+    every, ours = ([p for i in which for p in zip(words[i], words[i][1:])] for which in (range(len(texts)), target))
+    scale, size = len(ours) / len(every), len({w for _, w in every})
+
+    def logp(pairs, scale):
+        pair, context, single = Counter(pairs), Counter(v for v, _ in pairs), Counter(w for _, w in pairs)
+        return lambda v, w: math.log((scale * pair[v, w] + 20 * (scale * single[w] + 1) / (len(ours) + size)) / (scale * context[v] + 20))
+
+    corpus, domain = logp(every, scale), logp(ours, 1)
+    return [np.mean([corpus(v, w) - domain(v, w) for v, w in zip(d, d[1:])]) for d in words]
+
+
+@pytest.mark.parametrize("size", [2, 5, 500])
+def test_domain_scores_know_every_word(spark, size):
+    rng = random.Random(6)
+    texts = [" ".join(_words(rng, rng.randrange(1, 60), 5 + 10 * (i % 9))) for i in range(80)] + ["Only here", "only HERE twice"]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    got = {r.doc_id: r.score for r in domain_scores.domain_scores(docs, spark.range(0, 80, 3).toDF("doc_id"), size).collect()}
+    want = _domain_scores(texts, range(0, 80, 3))
+    assert [got[i] for i in range(len(texts))] == pytest.approx(want, abs=1e-5)
+
+
 # --- pages ------------------------------------------------------------------
 
 
