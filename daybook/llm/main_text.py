@@ -18,8 +18,9 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Elements whose content is never text of the page.
-SKIPPED = ("script", "style", "template", "noscript", "svg", "iframe", "object", "canvas", "head", "select", "button", "textarea")
+#: Elements whose content is never text of the page.  Those in RAW hold no elements and last until their closing tag, or else to the end of the page.
+RAW = frozenset("script style iframe textarea title".split())
+SKIPPED = RAW | frozenset("template noscript svg object canvas select button".split())
 #: Elements that don't end a text block.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -54,10 +55,13 @@ LABELLED = (
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)"
-    r"|<(?P<skip>" + "|".join(SKIPPED) + r")\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=skip)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)",
     re.I | re.S,
 )
+_ENDS = {tag: re.compile(rf"</{tag}\s*>" if tag in RAW else rf"<(?P<close>/?){tag}(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>", re.I) for tag in SKIPPED}
+#: Page elements that can't stand in a drawing, which ends before them, and the one that holds such elements.
+_NOT_DRAWN = re.compile(r"<(?:/?(?:body|div|article|main|section)|p|h[1-6]|ul|ol|dl|table|pre|blockquote|header|footer|nav|aside)(?=[\s/>])", re.I)
+_FOREIGN = re.compile(r"<foreignobject\b", re.I)
 #: Names like has-sidebar describe the layout around an element, not the element.
 _LAYOUT = re.compile(r"\b(?:has|with|without|no)[-_][\w-]+", re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -76,6 +80,27 @@ class Block:
         return " ".join("".join(self.parts).split())
 
 
+def _end_of_skipped(page: str, tag: str, at: int) -> int:
+    """Where an element of :data:`SKIPPED` ends whose content starts ``at``; there, if it is never closed."""
+    if tag in RAW:
+        end = _ENDS[tag].search(page, at)
+        return end.end() if end else len(page)
+    depth, found = 1, at
+    for m in _ENDS[tag].finditer(page, at):
+        if m["close"]:
+            depth -= 1
+        elif tag in ("button", "select"):  # these don't nest
+            break
+        elif not m[0].endswith("/>"):
+            depth += 1
+        if not depth:
+            found = m.end()
+            break
+    if tag == "svg" and (page_goes_on := _NOT_DRAWN.search(page, at, found if found > at else len(page))) and not _FOREIGN.search(page, at, page_goes_on.start()):
+        return page_goes_on.start()
+    return found
+
+
 def text_blocks(page: str | None) -> list[Block]:
     """Blocks with text, in page order.
 
@@ -98,17 +123,18 @@ def text_blocks(page: str | None) -> list[Block]:
             blocks.append(block)
         block = Block(*(opened[-1][1:] if opened else (False, False)))
 
-    for m in _TOKEN.finditer(page):
+    while m := _TOKEN.search(page, at):
         if m.start() > at:
             add(page[at : m.start()])
         at = m.end()
-        if m["skip"]:
-            if m["skip"].lower() not in INLINE:
-                block.parts.append(" ")
-            continue
         tag = (m["tag"] or "").lower()
         if not tag:
             continue
+        if tag in SKIPPED:
+            block.parts.append(" ")
+            if not m["close"] and not (tag == "svg" and m["attrs"].endswith("/")):
+                at = _end_of_skipped(page, tag, at)
+            continue
         if tag == "a":
             link = 0 if m["close"] else 1
         if tag in INLINE:

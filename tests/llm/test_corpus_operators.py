@@ -231,6 +231,22 @@ def test_main_text_leaves_furniture_out():
     assert [main_text.extract(p, tree) for p in (None, "", "<", "<p", "<!--", "<script>x")] == ["", "", main_text.extract("<", tree), "", "", ""]
 
 
+@pytest.mark.parametrize(
+    "start",
+    [
+        "<html><head><title>T</title><meta charset=utf-8><body>",
+        "<head><title>T</title><style>p {}</style>",
+        '<body><svg class="icon"/>',
+        "<body><div><svg><path d='M0'/></div>",
+        "<body><object data=x>",
+        "<body><button>",
+    ],
+)
+def test_text_after_an_element_without_closing_tag(start):
+    page = start + "<article><p>The first paragraph of it.</p><p>And one more.</p><svg><text>no</text></svg><button>no</button></article>"
+    assert main_text.extract(page, main_text.block_classifier()) == "The first paragraph of it.\nAnd one more."
+
+
 def test_derived_records_stay_linked(spark, scratch):
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nX-A: 1\r\n\r\n<p>Hello</p><p>you</p>"
     rows = [("<urn:uuid:1>", "http://a.example", "2023-04-03T00:00:00Z", bytearray(http)), (None, None, None, None)]
