@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from daybook.llm.storage import saved
 
-#: Rounds in which calls logged before what they need are moved.  What still moves then is a circle or a very long chain.
-MAX_MOVES = 20
+#: Where a call belongs: a position, and how many steps after the call there.
+PLACE = "struct<at: bigint, after: int>"
 
 #: JSON type names and what Spark calls such values.
 TYPES = {"string": "STRING", "integer": "BIGINT", "number": "(BIGINT|DOUBLE|FLOAT|DECIMAL.*)", "boolean": "BOOLEAN", "array": "ARRAY.*", "object": "OBJECT.*", "null": "VOID"}
@@ -26,22 +26,41 @@ def ordering(calls: DataFrame) -> DataFrame:
     """Sort key (``at``, ``after``) of each (conv_id, call_id), and whether it is ``settled``.
 
     A call belongs at its own position or, if that comes first, right after the
-    latest call it needs.  Most logs are in order already and take one round;
-    each further round moves the calls that follow a moved one.  If calls still
-    move at the end, those moved more than half as many places are not settled.
+    latest call it needs.  Conversations that log every call after those it
+    needs are in order already.  In the others each round places the calls
+    whose needs are all placed, until a round places none; what is left then is
+    in a circle or needs a call of one, is not settled and stays where it is.
     """
-    place = saved(calls.where("call_id IS NOT NULL").groupBy("conv_id", "call_id").agg(F.min(F.struct(F.col("position").alias("at"), F.lit(0).alias("after"))).alias("place")), "places")
-    needs = saved(_needs(calls), "needs")
-    moved = None
-    for _ in range(MAX_MOVES):
-        needed = place.select("conv_id", F.col("call_id").alias("needed"), F.struct(F.col("place.at").alias("at"), (F.col("place.after") + 1).alias("after")).alias("earliest"))
-        earliest = needs.join(needed, ["conv_id", "needed"]).groupBy("conv_id", "call_id").agg(F.max("earliest").alias("earliest"))
-        moved = saved(earliest.join(place, ["conv_id", "call_id"]).where("earliest > place").select("conv_id", "call_id", "earliest"), "moved")
-        if moved.isEmpty():
-            break
-        place = saved(place.join(moved, ["conv_id", "call_id"], "left").select("conv_id", "call_id", F.coalesce("earliest", "place").alias("place")), "places")
-    settled = F.lit(True) if moved.isEmpty() else F.col("place.after") <= MAX_MOVES // 2
-    return place.select("conv_id", "call_id", "place.at", "place.after", settled.alias("settled"))
+    named = calls.where("call_id IS NOT NULL").groupBy("conv_id", "call_id").agg(F.min("position").alias("position"))
+    own = saved(named, "positions")
+    other = own.select("conv_id", F.col("call_id").alias("needed"), F.col("position").alias("needed_at"))
+    needs = saved(_needs(calls).join(own, ["conv_id", "call_id"]).join(other, ["conv_id", "needed"]), "needs")
+    late = saved(needs.where("needed_at >= position").select("conv_id").distinct(), "late")
+    in_order = own.select("conv_id", "call_id", F.col("position").alias("at"), F.lit(0).alias("after"), F.lit(True).alias("settled"))
+    if late.isEmpty():
+        return in_order
+
+    waiting = needs.join(late, "conv_id", "left_semi").select("conv_id", "call_id", "position", "needed", F.lit(None).cast(PLACE).alias("earliest"))
+    waiting = saved(waiting, "waiting")
+    free = own.join(late, "conv_id", "left_semi").join(waiting, ["conv_id", "call_id"], "left_anti")
+    new = saved(free.select("conv_id", "call_id", F.struct(F.col("position").alias("at"), F.lit(0).alias("after")).cast(PLACE).alias("place")), "placed")
+    placed = []
+    while not new.isEmpty():
+        placed.append(new)
+        found = new.select("conv_id", F.col("call_id").alias("needed"), F.struct("place.at", (F.col("place.after") + 1).alias("after")).cast(PLACE).alias("found"))
+        known = waiting.join(found, ["conv_id", "needed"], "left").select("conv_id", "call_id", "position", "needed", F.coalesce("earliest", "found").alias("earliest"))
+        known = saved(known, "waiting")
+        ready = known.groupBy("conv_id", "call_id", "position").agg(F.max("earliest").alias("earliest"), F.bool_and(F.col("earliest").isNotNull()).alias("ready")).where("ready")
+        place = F.greatest("earliest", F.struct(F.col("position").alias("at"), F.lit(0).alias("after")).cast(PLACE))
+        new = saved(ready.select("conv_id", "call_id", place.alias("place")), "placed")
+        waiting = known.join(new, ["conv_id", "call_id"], "left_anti")
+    stuck = waiting.select("conv_id", "call_id").distinct().withColumn("stuck", F.lit(True))
+    moved = placed[0] if placed else new
+    for more in placed[1:]:
+        moved = moved.unionByName(more)
+    moved = moved.where("place.after > 0")
+    out = own.join(moved, ["conv_id", "call_id"], "left").join(stuck, ["conv_id", "call_id"], "left")
+    return out.select("conv_id", "call_id", F.coalesce("place.at", "position").alias("at"), F.coalesce("place.after", F.lit(0)).alias("after"), F.col("stuck").isNull().alias("settled"))
 
 
 def argument_errors(arguments: Column, parameters: Column) -> Column:

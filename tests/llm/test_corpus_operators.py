@@ -316,3 +316,14 @@ def test_tool_calls_are_linked_checked_and_ordered(spark):
     order = [r.call_id for r in got if r.conv_id == 1]
     assert order.index("a") < order.index("b") < order.index("c")
     assert next(r.record for r in got if r.call_id == "b") == '{"arguments":{"x":1,"y":2},"id":"b","name":"add","result":"rb"}'
+
+
+def test_circles_and_long_chains_concern_only_their_own_calls(spark):
+    rows = [(1, i, f"c{i}", [f"c{(i - 1) % 30}"]) for i in range(30)]  # a circle
+    rows += [(1, 30, "behind", ["c3"]), (1, 31, "apart", ["later"]), (1, 32, "later", [])]
+    rows += [(2, 25 - i, f"c{i}", [f"c{i - 1}"] if i else ["absent"]) for i in range(26)]  # a chain logged backwards
+    got = tool_calls.ordering(spark.createDataFrame(rows, "conv_id long, position long, call_id string, needs array<string>")).collect()
+    assert {(r.conv_id, r.call_id) for r in got if not r.settled} == {(1, f"c{i}") for i in range(30)} | {(1, "behind")}
+    place = {(r.conv_id, r.call_id): (r["at"], r.after) for r in got}
+    assert len(got) == len(rows) and place[1, "later"] < place[1, "apart"]
+    assert all(place[2, f"c{i}"] < place[2, f"c{i + 1}"] for i in range(25))
