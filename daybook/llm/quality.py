@@ -1,10 +1,12 @@
 """Quality rules: hashed n-gram likelihood ratio of good text against the corpus.
 
-Two multinomials over hashed character n-grams that open the words are estimated, one from documents
-labelled good and one from the whole corpus.  A document's score is the sum of
-the log ratios of its n-grams divided by a power of their number; documents
-below a threshold fitted on held-out labels are rejected, as are documents
-that fail fixed rules on length and repetition.
+Two multinomials over hashed n-grams are estimated, one from documents labelled
+good and one from the whole corpus.  A document has two scores, each the sum of
+log ratios divided by a power of the number of words: one of the characters
+that open its words, which also judges words never seen before, and one of its
+whole words and word pairs.  A document that is below the threshold of either,
+fitted on held-out labels, is rejected, as are documents that fail fixed rules
+on length and repetition.
 """
 
 from __future__ import annotations
@@ -21,16 +23,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.labelled import MAX_LABELLED, labelled_sample, member
-from daybook.llm.words import mixed, word_bounds, word_hashes
+from daybook.llm.words import BASE, mixed, word_bounds, word_hashes
 
-#: N-gram hash buckets; the model is one number for each.
-BUCKET_BITS = 16
-BUCKETS = 1 << BUCKET_BITS
+#: Hash buckets of openings, and of whole words and of word pairs; the model is one number for each.
+BUCKET_BITS, WORD_BITS = 16, 18
+OPENINGS = 1 << BUCKET_BITS
+BUCKETS = OPENINGS + (2 << WORD_BITS)
 #: Bytes at the start of a word that make its opening n-gram; word stems tell more than whole rare words.
 OPENING = 4
-#: Pseudo-count that draws the ratio of a rare bucket towards zero.
-SMOOTHING = 0.3
-#: The score is the summed log ratio over n-grams ** LENGTH_POWER.
+#: Pseudo-counts that draw the ratio of a rare bucket towards zero; most whole words are rare.
+SMOOTHING, WORD_SMOOTHING = 0.3, 3.0
+#: N-grams that a task holds before it adds them up.
+HELD = 1 << 21
+#: A score is the summed log ratio over words ** LENGTH_POWER.
 LENGTH_POWER = 0.5
 REPEAT_WINDOW = 8
 #: Least share of good held-out documents that the threshold keeps.
@@ -40,19 +45,20 @@ _SYMBOLS = b"#*$%&|<>"
 #: White space and UTF-8 continuation bytes: what is left after deleting them is one byte per character of a word.
 _NOT_WORD_CHARS = b"\x20\x09\x0a\x0b\x0c\x0d" + bytes(range(0x80, 0xC0))
 
-PROFILE = (
-    "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "base_failed boolean, score double"
-)
+FIGURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean"
+PROFILE = f"{FIGURES}, score double"
+_BOTH_SCORES = f"{FIGURES}, opening_score double, word_score double"
 
 
-def ngram_buckets(a: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Bucket of each word's opening n-gram; a shorter word is its own."""
+def ngram_buckets(a: np.ndarray, starts: np.ndarray, ends: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Bucket of each word's opening, where a shorter word is its own, then of each word and of each pair; ``words`` are their hashes."""
     opening = np.zeros(len(starts), np.uint64)
     for k in range(OPENING):
         at = np.minimum(starts + k, ends - 1)
         opening = (opening << np.uint64(8)) | np.where(starts + k < ends, a[at], 0).astype(np.uint64)
-    return (mixed(opening + np.uint64(1)) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+    bucket = lambda x, bits, first: (mixed(x) >> np.uint64(64 - bits)).astype(np.int64) + first
+    pairs = words[1:] * BASE + words[:-1]
+    return np.concatenate([bucket(opening + np.uint64(1), BUCKET_BITS, 0), bucket(words, WORD_BITS, OPENINGS), bucket(pairs, WORD_BITS, OPENINGS + (1 << WORD_BITS))])
 
 
 def repeated_words(text: bytes, h: np.ndarray, size: int = REPEAT_WINDOW) -> int:
@@ -82,13 +88,14 @@ def repeated_words(text: bytes, h: np.ndarray, size: int = REPEAT_WINDOW) -> int
 
 
 def profile_text(text: bytes | None, ratios: np.ndarray) -> tuple:
-    """The figures of :data:`PROFILE` for one text."""
+    """The figures of one text, its opening score and its word score."""
     text = text or b""
     bounds = word_bounds(text)
     n = len(bounds[1])
     lines = [x for x in text.split(b"\n") if x.strip()]
-    repeated = repeated_words(text, word_hashes(*bounds))
-    b = ngram_buckets(*bounds)
+    words = word_hashes(*bounds)
+    repeated = repeated_words(text, words)
+    found = ratios[ngram_buckets(*bounds, words)]
     return (
         n,
         len(text.translate(None, _NOT_WORD_CHARS)),
@@ -96,26 +103,45 @@ def profile_text(text: bytes | None, ratios: np.ndarray) -> tuple:
         len(lines) - len(set(lines)),
         repeated,
         n < 20 or 100 * repeated > 30 * n,
-        float(ratios[b].sum() / len(b) ** LENGTH_POWER) if len(b) else 0.0,
+        float(found[:n].sum() / max(n, 1) ** LENGTH_POWER),
+        float(found[n:].sum() / max(n, 1) ** LENGTH_POWER),
     )
 
 
 @dataclass
 class QualityModel:
-    """Log ratio per bucket, shared with the executors, and the least score of a document that is kept."""
+    """Log ratio per bucket, shared with the executors, and the least score of a document that is kept.
+
+    The score is the opening score or, if that is less, the word score moved by
+    ``shift``, so that one threshold serves both.
+    """
 
     ratios: Broadcast
     threshold: float
+    shift: float = math.inf
+
+    def both_scores(self, text: Column) -> Column:
+        """Struct of the figures, opening_score and word_score."""
+        shared = self.ratios
+
+        @F.pandas_udf(_BOTH_SCORES)
+        def profiled(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            names = [x.split()[0] for x in _BOTH_SCORES.split(", ")]
+            for texts in batches:
+                yield pd.DataFrame([profile_text(t, shared.value) for t in texts], columns=names)
+
+        return profiled(text.cast("binary"))
 
     def profile(self, text: Column) -> Column:
         """Struct of :data:`PROFILE` for a text column; null reads as empty."""
-        shared = self.ratios
+        shared, shift = self.ratios, self.shift
 
         @F.pandas_udf(PROFILE)
         def profiled(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             names = [x.split()[0] for x in PROFILE.split(", ")]
             for texts in batches:
-                yield pd.DataFrame([profile_text(t, shared.value) for t in texts], columns=names)
+                rows = [profile_text(t, shared.value) for t in texts]
+                yield pd.DataFrame([(*r[:-2], min(r[-2], r[-1] + shift)) for r in rows], columns=names)
 
         return profiled(text.cast("binary"))
 
@@ -128,14 +154,28 @@ def _counts(docs: DataFrame, learn: np.ndarray) -> DataFrame:
     ids = docs.sparkSession.sparkContext.broadcast(learn)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, BUCKETS), np.int64)
+        total, held = np.zeros((2, BUCKETS), np.int64), ([], [])
+
+        def add() -> None:
+            for k in (0, 1):
+                if held[k]:
+                    total[k] += np.bincount(np.concatenate(held[k]), minlength=BUCKETS)
+                held[k].clear()
+
+        n = 0
         for batch in batches:
             good = member(ids.value, batch.column(0).to_numpy(zero_copy_only=False))
             for text, is_good in zip(batch.column(1), good, strict=True):
-                got = np.bincount(ngram_buckets(*word_bounds(text.as_py())), minlength=1)
-                total[0, : len(got)] += got
+                bounds = word_bounds(text.as_py())
+                got = ngram_buckets(*bounds, word_hashes(*bounds))
+                held[0].append(got)
                 if is_good:
-                    total[1, : len(got)] += got
+                    held[1].append(got)
+                n += len(got)
+                if n >= HELD:
+                    add()
+                    n = 0
+        add()
         at = np.flatnonzero(total[0])
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[0][at]), pa.array(total[1][at])], ["bucket", "n_all", "n_good"])
 
@@ -143,8 +183,8 @@ def _counts(docs: DataFrame, learn: np.ndarray) -> DataFrame:
     return texts.mapInArrow(count, "bucket long, n_all long, n_good long").groupBy("bucket").agg(F.sum("n_all").alias("n_all"), F.sum("n_good").alias("n_good"))
 
 
-def best_threshold(good: np.ndarray, bad: np.ndarray) -> float:
-    """The cut that rejects most bad documents for the good ones it loses, which are at most 1 - ``LEAST_KEPT``.
+def best_threshold(good: np.ndarray, bad: np.ndarray, least: float = LEAST_KEPT) -> float:
+    """The cut that rejects most bad documents for the good ones it loses, which are at most 1 - ``least``.
 
     Ties go to the lowest cut; without documents of both kinds nothing is cut.
     """
@@ -154,7 +194,7 @@ def best_threshold(good: np.ndarray, bad: np.ndarray) -> float:
     cuts = np.concatenate([[cuts[0]], (cuts[1:] + cuts[:-1]) / 2])
     kept = 1 - np.searchsorted(np.sort(good), cuts) / len(good)
     rejected = np.searchsorted(np.sort(bad), cuts) / len(bad)
-    return float(cuts[np.argmax(np.where(kept >= LEAST_KEPT, kept + rejected, 0))])
+    return float(cuts[np.argmax(np.where(kept >= least, kept + rejected, 0))])
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> QualityModel:
@@ -168,14 +208,22 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABE
     spark = docs.sparkSession
     learn, held, bad = labelled_sample(labels, max_labelled)
     total = np.zeros((2, BUCKETS))
-    for r in _counts(docs, learn).toLocalIterator():  # at most BUCKETS rows
-        total[:, r.bucket] = r.n_all, r.n_good
-    expected = total[0] * (total[1].sum() / max(total[0].sum(), 1))
-    ratios = np.log((total[1] + SMOOTHING) / (expected + SMOOTHING)).astype(np.float32)
+    table = _counts(docs, learn).toArrow()  # at most BUCKETS rows
+    total[:, table["bucket"].to_numpy()] = table["n_all"].to_numpy(), table["n_good"].to_numpy()
+    ratios = np.zeros(BUCKETS, np.float32)
+    for part, smoothing in ((slice(0, OPENINGS), SMOOTHING), (slice(OPENINGS, BUCKETS), WORD_SMOOTHING)):
+        every, good = total[:, part]
+        ratios[part] = np.log((good + smoothing) / (every * (good.sum() / max(every.sum(), 1)) + smoothing))
     model = QualityModel(spark.sparkContext.broadcast(ratios), -math.inf)
     if len(held) and len(bad) and total[1].any():
         sample = spark.createDataFrame(pd.DataFrame({"doc_id": np.concatenate([held, bad]), "good": [True] * len(held) + [False] * len(bad)}))
-        profile = model.profile(F.col("text")).alias("p")
-        rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("good", profile).where("NOT p.base_failed").select("good", "p.score").toPandas()
-        model.threshold = best_threshold(rows.score[rows.good].to_numpy(), rows.score[~rows.good].to_numpy())
+        scores = model.both_scores(F.col("text")).alias("p")
+        rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("good", scores).where("NOT p.base_failed").select("good", "p.opening_score", "p.word_score").toPandas()
+        model.threshold = best_threshold(rows.opening_score[rows.good].to_numpy(), rows.opening_score[~rows.good].to_numpy())
+        left = rows[rows.opening_score >= model.threshold]
+        if left.good.any() and not left.good.all():
+            # what the first threshold loses of the good documents, the second can't lose again
+            cut = best_threshold(left.word_score[left.good].to_numpy(), left.word_score[~left.good].to_numpy(), LEAST_KEPT * rows.good.sum() / left.good.sum())
+            if cut > left.word_score.min():
+                model.shift = model.threshold - cut
     return model

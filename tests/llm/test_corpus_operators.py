@@ -185,6 +185,14 @@ def test_quality_separates_held_out_documents(spark):
     assert docs.select(nothing.keeps(nothing.profile(F.col("text"))).alias("k")).where("k").count() == 801
 
 
+def test_quality_knows_bad_words_that_begin_like_good_ones(spark):
+    docs, labels = _labelled_corpus(spark)
+    docs = docs.withColumn("text", F.replace("text", F.lit(" vilesome vilely"), F.lit(" riverfoul stonefoul cloudfoul fieldfoul")))
+    model = quality.fit_quality(docs, labels)
+    kept = docs.where("doc_id BETWEEN 600 AND 799").select("doc_id", model.keeps(model.profile(F.col("text"))).alias("kept")).collect()
+    assert np.mean([r.kept == (r.doc_id % 4 > 0) for r in kept]) > 0.9
+
+
 def test_domain_scores_prefer_the_target(spark):
     rows = [(i, " ".join(["red green blue", "one two three"][i % 2].split() * 9)) for i in range(60)] + [(None, "red"), (70, None), (71, "")]
     docs = spark.createDataFrame(rows, DOCS)
