@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm import decontamination, domain_scores, main_text, mixing, near_duplicates, quality, secrets, token_files
+from daybook.llm import decontamination, domain_scores, main_text, mixing, near_duplicates, packing, quality, secrets, source_terms, token_files
 from daybook.llm.labelled import good_ids
 from daybook.llm.storage import saved
 from daybook.session import run_folder
@@ -89,3 +89,14 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     kinds = [count(k).alias(f"n_{p[0]}") for k, p in enumerate(secrets.PATTERNS)]
     every = F.array_sort(F.concat("known", "random"))
     return found.select("doc_id", *kinds, F.sha2(secrets.span_text(F.col("known")), 256).alias("base_sha256"), secrets.span_text(every).alias("spans"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document lies in the training sequences, with a checksum of its token ids."""
+    packed = packing.pack_documents(_table(spark, root, "documents"), tokenizer_path())
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language are apart, and by which terms."""
+    return source_terms.source_divergence(_table(spark, root, "documents"))

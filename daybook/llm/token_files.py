@@ -60,15 +60,16 @@ class WordEncoder:
 
     Such a tokenizer never joins a word with what precedes the space before
     it, so the ids of a text are those of its words, each with its space.
-    Where a space meets other white space that does not hold, and the text is
-    encoded whole.
+    Where a space meets other white space, or the name of a special token
+    occurs, that does not hold, and the text is encoded whole.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names inside a text are ordinary text
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = re.compile("|".join([_SPACES_MEET.pattern, *special]))
         #: Token ids that start with a space, as only the first one of a word does.
         self.opens = np.zeros(max(self.tokenizer.get_vocab().values()) + 1, bool)
         self.opens[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
@@ -95,7 +96,7 @@ class WordEncoder:
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers."""
-        if _SPACES_MEET.search(text):
+        if self.whole.search(text):
             return self._ids([text])[0]
         first, *words = text.split(" ")
         if not words:
@@ -112,7 +113,7 @@ class WordEncoder:
 _ENCODERS: dict[str, WordEncoder] = {}
 
 
-def _encoder(path: str) -> WordEncoder:
+def encoder(path: str) -> WordEncoder:
     """One encoder per Python worker, so that tasks share what it remembers."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     if path not in _ENCODERS:
@@ -129,7 +130,7 @@ def write_token_chunks(docs: DataFrame, path: str, tokenizer: str, chunk_ids: in
     """
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, shard, n = _encoder(tokenizer).encode, TaskContext.get().partitionId(), 0
+        encode, shard, n = encoder(tokenizer).encode, TaskContext.get().partitionId(), 0
         held, docs_here, ends_here = bytearray(), [], []
 
         def row(size: int) -> pa.RecordBatch:
