@@ -2,7 +2,7 @@
 
 Texts are counted by their chunks between white space, of which a corpus has
 far fewer kinds than words.  Every distinct chunk is split into terms once and
-its terms are joined back to the counts.  The counts of many documents are
+its terms, but for those that are too rare anyway, are joined back to the counts.  The counts of many documents are
 held together in blocks, so that a block sends each of its chunks through
 that join once and a document is counted once for a term that several of its
 chunks hold.
@@ -10,12 +10,12 @@ chunks hold.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -37,7 +37,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: What separates terms: all of ASCII but letters.
 BETWEEN = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 
-BLOCK = "block string, langs array<string>, sources array<string>, chunks array<string>, sizes binary, ids binary, times binary"
+BLOCK = "block string, langs array<string>, sources array<string>, chunks array<string>, docs array<int>, sizes binary, ids binary, times binary"
 COUNTS = "lang string, source string, term string, docs long, n long"
 
 
@@ -58,26 +58,28 @@ def _unpacked(data: bytes) -> np.ndarray:
 def chunk_counts(docs: DataFrame) -> DataFrame:
     """Chunks of every document, with how often each occurs, in blocks of documents.
 
-    A block has the ``langs`` and ``sources`` of its documents and its distinct
-    ``chunks``; packed are, by document, the number of its chunks (``sizes``),
+    A block has the ``langs`` and ``sources`` of its documents, its distinct
+    ``chunks`` and the number of its documents (``docs``) that hold each; packed are, by document, the number of its chunks (``sizes``),
     which ones they are (``ids``) and how often each occurs (``times``).
     """
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, block = TaskContext.get().partitionId(), count()
-        known: dict[bytes, int] = {}
+        known: defaultdict[bytes, int] = defaultdict()
+        known.default_factory = known.__len__
         langs, sources, ids, times, held = [], [], [], [], 0
 
         def row() -> pa.RecordBatch:
             packed = [_packed(x) for x in (np.array([len(i) for i in ids]), np.concatenate(ids), np.concatenate(times))]
             chunks = pa.array(list(known), pa.binary()).cast(pa.string())
-            lists = [pa.ListArray.from_arrays([0, len(x)], x) for x in (pa.array(langs, pa.string()), pa.array(sources, pa.string()), chunks)]
+            held_by = pa.array(np.bincount(np.concatenate(ids), minlength=len(known)), pa.int32())
+            lists = [pa.ListArray.from_arrays([0, len(x)], x) for x in (pa.array(langs, pa.string()), pa.array(sources, pa.string()), chunks, held_by)]
             return pa.RecordBatch.from_arrays([pa.array([f"{part}/{next(block)}"]), *lists, *[pa.array([p], pa.binary()) for p in packed]], names)
 
         for batch in batches:
             for lang, source, text in zip(*[batch.column(k).to_pylist() for k in range(2)], batch.column(2), strict=True):
                 words = (text := text.as_py().encode()).split()
-                new = np.fromiter([known.setdefault(w, len(known)) for w in words], np.int64, len(words))
+                new = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
                 kinds, n = np.unique(new, return_counts=True)
                 langs.append(lang)
                 sources.append(source)
@@ -91,7 +93,7 @@ def chunk_counts(docs: DataFrame) -> DataFrame:
         if langs:
             yield row()
 
-    names = ["block", "langs", "sources", "chunks", "sizes", "ids", "times"]
+    names = ["block", "langs", "sources", "chunks", "docs", "sizes", "ids", "times"]
     return docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")]).mapInArrow(blocks, BLOCK)
 
 
@@ -99,12 +101,10 @@ def _block_terms(key: tuple, counted: pa.Table, terms: pa.Table) -> pa.Table:
     """Documents and occurrences of each term by language and source, within one block."""
     langs, sources = (counted[c].combine_chunks().flatten().dictionary_encode() for c in ("langs", "sources"))
     sizes, ids, times = (_unpacked(counted[c][0].as_py()) for c in ("sizes", "ids", "times"))
-    lists = terms["terms"].combine_chunks()
-    per_chunk, flat = pc.list_value_length(lists).to_numpy(zero_copy_only=False), lists.flatten().dictionary_encode()
-    first, width = np.zeros(len(sizes) and int(ids.max(initial=-1)) + 1, np.int64), np.zeros(int(ids.max(initial=-1)) + 1, np.int64)
-    place = terms["chunk_id"].to_numpy()
-    first[place], width[place] = np.cumsum(per_chunk) - per_chunk, per_chunk
-    doc, each = np.repeat(np.arange(len(sizes)), sizes), width[ids]
+    terms = terms.sort_by("chunk_id")
+    per_chunk = np.bincount(terms["chunk_id"].to_numpy(), minlength=int(ids.max(initial=-1)) + 1)
+    first, flat = np.cumsum(per_chunk) - per_chunk, terms["term"].combine_chunks().dictionary_encode()
+    doc, each = np.repeat(np.arange(len(sizes)), sizes), per_chunk[ids]
     at = np.repeat(first[ids] - np.cumsum(each) + each, each) + np.arange(each.sum())
     term = flat.indices.to_numpy()[at].astype(np.int64)
     doc, times, n_terms = np.repeat(doc, each), np.repeat(times, each), max(1, len(flat.dictionary))
@@ -123,17 +123,21 @@ def _block_terms(key: tuple, counted: pa.Table, terms: pa.Table) -> pa.Table:
     return pa.table([*names, flat.dictionary.take(pa.array(term)), pa.array(docs), pa.array(n)], ["lang", "source", "term", "docs", "n"])
 
 
-def term_counts(docs: DataFrame) -> DataFrame:
+def term_counts(docs: DataFrame, min_docs: int = 1) -> DataFrame:
     """Documents (``docs``) and occurrences (``n``) of each term by lang and source.
 
     ``docs`` has lang, source and text; null reads as ''.  Every row is a
-    document of its own.  A term may have several rows, to be added up.
+    document of its own.  A term may have several rows, to be added up.  Terms
+    that can't be in ``min_docs`` documents, since their chunks are in fewer,
+    may be left out.
     """
     blocks = saved(chunk_counts(docs), "chunks")
-    chunks = blocks.select("block", F.posexplode("chunks").alias("chunk_id", "chunk"))
-    terms = chunks.select("chunk").distinct().select("chunk", terms_of(F.col("chunk")).alias("terms"))
-    of_block = chunks.join(terms, "chunk").select(F.col("block").alias("of"), "chunk_id", "terms")
-    return blocks.drop("chunks").groupBy("block").cogroup(of_block.groupBy("of")).applyInArrow(_block_terms, COUNTS)
+    chunks = blocks.select("block", F.posexplode(F.arrays_zip("chunks", "docs")).alias("chunk_id", "c")).select("block", "chunk_id", "c.chunks", "c.docs")
+    terms = chunks.groupBy("chunks").agg(F.sum("docs").alias("docs")).select("chunks", "docs", F.explode(terms_of(F.col("chunks"))).alias("term"))
+    terms = saved(terms, "chunk-terms")
+    frequent = terms.groupBy("term").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs)
+    of_block = chunks.drop("docs").join(terms.drop("docs").join(frequent, "term", "left_semi"), "chunks").select(F.col("block").alias("of"), "chunk_id", "term")
+    return blocks.drop("chunks", "docs").groupBy("block").cogroup(of_block.groupBy("of")).applyInArrow(_block_terms, COUNTS)
 
 
 def share(n: Column, total: Column, terms: Column) -> Column:
@@ -177,7 +181,7 @@ def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int
     * part ``term``: the ``top_terms`` terms that set the source most apart
       from its language, among those more frequent in it.
     """
-    counts = saved(term_counts(docs), "term-counts")
+    counts = saved(term_counts(docs, min_docs), "term-counts")
     kept = counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("lang_n")).where(F.col("docs") >= min_docs)
     kept = saved(kept.select("lang", "term", "lang_n"), "terms-kept")
     by_source = saved(counts.join(kept, ["lang", "term"]).groupBy("lang", "source", "term", "lang_n").agg(F.sum("n").alias("n")), "source-terms")

@@ -140,7 +140,6 @@ def test_token_files_round_trip(spark, scratch):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     texts = ["It's a test. 'Quoted'.", "a  b \n c ", " lead", None, "", "<|endoftext|>", "漢字。 x́ ½.", "word, " * 3000, "tail ", "same", "same"]
     rows = [(10 * (len(texts) - i), t) for i, t in enumerate(texts)] + [(None, "no id"), (10, "same")]
     docs = spark.createDataFrame(rows, DOCS).withColumn("shard", F.lit("clash"))
