@@ -455,7 +455,7 @@ def write_json_records(spark: SparkSession, root: str) -> DataFrame:
 
     results = deployed_results(_complete(spark, root))
     path = f"{run_folder(spark, 'records')}/records"
-    write(results.summary, results.done_errors(), path)
+    write(results.summary, results.done_errors(), path, results.tables.days)
     return read_json_records(spark, path)
 
 
@@ -468,10 +468,10 @@ def _publish(
 
     folder = run_folder(spark, f"publish-{transport}")
     outbox = deployed_results(_complete(spark, root)).outbox(transport)
-    outbox.write.parquet(f"{folder}/outbox")
+    outbox.withColumn("message_id", F.monotonically_increasing_id().cast("string")).write.parquet(f"{folder}/outbox")
     written = spark.read.parquet(f"{folder}/outbox")
     queues = messages.transport(transport).queues
-    publish_outbox(written, FolderClientFactory(f"{folder}/sent"), 10, per_second, connections, queues)
+    publish_outbox(written, FolderClientFactory(f"{folder}/sent"), 10, per_second, connections, queues, f"{folder}/accepted")
     return read_delivered(spark, f"{folder}/sent").select("destination", "body")
 
 
@@ -600,7 +600,8 @@ def resend_undelivered_messages(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "resend")
     undelivered(read_table(spark, root, "outbox_sends"), read_table(spark, root, "queue_messages")).write.parquet(f"{folder}/outbox")
     missing = spark.read.parquet(f"{folder}/outbox")
-    publish_outbox(missing.withColumnRenamed("queue_name", "destination"), FolderClientFactory(f"{folder}/sent"))
+    rows = missing.select(F.col("queue_name").alias("destination"), "payload", F.col("outbox_id").cast("string").alias("message_id"))
+    publish_outbox(rows, FolderClientFactory(f"{folder}/sent"), log=f"{folder}/accepted")
     return missing
 
 

@@ -11,17 +11,19 @@ point over dated CSV files, with the failure rules of the deployed job:
   item id;
 * in both cases nothing is written or sent.
 
-Outputs are partitioned by ``batch_date`` and written with dynamic partition
-overwrite, so rerunning a day replaces exactly that day's partitions.
+The summary, errors and outbox of a day are replaced together (see
+:mod:`daybook.sinks.day_results`), so readers never see a mixture of two runs.
+A daily run over files that have not changed since computes nothing, and sends
+only what an earlier delivery did not get through.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.names import ENTITIES
@@ -30,14 +32,12 @@ from daybook.operators.landing import reuploaded_files
 from daybook.plans import errors as error_plans
 from daybook.plans import messages, summaries
 from daybook.session import materialize
+from daybook.sinks.day_results import DayRun, newest_commits, read_days
 from daybook.sources.tables import DailyTables
 
 DAY = "batch_date"
 
 
-# Columns of a written outbox (the day is the partition folder).
-OUTBOX_SCHEMA = "transport string, destination string, kind string, key string, payload string, batch_date date"
-
 
 class BatchFailed(RuntimeError):
     """A daily run that must not write or send anything."""
@@ -81,18 +81,22 @@ def deployed_results(tables: DailyTables) -> DeployedResults:
     )
 
 
-def write_day_partitions(df: DataFrame, path: str, days: Iterable[dt.date]) -> None:
-    """Write rows partitioned by day, replacing each of ``days``.
+def write_results(
+    results: DeployedResults, out: str, via: messages.Transport, inputs: Mapping[dt.date, str | None]
+) -> tuple[DataFrame, DataFrame]:
+    """Replace the results of the days in ``inputs``; return their summary and errors.
 
-    Dynamic overwrite leaves a partition alone when no new row falls into it,
-    so a day without rows is overwritten on its own with an empty partition.
+    ``summary``, ``errors`` and ``outbox`` become visible together.  A day that
+    aborts has rows in none of them.
     """
-    seen = Observation()
-    observed = df.observe(seen, F.collect_set(DAY).alias("days"))
-    observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(path)
-    empty = df.sparkSession.createDataFrame([], df.drop(DAY).schema)
-    for day in sorted(set(days) - set(seen.get["days"])):
-        empty.write.mode("overwrite").parquet(f"{path}/{DAY}={day.isoformat()}")
+    run = DayRun(results.summary.sparkSession, out)
+    done = results.outcomes.where(~F.col("aborts")).select(DAY)
+    summary = run.write("summary", join_day_table(results.summary, done, "left_semi", results.n_days))
+    errs = run.write("errors", results.done_errors())
+    message_id = F.concat_ws("/", F.lit(run.id), F.monotonically_increasing_id())
+    run.write("outbox", messages.outbox(summary, errs, via).withColumn("message_id", message_id))
+    run.commit(inputs)
+    return summary, errs
 
 
 def backfill(
@@ -113,13 +117,7 @@ def backfill(
     summary = join_day_table(results.summary, done_days, "left_semi", n)
     errs = join_day_table(results.errors, done_days, "left_semi", n)
     if out is not None:
-        days = results.tables.days
-        write_day_partitions(summary, f"{out}/summary", days)
-        write_day_partitions(errs, f"{out}/errors", days)
-        spark = summary.sparkSession
-        summary = spark.read.schema(summary.schema).parquet(f"{out}/summary").where(F.col(DAY).isin(list(days)))
-        errs = spark.read.schema(errs.schema).parquet(f"{out}/errors").where(F.col(DAY).isin(list(days)))
-        write_day_partitions(messages.outbox(summary, errs, messages.transport(transport, queue)), f"{out}/outbox", days)
+        summary, errs = write_results(results, out, messages.transport(transport, queue), dict.fromkeys(results.tables.days))
     s_counts = summary.groupBy(DAY).agg(F.count(F.lit(1)).alias("summary_rows"))
     e_counts = errs.groupBy(DAY).agg(F.count(F.lit(1)).alias("error_rows"))
     status = (
@@ -149,7 +147,7 @@ def rerun_reuploaded(tables: DailyTables, events: DataFrame, out: str) -> DataFr
     days = [r[DAY] for r in again.select(DAY).distinct().collect()]  # at most one row per batch day
 
     def counts(name: str) -> DataFrame:
-        rows = spark.read.schema(f"{DAY} date").parquet(f"{out}/{name}").where(F.col(DAY).isin(days))
+        rows = read_days(spark, out, name, days, schema=f"{DAY} date")
         return materialize(rows.groupBy(DAY).agg(F.count("*").alias(f"{name}_rows_before")))
 
     before = counts("summary").join(counts("errors"), DAY, "full")
@@ -183,13 +181,15 @@ def run_daily_batch(
     """Run the deployed job for the given days from dated CSV files.
 
     Reads ``customers_DDMMYYYY.csv``, ``orders_...`` and ``items_...`` of each
-    day under ``landing``, validates, writes ``out/summary``, ``out/errors``
-    and ``out/outbox`` (one partition per day, replaced on rerun), then
-    delivers the written outbox with ``client_factory`` (see
-    :mod:`daybook.sinks.publish`).  Returns the receipt: messages per day,
-    transport and destination.
+    day under ``landing``, validates, replaces the days' summary, errors and
+    outbox under ``out``, then delivers the outbox with ``client_factory`` (see
+    :mod:`daybook.sinks.publish`).  Days whose files and transport are those of
+    their last run are not computed again, and messages that were accepted are
+    not sent again, so a run that failed halfway is finished by repeating it.
+
+    Returns the receipt: messages accepted per day, transport and destination.
     """
-    from daybook.sinks.publish import publish_outbox
+    from daybook.sinks.publish import publish_outbox, read_accepted
     from daybook.sources.csv_files import existing_batch_files, read_batch_tables
 
     via = messages.transport(transport, queue)
@@ -199,18 +199,16 @@ def run_daily_batch(
         for entity in ENTITIES:
             if (entity, day) not in present:
                 raise BatchFailed(f"missing batch file {present.name(entity, day)} under {landing}")
-    tables = read_batch_tables(spark, landing, days)
-    results = deployed_results(tables)
-    failing = results.outcomes.where("aborts").orderBy(DAY).collect()
-    if failing:
-        first = failing[0]
-        raise BatchFailed(
-            f"batch {first.batch_date.isoformat()} aborts: invalid price on item id {first.first_bad_id}"
-        )
-    write_day_partitions(results.summary, f"{out}/summary", days)
-    write_day_partitions(results.errors, f"{out}/errors", days)
-    write_day_partitions(messages.outbox(results.summary, results.errors, via), f"{out}/outbox", days)
-    written = spark.read.schema(OUTBOX_SCHEMA).parquet(f"{out}/outbox").where(F.col(DAY).isin(days))
+    commits = newest_commits(spark, out)
+    inputs = {day: f"{present.version(day)} {via}" for day in days}
+    changed = {day: text for day, text in inputs.items() if day not in commits or commits[day].inputs != text}
+    if changed:
+        results = deployed_results(read_batch_tables(spark, landing, changed))
+        failing = results.outcomes.where("aborts").orderBy(DAY).first()
+        if failing:
+            raise BatchFailed(f"batch {failing.batch_date.isoformat()} aborts: invalid price on item id {failing.first_bad_id}")
+        write_results(results, out, via, changed)
+    outbox, log = read_days(spark, out, "outbox", days), f"{out}/accepted"
     if client_factory is not None:
-        publish_outbox(written, client_factory, queues=via.queues)
-    return messages.destination_receipt(written)
+        publish_outbox(outbox, client_factory, queues=via.queues, log=log)
+    return messages.destination_receipt(outbox.join(read_accepted(spark, log), "message_id", "left_semi"))

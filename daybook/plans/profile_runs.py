@@ -8,6 +8,7 @@ sent is read from the written outbox, so a failed delivery can be repeated.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 from daybook.functions.records import CUSTOMER_MESSAGE, error_record, to_json_keep_nulls
 from daybook.operators.ranking import within_group_position, within_group_text_position
 from daybook.plans import errors, summaries
-from daybook.plans.daily_job import write_day_partitions
 from daybook.session import materialize
+from daybook.sinks.day_results import DayRun, read_days
 from daybook.sinks.publish import publish_outbox
 from daybook.sources.tables import DailyTables
 
@@ -65,32 +66,33 @@ def _outbox(results: ProfileResults, summary: DataFrame, failures: DataFrame, cu
         return df.select(DAY, F.lit(queue).alias("destination"), position.cast("long").alias("position"), to_json_keep_nulls(record).alias("payload"))
 
     error = error_record(F.col("customer_reference"), F.col("order_reference"), F.col("message"))
-    both = rows(summary, customer_queue, F.col("position"), customer).unionByName(rows(failures, error_queue, F.lit(None), error))
-    return both.withColumn("message_id", F.concat_ws("/", F.col(DAY).cast("string"), F.monotonically_increasing_id()))
+    return rows(summary, customer_queue, F.col("position"), customer).unionByName(rows(failures, error_queue, F.lit(None), error))
 
 
 def run_profile(results: ProfileResults, out: str, client_factory, customer_queue: str, error_queue: str) -> dict[str, int]:
     """Write the results under ``out``, then send them; return the messages sent per queue.
 
-    Each day's partitions of ``summary``, ``errors`` and ``outbox`` are
-    replaced, also by nothing.  Failed days are neither written nor sent.
+    Each day's ``summary``, ``errors`` and ``outbox`` are replaced together,
+    also by nothing.  Failed days are neither written nor sent.  After a failed
+    delivery, :func:`send_rest` sends what is missing.
     """
-    spark, written = results.summary.sparkSession, {}
+    run = DayRun(results.summary.sparkSession, out)
+    summary, failures = run.write("summary", results.summary), run.write("errors", results.errors)
+    outbox = _outbox(results, summary, failures, customer_queue, error_queue)
+    run.write("outbox", outbox.withColumn("message_id", F.concat_ws("/", F.lit(run.id), F.monotonically_increasing_id())))
+    run.commit(dict.fromkeys(results.days))
+    return send_rest(run.spark, out, client_factory, customer_queue, error_queue, results.days)
 
-    def write(name: str, df: DataFrame) -> None:
-        write_day_partitions(df, f"{out}/{name}", results.days)
-        written[name] = spark.read.schema(df.schema).parquet(f"{out}/{name}").where(F.col(DAY).isin(list(results.days)))
 
-    write("summary", results.summary)
-    write("errors", results.errors)
-    write("outbox", _outbox(results, written["summary"], written["errors"], customer_queue, error_queue))
+def send_rest(spark: SparkSession, out: str, client_factory, customer_queue: str, error_queue: str, days: Iterable[dt.date] | None = None) -> dict[str, int]:
+    """Send the messages of the written outbox that no broker has accepted yet."""
     queues = tuple(dict.fromkeys((customer_queue, error_queue)))
-    return publish_outbox(written["outbox"], client_factory, queues=queues)
+    return publish_outbox(read_outbox(spark, out, days), client_factory, queues=queues, log=f"{out}/accepted")
 
 
-def read_outbox(spark: SparkSession, out: str) -> DataFrame:
+def read_outbox(spark: SparkSession, out: str, days: Iterable[dt.date] | None = None) -> DataFrame:
     """The outbox that :func:`run_profile` wrote under ``out``."""
-    return spark.read.schema(OUTBOX).parquet(f"{out}/outbox")
+    return read_days(spark, out, "outbox", days, OUTBOX)
 
 
 def received_records(delivered: DataFrame, outbox: DataFrame) -> DataFrame:

@@ -24,6 +24,9 @@ JOB_CONF: dict[str, str] = {
 }
 
 
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def configure(builder: SparkSession.Builder, conf: dict[str, str] | None = None) -> SparkSession.Builder:
     """Apply :data:`JOB_CONF` (and extra settings) to a session builder."""
     for key, value in {**JOB_CONF, **(conf or {})}.items():
@@ -63,6 +66,14 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/daybook/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def state_on_disk(spark: SparkSession) -> None:
+    """Keep the state of streams started from now on in RocksDB on the executors' disks, not in their heap.
+
+    A stream that restarts keeps the store that its checkpoint was made with.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute an intermediate result once that is read more than once.
 

@@ -2,17 +2,19 @@
 
 Records are written one folder per batch day (``batch_date=YYYY-MM-DD``),
 one JSON object per line with every field of the record's kind present and
-nulls written as ``null``.  A rerun replaces only the days it writes.
+nulls written as ``null``.  A rerun replaces only the days it is about.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.records import customer_record, error_record, to_json_keep_nulls
-
-DAY = "batch_date"
+from daybook.sinks.day_results import DAY, write_day_partitions
 
 READ_SCHEMA = (
     "type string, customer_reference string, orders bigint, total_price double, order_reference string, message string"
@@ -30,15 +32,13 @@ def record_lines(summary: DataFrame, errors: DataFrame) -> DataFrame:
     return c.unionByName(e)
 
 
-def write_json_records(summary: DataFrame, errors: DataFrame, path: str) -> None:
-    """Write the records as JSON lines, one folder per batch day."""
-    (
-        record_lines(summary, errors)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(DAY)
-        .text(path)
-    )
+def write_json_records(summary: DataFrame, errors: DataFrame, path: str, days: Iterable[dt.date] = ()) -> None:
+    """Write the records as JSON lines, one folder per batch day.
+
+    Days with records are replaced, and so are those of ``days`` without any:
+    their folder is left empty.
+    """
+    write_day_partitions(record_lines(summary, errors), path, days, "text")
 
 
 def read_json_records(spark: SparkSession, path: str) -> DataFrame:

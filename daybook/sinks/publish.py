@@ -4,9 +4,13 @@
 one connection through the caller's client factory, declares the queues, sends
 its rows in batches of at most ``batch_size`` messages per destination,
 optionally at a limited rate, and closes the connection.  A client raises when
-a message was not accepted; the task then fails and, retried, sends its rows
-again, so delivery is at least once.  The outbox on storage is the record of
-what had to be sent, and ``message_id`` lets receivers tell copies apart.
+a message was not accepted, and the task then fails.
+
+The outbox on storage is the record of what had to be sent, and a log beside it
+of what was accepted (:class:`AcceptedLog`).  A retried task or a repeated run
+sends only messages that the log lacks.  What an executor could not log before
+it died goes out twice: delivery is at least once, and ``message_id`` lets
+receivers tell copies apart.
 
 Factories are called on the executors as ``factory(partition_id, attempt)``
 and must be picklable.  Broker libraries are imported only inside the clients,
@@ -16,7 +20,6 @@ on the executors that use them.
 from __future__ import annotations
 
 import json
-import os
 import time
 import uuid
 from collections import Counter
@@ -25,11 +28,14 @@ from dataclasses import dataclass
 from typing import Protocol
 
 import pandas as pd
+from pyarrow.fs import FileSelector
 from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.sinks.fs import shared_folder
+
 
 class DeliveryFailed(RuntimeError):
     """The broker did not accept a message."""
@@ -63,8 +69,54 @@ class RateLimit:
         self.next_at = now + self.interval * n
 
 
-def publish_partition(rows, client: Client, batch_size: int = 10, per_second: float | None = None) -> Counter:
-    """Send ``(destination, payload, message_id)`` rows through one client; return the count per destination."""
+#: Accepted ids in one file of the log; on storage that shows files only once they are closed, as many may be lost with an executor.
+LOG_IDS = 1000
+
+
+class AcceptedLog:
+    """Ids of accepted messages, as text files in a folder shared by all executors.
+
+    Each task of a delivery has a folder of its own, where it finds what its
+    earlier attempts sent.
+    """
+
+    def __init__(self, folder: str):
+        self.fs, self.base = shared_folder(folder)
+        self.fs.create_dir(self.base, recursive=True)
+        self.sent: set[str] = set()
+        for file in self.fs.get_file_info(FileSelector(self.base)):
+            with self.fs.open_input_stream(file.path) as stream:
+                self.sent.update(stream.read().decode("utf-8").split("\n")[:-1])
+        self.handle, self.held = None, 0
+
+    def add(self, ids: list[str | None]) -> None:
+        if self.handle is None:
+            self.handle = self.fs.open_output_stream(f"{self.base}/{uuid.uuid4().hex}.txt")
+        self.handle.write("".join(f"{i}\n" for i in ids).encode("utf-8"))
+        self.handle.flush()
+        self.held += len(ids)
+        if self.held >= LOG_IDS:
+            self.close()
+
+    def close(self) -> None:
+        if self.handle is not None:
+            self.handle.close()
+        self.handle, self.held = None, 0
+
+
+def read_accepted(spark: SparkSession, log: str) -> DataFrame:
+    """The ``message_id`` of every message in a log, each once."""
+    try:
+        return spark.read.option("recursiveFileLookup", "true").text(log).select(F.col("value").alias("message_id")).distinct()
+    except AnalysisException:  # nothing was sent yet
+        return spark.createDataFrame([], "message_id string")
+
+
+def publish_partition(rows, client: Client, batch_size: int = 10, per_second: float | None = None, log: AcceptedLog | None = None) -> Counter:
+    """Send ``(destination, payload, message_id)`` rows through one client; return the count per destination.
+
+    With a log, rows that it has are passed over, and accepted ones are added.
+    """
     limit = RateLimit(per_second)
     size = 1 if per_second else batch_size
     pending: dict[str, list[tuple[str, str | None]]] = {}
@@ -74,9 +126,13 @@ def publish_partition(rows, client: Client, batch_size: int = 10, per_second: fl
         if batch := pending.pop(destination, None):
             limit.wait(len(batch))
             client.send(destination, [body for body, _ in batch], [i for _, i in batch])
+            if log:
+                log.add([i for _, i in batch])
             sent[destination] += len(batch)
 
     for row in rows:
+        if log and row.message_id in log.sent:
+            continue
         pending.setdefault(row.destination, []).append((row.payload, getattr(row, "message_id", None)))
         if len(pending[row.destination]) >= size:
             flush(row.destination)
@@ -85,8 +141,17 @@ def publish_partition(rows, client: Client, batch_size: int = 10, per_second: fl
     return sent
 
 
-def _deliver_threaded(rows, open_client, connections: int, batch_size: int, per_second: float | None) -> Counter:
-    """Deal rows round-robin to ``connections`` clients, each on its own thread."""
+def _deliver(rows, client: Client, log: AcceptedLog | None, batch_size: int, per_second: float | None) -> Counter:
+    try:
+        return publish_partition(rows, client, batch_size, per_second, log)
+    finally:
+        client.close()
+        if log:
+            log.close()
+
+
+def _deliver_threaded(rows, open_client, connections: int, batch_size: int, per_second: float | None, open_log=lambda index: None) -> Counter:
+    """Deal rows round-robin to ``connections`` clients, each on its own thread and with its own log."""
     import queue
     import threading
 
@@ -104,11 +169,7 @@ def _deliver_threaded(rows, open_client, connections: int, batch_size: int, per_
             ended = True
 
         try:
-            client = open_client(index)
-            try:
-                counts.append(publish_partition(rows_left(), client, batch_size, per_second))
-            finally:
-                client.close()
+            counts.append(_deliver(rows_left(), open_client(index), open_log(index), batch_size, per_second))
         except BaseException as exc:
             failures.append(exc)
             while not ended and q.get() is not done:  # the feeding side must not wait for a dead connection
@@ -135,9 +196,13 @@ def publish_outbox(
     per_second: float | None = None,
     connections_per_task: int = 1,
     queues: Sequence[str] = (),
+    log: str | None = None,
 ) -> dict[str, int]:
     """Deliver the outbox rows; return the number of messages sent to each destination.
 
+    ``log`` is a folder that keeps the ids of accepted messages.  Rows whose
+    ``message_id`` it has are not sent again; with a log every row needs an id.
+
     Every connection first declares ``queues``.  With a rate limit,
     ``connections_per_task`` connections (each with its own limit and client
     id) share a task's rows, so throughput grows with connections rather than
@@ -145,6 +210,9 @@ def publish_outbox(
     """
     message_id = F.col("message_id") if "message_id" in outbox.columns else F.lit(None)
     rows = outbox.select("destination", "payload", message_id.cast("string").alias("message_id"))
+    delivery = f"{log}/{uuid.uuid4().hex[:12]}"
+    if log:
+        rows = rows.join(read_accepted(outbox.sparkSession, log), "message_id", "left_anti")
 
     def deliver(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ctx = TaskContext.get()
@@ -157,15 +225,15 @@ def publish_outbox(
                 client.declare(queues)
             return client
 
+        def keep(i: int) -> AcceptedLog | None:
+            return AcceptedLog(f"{delivery}/{pid}") if log else None
+
         if connections_per_task <= 1:
-            client = connect(0)
-            try:
-                sent = publish_partition(messages, client, batch_size, per_second)
-            finally:
-                client.close()
+            sent = _deliver(messages, connect(0), keep(0), batch_size, per_second)
         else:
-            sent = _deliver_threaded(messages, connect, connections_per_task, batch_size, per_second)
-        yield pd.DataFrame({"destination": list(sent.keys()), "sent": list(sent.values())}).astype({"sent": "int64"})
+            sent = _deliver_threaded(messages, connect, connections_per_task, batch_size, per_second, keep)
+        if sent:  # a frame without rows has no text column
+            yield pd.DataFrame({"destination": list(sent.keys()), "sent": list(sent.values())})
 
     sent = rows.mapInPandas(deliver, "destination string, sent long")
     return {r.destination: r.sent for r in sent.groupBy("destination").agg(F.sum("sent").alias("sent")).collect()}
@@ -180,21 +248,11 @@ class FolderClient:
     A dry-run transport: each connection writes one file
     ``<folder>/part-<partition>-<attempt>-<id>.jsonl`` with one object
     ``{"destination": ..., "body": ..., "message_id": ...}`` per message.  Once
-    queues are declared it refuses other destinations, as a broker would.  The
-    folder may be a local or mounted path or an object-store URI that Arrow's
-    file systems open (``s3a://`` is read as ``s3://``).
+    queues are declared it refuses other destinations, as a broker would.
     """
 
     def __init__(self, folder: str, partition_id: int, attempt: int):
-        from pyarrow import fs
-
-        uri = "s3://" + folder[len("s3a://") :] if folder.startswith("s3a://") else folder
-        if uri.startswith("file:"):
-            uri = uri[len("file:") :]
-        if "://" in uri:
-            self.fs, base = fs.FileSystem.from_uri(uri)
-        else:
-            self.fs, base = fs.LocalFileSystem(), os.path.abspath(uri)
+        self.fs, base = shared_folder(folder)
         self.fs.create_dir(base, recursive=True)
         self.path = f"{base.rstrip('/')}/part-{partition_id:05d}-{attempt}-{uuid.uuid4().hex[:8]}.jsonl"
         self.handle = None

@@ -13,6 +13,11 @@ broker's delete: a message is consumed once its micro-batch commits.
   appended per epoch and the reader keeps the smallest receive count.
 * :func:`start_error_counts` -- running count of distinct error messages per
   text, from a stream deduplicated on message id.
+
+Both keep a message id only for as long as the queue may deliver the message
+again.  Queues delete messages that are ``RETAINED`` old, so state covers that
+window behind the newest message and stays as large as the traffic of one
+window, however long the stream runs.  Receipts from before it are dropped.
 """
 
 from __future__ import annotations
@@ -23,6 +28,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from daybook.functions.records import RECORD_COLUMNS, decode_body
 from daybook.operators.queue import error_counts
+from daybook.session import state_on_disk
+
+#: The longest time that a queue keeps a message.
+RETAINED = "14 days"
 
 DECODED = ("message_id", "received_at", *RECORD_COLUMNS)
 
@@ -62,17 +71,21 @@ def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/quarantine").select("message_id", "receive_count", "queue_name", "reason")
 
 
-def first_receipt_stream(stream: DataFrame) -> DataFrame:
-    """Streaming aggregation: per message id, the receipt with the smallest count."""
+def first_receipt_stream(stream: DataFrame, retained: str = RETAINED) -> DataFrame:
+    """Streaming aggregation: per message id, the receipt with the smallest count.
+
+    All receipts of a message have its ``sent_at``, by which state expires.
+    """
     first = F.min_by(F.struct("receive_count", "received_at", "body"), F.struct("receive_count", "received_at"))
-    return stream.groupBy("message_id").agg(first.alias("r")).select(
+    return stream.withWatermark("sent_at", retained).groupBy("message_id", "sent_at").agg(first.alias("r")).select(
         "message_id", "r.receive_count", "r.received_at", "r.body"
     )
 
 
-def start_dedupe(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_dedupe(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True, retained: str = RETAINED) -> StreamingQuery:
     """Keep each message once; updated keys appended per epoch under ``out``."""
-    firsts = first_receipt_stream(stream)
+    state_on_disk(stream.sparkSession)
+    firsts = first_receipt_stream(stream, retained)
     writer = (
         firsts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
@@ -90,14 +103,15 @@ def read_deduped(spark: SparkSession, out: str) -> DataFrame:
     return decoded.select("message_id", "received_at", *[F.col(f"d.{c}").alias(c) for c in RECORD_COLUMNS])
 
 
-def start_error_counts(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_error_counts(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True, retained: str = RETAINED) -> StreamingQuery:
     """Running error counts per text, written under ``out/epoch=N`` per trigger.
 
     Messages are deduplicated on message id (all receipts of one id carry
     the same body) before decoding and counting; the state store keeps the
-    seen ids and the counts across restarts.
+    ids seen within ``retained`` and the counts across restarts.
     """
-    once = stream.dropDuplicates(["message_id"])
+    state_on_disk(stream.sparkSession)
+    once = stream.withWatermark("sent_at", retained).dropDuplicates(["message_id", "sent_at"])
     decoded = once.withColumn("d", decode_body("body")).where("d.decoded").select(
         *[F.col(f"d.{c}").alias(c) for c in RECORD_COLUMNS]
     )

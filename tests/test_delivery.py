@@ -13,6 +13,7 @@ from batches import DAY, frames, golden_rows, golden_tables
 from daybook.jobs import quarantine_invalid_rows
 from daybook.plans.daily_job import backfill, rerun_reuploaded
 from daybook.plans.profile_runs import item_led_results, matched_results, read_outbox, received_records, run_profile
+from daybook.sinks.day_results import read_days
 from daybook.sinks.publish import DeliveryFailed, FolderClientFactory, SqsClient, publish_outbox, read_delivered
 from daybook.sources.tables import DailyTables
 
@@ -91,7 +92,7 @@ def test_reuploaded_day_replaces_its_results(spark, scratch):
     events = spark.createDataFrame(uploads, "bucket string, event_id string, event_name string, event_time timestamp, object_key string, sequencer string, size_bytes long")
     [row] = rerun_reuploaded(golden_tables(spark), events, scratch).collect()
     assert (row.status, row.summary_rows_before, row.summary_rows, row.error_rows_before, row.error_rows) == ("done", 1, 3, 7, 4)
-    assert spark.read.parquet(f"{scratch}/summary").count() == 3
+    assert read_days(spark, scratch, "summary").count() == 3
 
 
 def test_validation_writes_every_row_once(spark, scratch):

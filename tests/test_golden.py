@@ -8,6 +8,7 @@ import pytest
 
 from daybook.plans import errors, summaries
 from daybook.plans.daily_job import backfill, deployed_results
+from daybook.sinks.day_results import read_days
 from daybook.sources.tables import DailyTables
 
 from batches import DAY, LANDED, frames, golden_rows, golden_tables
@@ -111,11 +112,11 @@ def test_backfill_statuses_and_idempotent_rerun(spark, scratch):
         dt.date(2023, 4, 16): ("failed", [], 0, 0),
         dt.date(2023, 4, 17): ("incomplete", ["items"], 0, 0),
     }
-    written = spark.read.parquet(f"{scratch}/summary")
+    written = read_days(spark, scratch, "summary")
     before = sorted(map(tuple, written.collect()))
     second = {r.batch_date: (r.status, r.missing, r.summary_rows, r.error_rows) for r in backfill(t, scratch).collect()}
     assert second == first
-    assert sorted(map(tuple, spark.read.parquet(f"{scratch}/summary").collect())) == before
+    assert sorted(map(tuple, read_days(spark, scratch, "summary").collect())) == before
 
 
 def test_outbox_envelopes(spark):

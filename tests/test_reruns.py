@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from daybook.functions.records import decode_body
-from daybook.plans.daily_job import write_day_partitions
+from daybook.sinks.day_results import write_day_partitions
 from daybook.sinks.publish import _deliver_threaded
 from daybook.sources.tables import read_daily_tables, read_table_stream
 

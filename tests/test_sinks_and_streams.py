@@ -11,6 +11,7 @@ from pyspark.sql import Row
 
 from daybook.plans.consumed import merge_consumed_summaries
 from daybook.plans.daily_job import deployed_results
+from daybook.sinks.day_results import read_days
 from daybook.sinks.json_files import read_json_records, write_json_records
 from daybook.sinks.publish import FolderClientFactory, RateLimit, publish_outbox, publish_partition
 from daybook.sources.csv_files import read_batch_tables, scan_csv_strings
@@ -198,10 +199,10 @@ def test_daily_run_failures_and_idempotent_rerun(spark, scratch):
     with pytest.raises(ValueError):
         run_daily_batch(spark, landing, f"{scratch}/out", [DAY], transport="fax")
     first = sorted(map(tuple, run_daily_batch(spark, landing, f"{scratch}/out", [DAY], "sqs", FolderClientFactory(f"{scratch}/sent")).collect()))
-    summary = sorted(map(tuple, spark.read.parquet(f"{scratch}/out/summary").collect()))
+    summary = sorted(map(tuple, read_days(spark, f"{scratch}/out", "summary").collect()))
     again = sorted(map(tuple, run_daily_batch(spark, landing, f"{scratch}/out", [DAY], "sqs", FolderClientFactory(f"{scratch}/sent")).collect()))
     assert first == again == [(DAY, "sqs", "order-results", 7)]
-    assert sorted(map(tuple, spark.read.parquet(f"{scratch}/out/summary").collect())) == summary
+    assert sorted(map(tuple, read_days(spark, f"{scratch}/out", "summary").collect())) == summary
     # a bad price on an item of a known customer's order aborts the day
     with open(f"{landing}/items_{DAY.strftime('%d%m%Y')}.csv", "a", encoding="utf-8") as fh:
         fh.write('99,O1,thing,1,12abc\n')
