@@ -591,6 +591,21 @@ def restated_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     return summaries.restated_summary(read_daily_tables(spark, root))
 
 
+def stored_summaries(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The three profiles' summaries from a store that computes only new and changed days.
+
+    ``store`` keeps the summaries and the index of the tables between runs; by
+    default it is a new folder, so that every day is computed.
+    """
+    from daybook.plans.stored_summaries import read_summaries, refresh
+    from daybook.session import run_folder
+    from daybook.sources.day_index import DayIndex
+
+    store = store or run_folder(spark, "summaries")
+    refresh(DayIndex(spark, root, f"{store}/index"), f"{store}/days")
+    return read_summaries(spark, f"{store}/days")
+
+
 def resend_undelivered_messages(spark: SparkSession, root: str) -> DataFrame:
     """Send again what never reached its queue intact, through a dry-run folder client."""
     from daybook.operators.queue import undelivered
