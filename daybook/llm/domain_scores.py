@@ -34,6 +34,8 @@ BACKOFF = 20.0
 #: Tokens and documents that a task holds before it deals them out, and tokens of one share.
 CHUNK_TOKENS, CHUNK_DOCS, SHARE_TOKENS = 1 << 20, 1 << 16, 1 << 20
 LEAST_SHARES = 256
+#: Target documents up to which their ids are sent to every task; more are joined.
+SENT_IDS = 2_000_000
 
 #: A token with a rare word: its document in the chunk, the other word of the pair with the flags below, and the rare word.
 TOKEN = np.dtype([("doc", "<u2"), ("other", "<u4"), ("word", "<u8")])
@@ -137,15 +139,22 @@ def _sums_of_share(tokens: np.ndarray, chunk: np.ndarray, smoothing: Smoothing,
     return place, np.bincount(at, value)
 
 
+def _flagged(docs: DataFrame, target: DataFrame) -> DataFrame:
+    """Ids, texts and whether each document is in the target; texts are read in place unless the target is very large."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    ids = saved(target.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(True).alias("in_target")), "target")
+    few = ids.count() <= SENT_IDS
+    flagged = texts.join(F.broadcast(ids) if few else ids, "doc_id", "left").withColumn("in_target", F.coalesce("in_target", F.lit(False)))
+    return flagged if few else saved(flagged, "flagged")
+
+
 def domain_scores(docs: DataFrame, target: DataFrame, size: int = FREQUENT) -> DataFrame:
     """Rows (doc_id, n_tokens, score) for each row of ``docs``, for models fitted on all of them.
 
     ``target`` holds each doc_id of the target domain once.  A text without
     words has no score; without target documents every score is 0.
     """
-    flagged = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    flagged = flagged.join(target.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(True).alias("in_target")), "doc_id", "left")
-    texts = flagged.select("doc_id", "text", F.coalesce("in_target", F.lit(False)).alias("in_target"))
+    texts = _flagged(docs, target)
     frequent, n_words = frequent_words(docs, size)
     corpus, domain = _counts(texts, frequent, size)
     smoothing = Smoothing(corpus.sum(), domain.sum(), max(n_words, 1))
