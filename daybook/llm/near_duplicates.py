@@ -9,8 +9,12 @@ node with more than ``NODE`` classes branches again, on one further minwise
 token or, for every third node, on two.  Two sets of similarity s take the same
 branch with probability s, so with 4/3 branches on average sets below the
 threshold part quickly, similar ones stay together in some branch, and even a
-group of like sets hardly grows.  Small nodes are compared exhaustively: first by
-their minwise signatures, then, for what may be similar, on the full sets.
+group of like sets hardly grows.
+
+Nodes are compared exhaustively: first by their minwise signatures, then, for
+what may be similar, on the full sets.  Branching can part two similar sets for
+good, so it is left to nodes of over ``MANY`` times ``NODE`` classes; smaller ones
+are dealt into parts, and every two parts are compared in a task of their own.
 """
 
 from __future__ import annotations
@@ -33,9 +37,11 @@ SHINGLE = 5
 PERCENT = 75
 #: A link at the threshold is missed by all trees with probability 1 in a million at the roots, and 1 in 1,000 after two more branchings.
 TREES = 10
-#: Most classes that one task compares with each other.
-NODE = 2048
-#: Branchings after the root; what is still large then is compared in parts that share a hub.
+#: Most classes of a part, and most shingles; a task holds two parts.
+NODE, SHINGLES = 2048, 1 << 23
+#: Parts up to which a node is compared whole.
+MANY = 16
+#: Branchings after the root; nodes that are still large then are compared whole as well.
 DEPTH = 6
 SIGNATURE = 64
 #: Signatures that agree in fewer places (4.6 standard deviations below the threshold) are no candidates.
@@ -188,31 +194,34 @@ def exact_links(keys: list[bytes], texts: list[bytes]) -> list[tuple[bytes, byte
     return _stars(keys, linked)
 
 
-def _small_nodes(classes: DataFrame, node_size: int, depth: int) -> DataFrame:
-    """(node, key) rows of all nodes with 2 to ``node_size`` classes, after branching the larger ones."""
+def _dealt(rows: DataFrame, parts: Column) -> DataFrame:
+    """Deal the classes of each (node, key) into ``parts`` parts; each two parts of a node become a node."""
+    dealt = rows.select("node", "key", parts.cast("long").alias("parts")).withColumn("own", F.pmod(F.xxhash64("key", "node"), "parts"))
+    other = F.when(F.col("parts") == 1, F.array(F.lit(0).cast("long"))).otherwise(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    pairs = dealt.withColumn("other", F.explode(other)).where("parts = 1 OR own <> other")
+    return pairs.select(F.when(F.col("parts") == 1, F.col("node")).otherwise(F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other"))).alias("node"), "key")
+
+
+def _small_nodes(classes: DataFrame, node_size: int, many: int, depth: int) -> DataFrame:
+    """(node, key) rows of all nodes to compare, after branching the largest and dealing out large ones."""
     rows, leaves = saved(_branches(classes.select("key", "signature"), TREES), "nodes"), []
+    parts = F.ceil(F.col("n") / node_size)
     for level in range(depth + 1):
-        sizes = rows.groupBy("node").agg(F.count("*").alias("n"), F.min("key").alias("hub")).where("n > 1")
+        sizes = rows.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
         rows = saved(rows.join(sizes, "node"), "nodes")
-        leaves.append(rows.where(F.col("n") <= node_size).select("node", "key"))
-        large = rows.where(F.col("n") > node_size)
+        last = F.lit(level == depth)
+        leaves.append(_dealt(rows.where(last | (parts <= many)), parts))
+        large = rows.where(~last & (parts > many))
         if large.isEmpty():
             break
-        if level == depth:
-            parts = F.ceil(2 * F.col("n") / node_size)
-            node = lambda part: F.xxhash64("node", part.cast("long")).alias("node")
-            leaves.append(large.select(node(F.pmod(F.xxhash64("key", "node"), parts)), "key"))
-            hubs = large.select("node", "n", "hub").distinct()
-            leaves.append(hubs.select("node", "hub", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part")).select(node(F.col("part")), F.col("hub").alias("key")))
-        else:
-            rows = saved(_branches(large.join(classes, "key").select("key", "signature", "node")), "nodes")
+        rows = saved(_branches(large.join(classes, "key").select("key", "signature", "node")), "nodes")
     out = leaves[0]
     for more in leaves[1:]:
         out = out.unionByName(more)
     return out.distinct() if len(leaves) > 1 else out
 
 
-def near_duplicates(docs: DataFrame, node_size: int = NODE, depth: int = DEPTH) -> DataFrame:
+def near_duplicates(docs: DataFrame, node_size: int = NODE, many: int = MANY, depth: int = DEPTH) -> DataFrame:
     """Component of each document (doc_id, text) under links of at least 75 percent similarity.
 
     Returns one row per input row: doc_id, n_shingles, component_id (the
@@ -220,27 +229,26 @@ def near_duplicates(docs: DataFrame, node_size: int = NODE, depth: int = DEPTH)
     Documents without words are linked with nothing.  Rows that repeat a
     doc_id share its component if they share the text; a null doc_id is never
     the smallest unless a component has no other, and then it is kept.
-
-    In a group of more than ``node_size`` similar documents that ``depth``
-    branchings don't split, documents are compared in random parts and with
-    the group's hub, in every tree.
     """
     sketch = saved(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text")).select("doc_id", _sketched(F.col("text")).alias("s")).select("doc_id", "s.*"), "sketches")
     named = sketch.where("key IS NOT NULL")
     first = saved(named.groupBy("key").agg(F.min("doc_id").alias("first_id")), "classes")
     classes = saved(
-        named.join(first.where("first_id IS NOT NULL"), "key").where("doc_id = first_id").select("key", "signature", "first_id").dropDuplicates(["key"]), "classes"
+        named.join(first.where("first_id IS NOT NULL"), "key").where("doc_id = first_id").select("key", "signature", "n_shingles", "first_id").dropDuplicates(["key"]), "classes"
     )
 
-    nodes = saved(_small_nodes(classes, node_size, depth), "nodes")
+    nodes = saved(_small_nodes(classes, node_size, many, depth), "nodes")
     likely = components(_in_groups(nodes.join(classes, "key").select("node", "key", "signature"), "node", likely_links))
 
     # families of classes that may be similar: small ones are compared whole, large ones node by node
     sizes = likely.groupBy("root").agg(F.count("*").alias("n"))
     families = saved(likely.join(sizes, "root"), "families")
-    whole = families.where(F.col("n") <= node_size).select(F.xxhash64("root").alias("group"), "key")
-    split = nodes.join(families.where(F.col("n") > node_size), "key").select(F.xxhash64("node", "root").alias("group"), "key")
-    groups = whole.unionByName(split).join(classes.select("key", F.col("first_id").alias("doc_id")), "key")
+    whole = families.where(F.col("n") <= node_size).select(F.xxhash64("root").alias("node"), "key")
+    split = nodes.join(families.where(F.col("n") > node_size), "key").select(F.xxhash64("node", "root").alias("node"), "key")
+    groups = saved(whole.unionByName(split).join(classes.select("key", "n_shingles", F.col("first_id").alias("doc_id")), "key"), "groups")
+    heavy = groups.groupBy("node").agg(F.ceil(F.sum("n_shingles") / SHINGLES).alias("parts")).where("parts > 1")
+    parts = F.coalesce("parts", F.lit(1).cast("long"))
+    groups = _dealt(groups.join(heavy, "node", "left"), parts).withColumnRenamed("node", "group").join(groups.select("key", "doc_id").distinct(), "key")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     links = components(_in_groups(texts.join(groups, "doc_id").select("group", "key", "text"), "group", exact_links))
 

@@ -92,14 +92,28 @@ def test_near_duplicates_equal_brute_force(spark):
     got = near_duplicates.near_duplicates(docs).collect()
     assert {r.doc_id: r.component_id for r in got} == _components(rows)
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
-    # nodes of five classes make the tree branch and the large family be compared node by node
-    small = near_duplicates.near_duplicates(docs, node_size=5, depth=2).collect()
+    # nodes of five classes are dealt into parts, and branch where that makes more than three
     want = _components(rows)
+    assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs, node_size=5).collect()} == want
+    small = near_duplicates.near_duplicates(docs, node_size=5, many=3, depth=2).collect()
     assert all(want[r.component_id] == want[r.doc_id] for r in small)
     assert sum(r.component_id != want[r.doc_id] for r in small) <= 5
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_no_link_is_lost_in_a_large_group(spark, monkeypatch):
+    """Pairs of copies in a group whose other members are alike, but just under the threshold."""
+    rng, rows = random.Random(7), []
+    common = _words(rng, 480, 10**6)
+    for pair in range(300):
+        own = _words(rng, 18, 10**9)
+        for _ in range(2):
+            rows.append((len(rows), " ".join(common + own + _words(rng, 66, 10**9))))
+    monkeypatch.setattr(near_duplicates, "SHINGLES", 20_000)
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, DOCS), node_size=32).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in range(600)}
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 160)] + [(7, 7)]
     got = components(spark.createDataFrame(edges, "a long, b long"))
@@ -215,7 +229,8 @@ def _domain_scores(texts, target):
 
 
 @pytest.mark.parametrize("size", [2, 5, 500])
-def test_domain_scores_know_every_word(spark, size):
+def test_domain_scores_know_every_word(spark, monkeypatch, size):
+    monkeypatch.setattr(domain_scores, "SENT_IDS", 0 if size == 5 else 100)  # joined or sent
     rng = random.Random(6)
     texts = [" ".join(_words(rng, rng.randrange(1, 60), 5 + 10 * (i % 9))) for i in range(80)] + ["Only here", "only HERE twice"]
     docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
