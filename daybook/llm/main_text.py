@@ -22,10 +22,12 @@ from pyspark.sql import functions as F
 RAW = frozenset("script style iframe textarea title".split())
 SKIPPED = RAW | frozenset("template noscript svg object canvas select button".split())
 #: Elements that don't end a text block.
-INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark picture q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements, and words in class, id and role, that mark page furniture and the article.
-FURNITURE_TAGS = frozenset("nav header footer aside form menu dialog fieldset".split())
+FURNITURE_TAGS = frozenset("nav header footer aside menu dialog fieldset".split())
+#: A form that holds one of these lays out the page; any other is furniture.
+PAGE_PARTS = frozenset("article main h1 nav header footer".split())
 FURNITURE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|gdpr|header|masthead|menu|modal|nav|navbar|"
     r"navigation|newsletter|notice|pagination|popup|promo|promoted|related|replies|respond|search|share|sharing|sidebar|social|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])", re.I
@@ -41,6 +43,9 @@ LABELLED = (
     (62, 0.00, 8, 0.00, 45, 0.02, 1, 0, 1), (45, 0.02, 62, 0.00, 1, 0.00, 1, 0, 1), (1, 0.00, 45, 0.02, 30, 0.00, 1, 0, 1), (8, 0.00, 4, 1.00, 62, 0.00, 1, 0, 1),
     (30, 0.00, 1, 0.00, 9, 0.10, 1, 0, 1), (3, 0.00, 30, 0.00, 2, 0.00, 1, 0, 1), (2, 1.00, 40, 0.00, 25, 0.00, 1, 0, 1), (12, 0.40, 55, 0.00, 18, 0.00, 1, 0, 1),
     (5, 0.00, 0, 0.00, 0, 0.00, 1, 0, 1), (140, 0.01, 6, 0.00, 90, 0.00, 1, 0, 1),
+    # paragraphs and headings of an article that are links, or mostly so
+    (1, 1.00, 50, 0.00, 60, 0.00, 1, 0, 1), (6, 1.00, 3, 0.00, 4, 0.00, 1, 0, 1), (9, 1.00, 0, 0.00, 12, 1.00, 1, 0, 1), (15, 0.80, 9, 1.00, 0, 0.00, 1, 0, 1), (4, 1.00, 2, 1.00, 2, 1.00, 1, 0, 1),
+    (1, 0.00, 7, 1.00, 0, 0.00, 1, 0, 1), (1, 0.00, 1, 1.00, 6, 0.00, 1, 0, 1), (2, 0.00, 0, 0.00, 6, 1.00, 1, 0, 1), (1, 0.00, 9, 1.00, 5, 1.00, 1, 0, 1), (3, 0.00, 2, 1.00, 20, 0.00, 1, 0, 1),
     # the same in pages that don't name their article
     (58, 0.00, 7, 0.00, 41, 0.03, 0, 0, 1), (41, 0.03, 58, 0.00, 77, 0.00, 0, 0, 1), (77, 0.00, 41, 0.03, 12, 0.00, 0, 0, 1), (12, 0.00, 77, 0.00, 35, 0.00, 0, 0, 1),
     (7, 0.00, 3, 1.00, 58, 0.00, 0, 0, 1), (25, 0.08, 35, 0.00, 3, 0.00, 0, 0, 1), (3, 0.00, 25, 0.08, 44, 0.00, 0, 0, 1), (18, 0.00, 0, 0.00, 0, 0.00, 0, 0, 1),
@@ -62,17 +67,18 @@ _ENDS = {tag: re.compile(rf"</{tag}\s*>" if tag in RAW else rf"<(?P<close>/?){ta
 #: Page elements that can't stand in a drawing, which ends before them, and the one that holds such elements.
 _NOT_DRAWN = re.compile(r"<(?:/?(?:body|div|article|main|section)|p|h[1-6]|ul|ol|dl|table|pre|blockquote|header|footer|nav|aside)(?=[\s/>])", re.I)
 _FOREIGN = re.compile(r"<foreignobject\b", re.I)
-#: Names like has-sidebar describe the layout around an element, not the element.
-_LAYOUT = re.compile(r"\b(?:has|with|without|no)[-_][\w-]+", re.I)
+#: Names like has-sidebar describe the layout around an element, tag-cookies its topic, and entry-header holds the article's own title.
+_NOT_NAMES = re.compile(r"(?<![\w-])(?:(?:has|with|without|no|tag|category|cat|topic)[-_][\w-]+|(?:entry|post|article|story)[-_]header(?![\w-]))", re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
 @dataclass
 class Block:
-    """Text between two block-level tags."""
+    """Text between two block-level tags; ``form`` lists the parts of a page in the form around it."""
 
     in_article: bool
     in_furniture: bool
+    form: list[str] | None = None
     parts: list[str] = field(default_factory=list)
     linked: list[str] = field(default_factory=list)
 
@@ -80,25 +86,45 @@ class Block:
         return " ".join("".join(self.parts).split())
 
 
-def _end_of_skipped(page: str, tag: str, at: int) -> int:
-    """Where an element of :data:`SKIPPED` ends whose content starts ``at``; there, if it is never closed."""
-    if tag in RAW:
-        end = _ENDS[tag].search(page, at)
-        return end.end() if end else len(page)
-    depth, found = 1, at
-    for m in _ENDS[tag].finditer(page, at):
-        if m["close"]:
-            depth -= 1
-        elif tag in ("button", "select"):  # these don't nest
-            break
-        elif not m[0].endswith("/>"):
-            depth += 1
-        if not depth:
-            found = m.end()
-            break
-    if tag == "svg" and (page_goes_on := _NOT_DRAWN.search(page, at, found if found > at else len(page))) and not _FOREIGN.search(page, at, page_goes_on.start()):
-        return page_goes_on.start()
-    return found
+class _Skips:
+    """Where the elements of :data:`SKIPPED` of one page end; each part of the page is searched once."""
+
+    def __init__(self, page: str) -> None:
+        self.page, self.ends, self.ahead = page, {}, {}
+
+    def _next(self, pattern: re.Pattern, at: int) -> re.Match | None:
+        """The first match from ``at`` on, which never moves back."""
+        found = self.ahead.get(pattern, at)
+        if found == at or found and found.start() < at:
+            found = self.ahead[pattern] = pattern.search(self.page, at)
+        return found
+
+    def _closed(self, tag: str, at: int) -> dict[int, int]:
+        """For each element of this kind from ``at`` on that is closed: where its content starts, and its end."""
+        opened, ends = [at], {}
+        for m in _ENDS[tag].finditer(self.page, at):
+            if m["close"]:
+                if opened:
+                    ends[opened.pop()] = m.end()
+            elif not m[0].endswith("/>"):
+                if tag in ("button", "select"):  # these don't nest
+                    opened.clear()
+                opened.append(m.end())
+        return ends
+
+    def end(self, tag: str, at: int) -> int:
+        """End of the element whose content starts ``at``; there, if it is never closed."""
+        if tag in RAW:
+            end = self._next(_ENDS[tag], at)
+            return end.end() if end else len(self.page)
+        if tag not in self.ends:
+            self.ends[tag] = self._closed(tag, at)
+        found = self.ends[tag].get(at, at)
+        if tag == "svg":
+            page_goes_on, foreign = self._next(_NOT_DRAWN, at), self._next(_FOREIGN, at)
+            if page_goes_on and (found == at or page_goes_on.start() < found) and not (foreign and foreign.start() < page_goes_on.start()):
+                return page_goes_on.start()
+        return found
 
 
 def text_blocks(page: str | None) -> list[Block]:
@@ -108,7 +134,8 @@ def text_blocks(page: str | None) -> list[Block]:
     that nothing opened is passed over.
     """
     page, blocks, at, link = page or "", [], 0, 0
-    opened: list[tuple[str, bool, bool]] = []
+    skips = _Skips(page)
+    opened: list[tuple[str, bool, bool, list[str] | None]] = []
     block = Block(False, False)
 
     def add(raw: str) -> None:
@@ -133,7 +160,7 @@ def text_blocks(page: str | None) -> list[Block]:
         if tag in SKIPPED:
             block.parts.append(" ")
             if not m["close"] and not (tag == "svg" and m["attrs"].endswith("/")):
-                at = _end_of_skipped(page, tag, at)
+                at = skips.end(tag, at)
             continue
         if tag == "a":
             link = 0 if m["close"] else 1
@@ -145,12 +172,16 @@ def text_blocks(page: str | None) -> list[Block]:
                 del opened[depth:]
             link = 0
         elif tag not in VOID and not m["attrs"].endswith("/"):
-            names = _LAYOUT.sub("", " ".join(a or b or c for a, b, c in _NAMES.findall(m["attrs"])))
-            article, furniture = opened[-1][1:] if opened else (False, False)
+            names = _NOT_NAMES.sub("", " ".join(a or b or c for a, b, c in _NAMES.findall(m["attrs"])))
+            article, furniture, form = opened[-1][1:] if opened else (False, False, None)
             headline = tag == "header" and article  # an article's own header holds its title
             furniture = furniture or (tag in FURNITURE_TAGS and not headline) or tag not in ("body", "html") and bool(FURNITURE_NAMES.search(names))
             article = article or tag in ARTICLE_TAGS or tag not in ("body", "html") and bool(ARTICLE_NAMES.search(names))
-            opened.append((tag, article, furniture))
+            if tag == "form":
+                form = []
+            elif form is not None and tag in PAGE_PARTS:
+                form.append(tag)
+            opened.append((tag, article, furniture, form))
         cut()
     if at < len(page):
         add(page[at:])
@@ -163,7 +194,7 @@ def block_features(blocks: Sequence[Block]) -> np.ndarray:
     words = np.array([len(b.text().split()) for b in blocks], float)
     links = np.array([len("".join(b.linked).split()) for b in blocks], float) / np.maximum(words, 1)
     before, after = (lambda x: np.concatenate([[0.0], x[:-1]])), (lambda x: np.concatenate([x[1:], [0.0]]))
-    named = [[b.in_article for b in blocks], [b.in_furniture for b in blocks]]
+    named = [[b.in_article for b in blocks], [b.in_furniture or b.form == [] for b in blocks]]
     return np.column_stack([words, links, before(words), before(links), after(words), after(links), *np.array(named, float)])
 
 

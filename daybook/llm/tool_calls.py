@@ -89,12 +89,15 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     ``bad_json`` (not a JSON object) and ``bad_arguments``; ``errors`` names
     the arguments.  The record is canonical JSON: sorted names, no white space.
     Of several results for one call the first counts.  Calls without an id are
-    linked with nothing.
+    linked with nothing.  Of several schema rows for one parameter the first in
+    order of type counts, and rows without a tool or parameter say nothing.
+    Arguments that give a name twice are ``bad_json``.
     """
     first = results.groupBy("conv_id", "call_id").agg(F.min(F.struct("position", "content")).alias("result"))
-    tools = schemas.groupBy("name").agg(F.map_from_entries(F.collect_list(F.struct("parameter", F.struct("type", "required")))).alias("parameters"))
+    parameters = schemas.where("name IS NOT NULL AND parameter IS NOT NULL").groupBy("name", "parameter").agg(F.min(F.struct("type", F.coalesce("required", F.lit(False)).alias("required"))).alias("p"))
+    tools = parameters.select("name", "parameter", "p.*").groupBy("name").agg(F.map_from_entries(F.collect_list(F.struct("parameter", F.struct("type", "required")))).alias("parameters"))
     linked = calls.withColumn("called", F.lit(True)).join(first, ["conv_id", "call_id"], "full_outer").join(tools, "name", "left").join(ordering(calls), ["conv_id", "call_id"], "left")
-    parsed = linked.withColumn("given", F.from_json("arguments", "map<string,variant>")).withColumn("value", F.try_parse_json("arguments"))
+    parsed = linked.withColumn("value", F.try_parse_json("arguments")).withColumn("given", F.when(F.col("value").isNotNull(), F.from_json("arguments", "map<string,variant>")))
     errors = F.when(F.col("given").isNotNull() & F.col("parameters").isNotNull(), argument_errors(F.col("given"), F.col("parameters")))
     checked = parsed.withColumn("errors", F.coalesce(errors, F.array().cast("array<string>")))
     status = (

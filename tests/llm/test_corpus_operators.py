@@ -9,6 +9,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -269,6 +270,30 @@ def test_text_after_an_element_without_closing_tag(start):
     assert main_text.extract(page, main_text.block_classifier()) == "The first paragraph of it.\nAnd one more."
 
 
+@pytest.mark.parametrize(
+    ("page", "want"),
+    [
+        ('<article class="post tag-cookies"><h1>Baking</h1><p>We bake today.</p></article>', "Baking\nWe bake today."),
+        ('<div class="post category-search"><h1>Finding</h1><p>We look for it.</p></div>', "Finding\nWe look for it."),
+        ('<form action="/"><nav><a href=1>Home</a></nav><article><h1>A</h1><p>In a form around the page.</p></article></form>', "A\nIn a form around the page."),
+        ("<article><p>One.</p><p><a href=1>The whole paragraph is a link</a></p><p>Two.</p></article>", "One.\nThe whole paragraph is a link\nTwo."),
+        ('<article><div class="entry-header"><h1>Title</h1></div><p>Text.</p></article>', "Title\nText."),
+        ("<article><p>Before <img src=x> after.</p></article>", "Before after."),
+        ("<article><p>Text.</p><form><p>Your mail</p></form></article>", "Text."),
+        ('<article><p>Text.</p><div class="comment-list"><p>I think so too.</p></div></article>', "Text."),
+    ],
+)
+def test_articles_are_kept_whole(page, want):
+    assert main_text.extract(page, main_text.block_classifier()) == want
+
+
+@pytest.mark.parametrize("element", ["<svg>", "<button>", "<noscript>", "<svg></svg>", "<svg><foreignobject>", "<object><p>"])
+def test_long_pages_take_linear_time(element):
+    began = time.process_time()
+    main_text.text_blocks(element * (500_000 // len(element)))
+    assert time.process_time() - began < 5
+
+
 def test_derived_records_stay_linked(spark, scratch):
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nX-A: 1\r\n\r\n<p>Hello</p><p>you</p>"
     rows = [("<urn:uuid:1>", "http://a.example", "2023-04-03T00:00:00Z", bytearray(http)), (None, None, None, None)]
@@ -318,11 +343,12 @@ def test_tool_calls_are_linked_checked_and_ordered(spark):
         (1, 5, "e", "sub", "{}", []),
         (1, 6, "f", "add", '{"x": 1, "y": 1}', []),
         (1, 7, None, "add", None, None),
+        (1, 8, "g", "add", '{"x": 1, "x": 2, "y": 1}', []),
         (2, 0, "p", "add", '{"x": 1, "y": 1}', ["q"]),  # two calls that need each other
         (2, 1, "q", "add", '{"x": 1, "y": 1}', ["p"]),
     ]
-    results = [(1, 9, i, f"r{i}") for i in "abcde"] + [(1, 10, "a", "late"), (1, 11, "z", "lost"), (2, 5, "p", "1"), (2, 6, "q", "2")]
-    schemas = [("add", "x", "integer", True), ("add", "y", "number", True)]
+    results = [(1, 9, i, f"r{i}") for i in "abcdeg"] + [(1, 10, "a", "late"), (1, 11, "z", "lost"), (2, 5, "p", "1"), (2, 6, "q", "2")]
+    schemas = [("add", "x", "integer", True), ("add", "y", "number", True), ("add", "x", "integer", True), ("add", "x", "string", None), ("add", None, "string", True), (None, "x", "string", True)]
     tables = (
         spark.createDataFrame(calls, "conv_id long, position long, call_id string, name string, arguments string, needs array<string>"),
         spark.createDataFrame(results, "conv_id long, position long, call_id string, content string"),
@@ -332,9 +358,10 @@ def test_tool_calls_are_linked_checked_and_ordered(spark):
     status = {(r.conv_id, r.call_id): (r.status, r.errors) for r in got}
     assert status == {
         (1, "a"): ("bad_arguments", ["missing y"]), (1, "b"): ("ok", []), (1, "c"): ("bad_arguments", ["unknown z", "mistyped x"]), (1, "d"): ("bad_json", []),
-        (1, "e"): ("unknown_tool", []), (1, "f"): ("no_result", []), (1, None): ("no_result", []), (1, "z"): ("no_call", []),
+        (1, "e"): ("unknown_tool", []), (1, "f"): ("no_result", []), (1, None): ("no_result", []), (1, "g"): ("bad_json", []), (1, "z"): ("no_call", []),
         (2, "p"): ("unordered", []), (2, "q"): ("unordered", []),
     }
+    assert tool_calls.link_tool_calls(*[t.limit(0) for t in tables]).count() == 0
     order = [r.call_id for r in got if r.conv_id == 1]
     assert order.index("a") < order.index("b") < order.index("c")
     assert next(r.record for r in got if r.call_id == "b") == '{"arguments":{"x":1,"y":2},"id":"b","name":"add","result":"rb"}'
