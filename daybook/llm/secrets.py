@@ -2,10 +2,11 @@
 
 Known forms are found by pattern.  Other long strings go through a battery of
 randomness tests over the alphabet of their encoding: even use of the alphabet
-(chi-squared), number of runs above and below its middle, and correlation of
-neighbours.  Each test asks how unlikely its value is for ordinary text of the
-same length, so short strings, which prove little, need a better result; the
-false discoveries among all candidates are then held to a fixed rate.
+(chi-squared), number of runs of characters of one kind, and correlation of
+neighbours.  Each test asks how unlikely its value is for an ordinary string of
+the same length -- a path, or a name made of several words -- so short strings,
+which prove little, need a better result; the false discoveries among all
+candidates are then held to a fixed rate.
 
 Everything is built from Spark's own functions.
 """
@@ -38,16 +39,18 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 #: Expected share of ordinary strings among those reported as random.
 FALSE_DISCOVERIES = 0.01
 
-#: Encodings in order of preference: pattern of the whole string and symbols in order of their value.
+#: Encodings in order of preference: pattern of the whole string, symbols in order of their value, and how many in a row are of one kind.
 ENCODINGS = (
-    (r"[0-9]+", "0123456789"),
-    (r"[0-9a-f]+", "0123456789abcdef"),
-    (r"[0-9A-F]+", "0123456789ABCDEF"),
-    (r"[A-Z2-7]+=*", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
-    (r".+", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_"),
+    (r"[0-9]+", "0123456789", 5),
+    (r"[0-9a-f]+", "0123456789abcdef", 8),
+    (r"[0-9A-F]+", "0123456789ABCDEF", 8),
+    (r"[A-Z2-7]+=*", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 16),
+    (r".+", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_", 26),
 )
-#: Ordinary text in these alphabets: excess of the chi-squared value per symbol, share of places where a run ends, and correlation of neighbours.
-EXCESS, RUN_ENDS, CORRELATION = 2.0, 0.2, 0.35
+#: Mean of each figure over ordinary strings, and its spread at length 1: measured on 8,000 strings of source code and 16,000 names and paths made of words.
+EXCESS, RUN_ENDS, CORRELATION = (2.2, 4.5), (0.27, 0.34), (0.16, 0.7)
+#: Weight of the correlation, which says least.
+CORRELATION_WEIGHT = 0.3
 
 SPAN = "array<struct<start:int,kind:int,end:int,text:string>>"
 
@@ -85,9 +88,10 @@ def _unlikely(z: Column) -> Column:
 
 def randomness(value: Column) -> Column:
     """Chance that ordinary text of this length looks as random as ``value``."""
-    alphabet = F.lit(ENCODINGS[-1][1])
-    for pattern, symbols in reversed(ENCODINGS[:-1]):
-        alphabet = F.when(value.rlike(f"^{pattern}$"), F.lit(symbols)).otherwise(alphabet)
+    alphabet, kind = F.lit(ENCODINGS[-1][1]), F.lit(ENCODINGS[-1][2])
+    for pattern, symbols, of_kind in reversed(ENCODINGS[:-1]):
+        fits = value.rlike(f"^{pattern}$")
+        alphabet, kind = F.when(fits, F.lit(symbols)).otherwise(alphabet), F.when(fits, F.lit(of_kind)).otherwise(kind)
     body = F.regexp_replace(value, "=+$", "")
     n, k = F.char_length(body).cast("double"), F.char_length(alphabet).cast("double")
     codes = F.transform(F.split(body, ""), lambda c: (F.instr(alphabet, c) - 1).cast("double"))
@@ -96,18 +100,20 @@ def randomness(value: Column) -> Column:
     squares = F.aggregate(
         F.array_distinct(F.split(body, "")), F.lit(0.0), lambda a, c: a + F.pow(n - F.char_length(F.replace(body, c, F.lit(""))), F.lit(2.0))
     )
-    chi = squares * k / n - n
-    uneven = (k - 1 + EXCESS * n - chi) / F.sqrt(2 * (k - 1) + 4 * EXCESS * n)
+    uneven = (squares * k / n - n - (k - 1)) / n
 
     mean = F.aggregate(codes, F.lit(0.0), lambda a, c: a + c) / n
     pairs = F.zip_with(F.slice(codes, 1, F.size(codes) - 1), F.slice(codes, 2, F.size(codes) - 1), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
-    changes = F.aggregate(pairs, F.lit(0.0), lambda s, p: s + F.when((p["a"] < k / 2) != (p["b"] < k / 2), 1.0).otherwise(0.0))
-    runs = (changes - RUN_ENDS * (n - 1)) / F.sqrt(RUN_ENDS * (1 - RUN_ENDS) * (n - 1))
+    of_kind = lambda c: F.least(F.floor(c / kind), F.lit(2))
+    changes = F.aggregate(pairs, F.lit(0.0), lambda s, p: s + F.when(of_kind(p["a"]) != of_kind(p["b"]), 1.0).otherwise(0.0)) / (n - 1)
 
     spread = F.aggregate(codes, F.lit(0.0), lambda s, c: s + (c - mean) * (c - mean))
     product = F.aggregate(pairs, F.lit(0.0), lambda s, p: s + (p["a"] - mean) * (p["b"] - mean))
-    serial = F.when(spread > 0, (CORRELATION - F.abs(product / spread)) * F.sqrt(n)).otherwise(-F.sqrt(n))
-    return _unlikely((uneven + runs + serial) / F.sqrt(F.lit(3.0)))
+    serial = F.when(spread > 0, F.abs(product / spread)).otherwise(1.0)
+
+    beyond = lambda x, ordinary: (x - ordinary[0]) * F.sqrt(n) / ordinary[1]
+    total = beyond(changes, RUN_ENDS) - beyond(uneven, EXCESS) - CORRELATION_WEIGHT * beyond(serial, CORRELATION)
+    return _unlikely(total / F.sqrt(F.lit(2 + CORRELATION_WEIGHT**2)))
 
 
 def _discoveries(tested: DataFrame, rate: float) -> DataFrame:

@@ -331,6 +331,25 @@ def test_secret_spans_equal_the_patterns(spark):
     assert secrets.find_secrets(docs.limit(0)).count() == 0
 
 
+def test_ordinary_names_are_not_taken_for_keys(spark):
+    """Paths and names of several words, among made-up random keys of 32 characters."""
+    rng = random.Random(8)
+    words = re.findall(r"[a-z]{3,9}", " ".join(m.__doc__ or "" for m in (random, re, os, math, np)).lower())
+    symbols = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+    ordinary = []
+    for join in ("/{}".format, "-{}".format, lambda w: w.capitalize(), "_{}".format):
+        for _ in range(450):
+            name = rng.choice(words)
+            while len(name) < 20 + rng.randrange(20):
+                name += join(rng.choice(words))
+            ordinary.append(name)
+    keys = ["".join(rng.choices(symbols, k=32)) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(ordinary + keys)), DOCS)
+    found = {r.doc_id for r in secrets.find_secrets(docs).where(F.size("random") > 0).select("doc_id").collect()}
+    assert sum(i >= len(ordinary) for i in found) >= 0.98 * len(keys)
+    assert sum(i < len(ordinary) for i in found) <= 0.02 * len(found)
+
+
 # --- tool calls -------------------------------------------------------------
 
 
