@@ -131,10 +131,10 @@ def term_counts(docs: DataFrame, min_docs: int = 1) -> DataFrame:
     that can't be in ``min_docs`` documents, since their chunks are in fewer,
     may be left out.
     """
-    blocks = saved(chunk_counts(docs), "chunks")
+    blocks = saved(chunk_counts(docs), "chunks", "zstd")
     chunks = blocks.select("block", F.posexplode(F.arrays_zip("chunks", "docs")).alias("chunk_id", "c")).select("block", "chunk_id", "c.chunks", "c.docs")
     terms = chunks.groupBy("chunks").agg(F.sum("docs").alias("docs")).select("chunks", "docs", F.explode(terms_of(F.col("chunks"))).alias("term"))
-    terms = saved(terms, "chunk-terms")
+    terms = saved(terms, "chunk-terms", "zstd")
     frequent = terms.groupBy("term").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs)
     of_block = chunks.drop("docs").join(terms.drop("docs").join(frequent, "term", "left_semi"), "chunks").select(F.col("block").alias("of"), "chunk_id", "term")
     return blocks.drop("chunks", "docs").groupBy("block").cogroup(of_block.groupBy("of")).applyInArrow(_block_terms, COUNTS)
@@ -181,7 +181,7 @@ def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int
     * part ``term``: the ``top_terms`` terms that set the source most apart
       from its language, among those more frequent in it.
     """
-    counts = saved(term_counts(docs, min_docs), "term-counts")
+    counts = saved(term_counts(docs, min_docs), "term-counts", "zstd")
     kept = counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("lang_n")).where(F.col("docs") >= min_docs)
     kept = saved(kept.select("lang", "term", "lang_n"), "terms-kept")
     by_source = saved(counts.join(kept, ["lang", "term"]).groupBy("lang", "source", "term", "lang_n").agg(F.sum("n").alias("n")), "source-terms")

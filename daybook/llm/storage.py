@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from daybook.session import run_folder
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, codec: str = "snappy") -> DataFrame:
     """Write ``df`` once below the shared checkpoint folder and read it back.
 
     The result no longer depends on shuffle files or executors, so losing an
@@ -15,5 +15,5 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = run_folder(spark, name)
-    df.write.parquet(path)
+    df.write.option("compression", codec).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
