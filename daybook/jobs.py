@@ -14,6 +14,8 @@ only consider complete days (all three files present).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -644,3 +646,67 @@ def run_item_led_batch(
     from daybook.plans.profile_runs import item_led_results
 
     return _run_profile(spark, item_led_results(read_daily_tables(spark, root)), customer_queue, error_queue)
+
+
+# --- products and orders over the whole history ------------------------------
+
+
+def item_price_outliers(spark: SparkSession, root: str, factor: float = 10) -> DataFrame:
+    """Item lines priced at least ``factor`` times above or below what their product usually costs."""
+    from daybook.operators.products import item_price_outliers as outliers
+
+    return outliers(_valid(spark, root).items, factor)
+
+
+def forecast_item_demand(spark: SparkSession, root: str, cutoff: dt.date | None = None) -> DataFrame:
+    """Units of each product expected on each of the seven days after ``cutoff``.
+
+    By default that is seven days before the last batch day, so that the
+    forecast can be compared with what was ordered.
+    """
+    from daybook.operators.products import forecast_item_demand as forecast
+
+    return forecast(_valid(spark, root).items, cutoff)
+
+
+def recommend_items(spark: SparkSession, root: str) -> DataFrame:
+    """Up to ten products per customer that go with what they have bought."""
+    from daybook.operators.baskets import recommend_items as recommend
+
+    t = _valid(spark, root)
+    return recommend(t.customers, t.orders, t.items)
+
+
+def order_ledger(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """One current record per order, in a table under ``store`` (by default a new folder)."""
+    from daybook.plans.order_ledger import update_ledger
+    from daybook.session import run_folder
+
+    return update_ledger(spark, _valid(spark, root), store or run_folder(spark, "ledger"))
+
+
+def erase_customers(spark: SparkSession, root: str, references: DataFrame | None = None, out: str | None = None) -> DataFrame:
+    """Write all tables without the given customers, and list the erased rows.
+
+    ``references`` has a ``customer_reference`` column; by default it holds the
+    customers whose newest status is ``Inactive`` or ``Closed``.
+    """
+    from daybook.plans.erasure import erase_customers as erase
+    from daybook.session import run_folder
+
+    if references is None:
+        references = customer_latest_upsert(spark, root).where(F.col("status").isin("Inactive", "Closed"))
+    names = ("daily_customers", "daily_orders", "daily_items", "queue_messages", "outbox_sends")
+    return erase({name: read_table(spark, root, name) for name in names}, references, out or run_folder(spark, "erased"))
+
+
+def stream_delivery_alarms(spark: SparkSession, root: str, allowed: int = 300) -> DataFrame:
+    """Sends that were not received within ``allowed`` seconds, from both logs as streams."""
+    from daybook.sources.tables import read_table_stream
+    from daybook.streaming.alarms import read_alarms, start_alarms
+
+    def start(out: str, checkpoint: str):
+        sends, received = (read_table_stream(spark, root, name) for name in ("outbox_sends", "queue_messages"))
+        return start_alarms(sends, received, out, checkpoint, allowed)
+
+    return read_alarms(spark, _run_stream(spark, "alarms", start))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.keys import is_blank_key, is_missing
@@ -45,3 +45,30 @@ def items_bought_together(items: DataFrame, min_support: float = 0.001) -> DataF
             (share("baskets") / (share("n_a") * share("n_b"))).alias("lift"),
         )
     )
+
+
+def recommend_items(customers: DataFrame, orders: DataFrame, items: DataFrame, top: int = 10, min_support: float = 0.001) -> DataFrame:
+    """Up to ``top`` products per listed customer that go with what they bought.
+
+    Two products that are bought together recommend each other, as strongly as
+    baskets with the one hold the other.  A product's score is that of its
+    strongest link from a product the customer has bought, which ``because``
+    names.  Purchases are reduced to distinct linked products first, so neither
+    a customer nor an order with very many lines makes a large group.
+    """
+    pairs = materialize(items_bought_together(items, min_support))
+    one_way = lambda a, b, c: pairs.select(F.col(a).alias("because"), F.col(b).alias("item_name"), F.col(c).alias("score"))
+    links = one_way("item_a", "item_b", "confidence_a").unionByName(one_way("item_b", "item_a", "confidence_b"))
+
+    baskets = items.where(~is_missing("order_reference")).select("order_reference", "item_name").join(links, "item_name", "left_semi").distinct()
+    placed = orders.where(~is_missing("customer_reference") & ~is_missing("order_reference")).select("customer_reference", "order_reference")
+    placed = placed.distinct().join(customers.select("customer_reference").distinct(), "customer_reference", "left_semi")
+    bought = materialize(placed.join(baskets, "order_reference").select("customer_reference", "item_name").distinct())
+
+    best = F.min(F.struct((-F.col("score")).alias("order"), "because")).alias("best")
+    found = bought.withColumnRenamed("item_name", "because").join(links, "because").groupBy("customer_reference", "item_name").agg(best)
+    new = found.join(bought, ["customer_reference", "item_name"], "left_anti")
+    rank = F.row_number().over(Window.partitionBy("customer_reference").orderBy("best.order", "item_name"))
+    return new.withColumn("rank", rank).where(F.col("rank") <= top).select(
+        "customer_reference", "rank", "item_name", (-F.col("best.order")).alias("score"), "best.because"
+    )
