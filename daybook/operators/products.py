@@ -67,8 +67,8 @@ def forecast_item_demand(items: DataFrame, cutoff: dt.date | None = None, days:
     """
     lines = items.select("id", DAY, "item_name", "quantity")
     if cutoff is None:
-        last = lines.agg(F.max(DAY)).first()[0]
-        cutoff = (last or dt.date.min + dt.timedelta(days)) - dt.timedelta(days)
+        last = lines.agg(F.max(DAY)).first()[0] or dt.date(1970, 1, 1)  # any day will do without lines
+        cutoff = last - dt.timedelta(days)
     units = F.sum(F.greatest(F.coalesce("quantity", F.lit(0)), F.lit(0)).cast("double")).alias("units")
     known = lines.where((F.col(DAY) <= F.lit(cutoff)) & ~is_blank_key("item_name")).distinct()
     daily = materialize(known.groupBy("item_name", DAY).agg(units))
