@@ -9,6 +9,7 @@ word by word.  Words are the letters, so a jump skips whole words.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
@@ -20,7 +21,7 @@ WINDOW = 10
 #: Words of the block that the shift table is keyed by.
 BLOCK = 2
 #: Benchmark text that one pass searches for; more text is searched in further passes.
-PASS_BYTES = 32 << 20
+PASS_BYTES = 8 << 20
 
 HITS = "n_words long, hit_at array<int>, items array<string>"
 
@@ -35,48 +36,79 @@ def benchmark_words(text: bytes | None) -> list[bytes]:
 
 
 class WordPatterns:
-    """Shift and suffix tables for patterns of at least ``shortest`` words."""
+    """Shift and suffix tables for the patterns of some texts, all of one length or all of them whole texts.
 
-    def __init__(self, patterns: dict[tuple[bytes, ...], set[str | None]]):
-        self.shortest = min(map(len, patterns))
+    A pattern is known by the place of its first word among the words of all
+    texts, which are kept once.  The tables take about 15 times the texts' bytes,
+    and twice that while they are built.
+    """
+
+    def __init__(self, texts: list[tuple[str | None, list[bytes]]]):
+        known: dict[bytes, bytes] = {}
+        self.words: list[bytes] = []
+        self.items: list[str | None] = []
+        self.starts: list[int] = []
+        for item, words in texts:
+            self.items.append(item)
+            self.starts.append(len(self.words))
+            self.words.extend(known.setdefault(w, w) for w in words)
+        self.shortest = min([WINDOW, *(len(words) for _, words in texts)])
         self.block = min(BLOCK, self.shortest)
         self.jump = self.shortest - self.block + 1
-        self.shift: dict[tuple[bytes, ...], int] = {}
-        self.ending: dict[tuple[bytes, ...], list[tuple[tuple[bytes, ...], set[str | None]]]] = {}
-        for pattern, items in patterns.items():
-            head = pattern[: self.shortest]
-            for end in range(self.block, self.shortest + 1):
-                key = head[end - self.block : end]
-                self.shift[key] = min(self.shift.get(key, self.jump), self.shortest - end)
-            self.ending.setdefault(head[-self.block :], []).append((pattern, items))
+        #: For each block how far the search may jump or, if the first ``shortest`` words of patterns end with it, their places.
+        self.table: dict[tuple[bytes, ...], int | list[int]] = {}
+        #: Items of the texts that repeat the pattern of a place.
+        self.repeated: dict[int, set[str | None]] = {}
+        seen: dict[int, int] = {}
+        for (item, words), begin in zip(texts, self.starts, strict=True):
+            for start in range(max(len(words) - WINDOW, 0) + 1):
+                place, pattern = begin + start, words[start : start + WINDOW]
+                first = seen.setdefault(hash(tuple(pattern)), place)
+                if first != place and self._pattern(first) == pattern:
+                    self.repeated.setdefault(first, set()).add(item)
+                    continue
+                last = tuple(pattern[self.shortest - self.block : self.shortest])
+                if isinstance(places := self.table.get(last), list):
+                    places.append(place)
+                else:
+                    self.table[last] = [place]
+                # blocks inside later patterns of a text end one of its earlier patterns or are in its first
+                for end in range(self.block, self.shortest) if start == 0 else ():
+                    key = tuple(pattern[end - self.block : end])
+                    if not isinstance(step := self.table.get(key, self.jump), list):
+                        self.table[key] = min(step, self.shortest - end)
+
+    def _text(self, place: int) -> int:
+        return bisect_right(self.starts, place) - 1
+
+    def _pattern(self, place: int) -> list[bytes]:
+        text = self._text(place) + 1
+        return self.words[place : min(place + WINDOW, self.starts[text] if text < len(self.starts) else len(self.words))]
 
     def find(self, words: list[bytes]) -> Iterator[tuple[int, int, set[str | None]]]:
         """Start, length and items of every occurrence in ``words``."""
         at, block, size, jump = self.shortest, self.block, len(words), self.jump
-        shift = self.shift.get
+        get, known = self.table.get, self.words
         while at <= size:
-            key = tuple(words[at - block : at])
-            step = shift(key, jump)
-            if step:
-                at += step
+            found = get(tuple(words[at - block : at]), jump)
+            if found.__class__ is int:
+                at += found
                 continue
             start = at - self.shortest
-            for pattern, items in self.ending[key]:
-                if tuple(words[start : start + len(pattern)]) == pattern:
-                    yield start, len(pattern), items
+            for place in found:
+                if known[place] != words[start]:
+                    continue
+                pattern = self._pattern(place)
+                if words[start : start + len(pattern)] == pattern:
+                    yield start, len(pattern), {self.items[self._text(place)]} | self.repeated.get(place, set())
             at += 1
 
 
 def compile_patterns(rows: list[tuple[str | None, bytes | None]]) -> list[WordPatterns]:
     """Tables for the windows of (item id, text) rows; short texts get tables of their own, so that they don't shorten the jumps of the rest."""
-    full: dict[tuple[bytes, ...], set[str | None]] = {}
-    short: dict[tuple[bytes, ...], set[str | None]] = {}
-    for item, text in rows:
-        words = benchmark_words(text)
-        if 0 < len(words) < WINDOW:
-            short.setdefault(tuple(words), set()).add(item)
-        for i in range(len(words) - WINDOW + 1):
-            full.setdefault(tuple(words[i : i + WINDOW]), set()).add(item)
+    texts = [(item, benchmark_words(text)) for item, text in rows]
+    full = [t for t in texts if len(t[1]) >= WINDOW]
+    short = [t for t in texts if 0 < len(t[1]) < WINDOW]
     return [WordPatterns(x) for x in (full, short) if x]
 
 

@@ -119,6 +119,7 @@ def plan_mix(sized: DataFrame, weights: Mapping[Source, float] | None = None, re
     rows = totals.limit(MAX_PATTERNS + 1).collect()
     if len(rows) > MAX_PATTERNS:
         raise ValueError(f"more than {MAX_PATTERNS} combinations of sources")
+    rows.sort(key=lambda r: r.pattern)  # the flow depends on the order, and a rerun must find the same
     patterns = [(frozenset(json.loads(r.pattern)), r.size) for r in rows]
     sizes: dict[Source, int] = {}
     for members, size in patterns:
