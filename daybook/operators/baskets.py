@@ -60,7 +60,9 @@ def recommend_items(customers: DataFrame, orders: DataFrame, items: DataFrame, t
     one_way = lambda a, b, c: pairs.select(F.col(a).alias("because"), F.col(b).alias("item_name"), F.col(c).alias("score"))
     links = one_way("item_a", "item_b", "confidence_a").unionByName(one_way("item_b", "item_a", "confidence_b"))
 
-    baskets = items.where(~is_missing("order_reference")).select("order_reference", "item_name").join(links, "item_name", "left_semi").distinct()
+    # a linked product is in at least min_support of all baskets, so there are at most 1 / min_support times as many as in a mean basket
+    linked = F.broadcast(links.select("item_name").distinct())
+    baskets = items.where(~is_missing("order_reference")).select("order_reference", "item_name").join(linked, "item_name", "left_semi").distinct()
     placed = orders.where(~is_missing("customer_reference") & ~is_missing("order_reference")).select("customer_reference", "order_reference")
     placed = placed.distinct().join(customers.select("customer_reference").distinct(), "customer_reference", "left_semi")
     bought = materialize(placed.join(baskets, "order_reference").select("customer_reference", "item_name").distinct())
