@@ -70,10 +70,11 @@ def ledger(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFra
 def update_ledger(spark: SparkSession, tables: DailyTables, store: str) -> DataFrame:
     """Bring the ledger under ``store`` up to date with the batch days in ``tables``, complete or not."""
     run = DayRun(spark, f"{store}/days")
-    run.write("orders", orders_of_day(tables.orders))
-    run.write("items", items_of_day(tables.items))
+    # by ranges of days, so that each task writes files of few days
+    run.write("orders", orders_of_day(tables.orders).repartitionByRange(DAY, "order_reference"))
+    run.write("items", items_of_day(tables.items).repartitionByRange(DAY, "order_reference"))
     customers = tables.customers.where(~is_missing("customer_reference"))
-    run.write("customers", last_row_per_key(customers).select(DAY, "customer_reference", "status"))
+    run.write("customers", last_row_per_key(customers).select(DAY, "customer_reference", "status").repartitionByRange(DAY, "customer_reference"))
     run.commit({day: None for found in tables.names.values() for day in found.values()})
     said = [read_days(spark, f"{store}/days", name) for name in ("orders", "items", "customers")]
     return merge(spark, f"{store}/ledger", ledger(*said), lambda before, now: now)
