@@ -3,13 +3,14 @@
 A document may belong to several sources.  Documents are summed by membership
 pattern -- the set of sources they belong to -- and a flow network routes each
 pattern's words to the sources' quotas.  Repeating a pattern costs more with
-every repetition, so the cheapest flow spreads repetitions evenly.  Documents
-are then chosen in an order that a seed fixes.
+every repetition, so the cheapest flow spreads repetitions evenly.  A source
+that shares no document with another has only one way to fill its quota, so
+Spark plans such sources, however many there are, and the flow runs over the
+overlapping ones.  Documents are then chosen in an order that a seed fixes.
 """
 
 from __future__ import annotations
 
-import json
 from collections import deque
 from collections.abc import Mapping, Sequence
 
@@ -23,8 +24,8 @@ REPEATS = 3
 STEPS = 1 << 14
 #: Documents of this many words and more are chosen first, so that short ones fill what is left of a target.
 LONG = 200
-#: Distinct membership patterns that the driver plans with.
-MAX_PATTERNS = 200_000
+#: Pairs of an overlapping source and a membership pattern that the driver routes; sources without overlap don't count.
+MAX_LINKS = 400_000
 
 Source = str | None
 
@@ -34,21 +35,33 @@ def n_words(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def capped_shares(sizes: Mapping[Source, int], weights: Mapping[Source, float], repeats: int = REPEATS) -> dict[Source, float]:
-    """Targets that share the sum of ``sizes`` by weight, none above ``repeats`` times its source's size.
+def _ranked(sources: DataFrame) -> DataFrame:
+    """``sources`` with their ``rank`` from 0, by code point of their names and null last."""
+    order = [F.col("source").isNull(), F.col("source")]
+    placed = saved(sources.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("place", F.monotonically_increasing_id()), "ranked")
+    part, starts, n = F.shiftright("place", 33), [], 0
+    for r in placed.groupBy(part.alias("part")).count().orderBy("part").collect():  # a row per partition
+        starts.append((r.part, n - (r.part << 33)))
+        n += r["count"]
+    offsets = sources.sparkSession.createDataFrame(starts, "part long, offset long")
+    return placed.join(F.broadcast(offsets), part == F.col("part")).withColumn("rank", F.col("place") + F.col("offset")).drop("place", "part", "offset")
+
+
+def capped_shares(sources: DataFrame, repeats: int = REPEATS) -> DataFrame:
+    """``sources`` (size and weight) with a ``target``: shares of the sum of sizes by weight, none above ``repeats`` times the size.
 
     What a capped source can't take is shared by the others, again by weight.
+    Sources without words or weight get nothing.
     """
-    left, total, targets = {s for s in sizes if sizes[s]}, float(sum(sizes.values())), dict.fromkeys(sizes, 0.0)
-    while left:
-        weight = sum(weights[s] for s in left)
-        full = {s for s in left if total * weights[s] / weight > repeats * sizes[s]}
-        if not full:
-            return targets | {s: total * weights[s] / weight for s in left}
-        targets |= {s: float(repeats * sizes[s]) for s in full}
-        total -= sum(repeats * sizes[s] for s in full)
-        left -= full
-    return targets
+    most, share, n_full = F.lit(repeats) * F.col("size"), F.lit(0.0), -1
+    total = sources.agg(F.sum("size")).first()[0] or 0
+    fed = F.col("size") * F.col("weight") > 0
+    while True:  # each round caps more sources, and leaves more for the others
+        full = share > most
+        now = sources.where(fed).agg(F.count_if(full).alias("n"), F.sum(F.when(full, most)).alias("taken"), F.sum(F.when(~full, F.col("weight"))).alias("weight")).first()
+        if now.n == n_full or now.weight is None:
+            return sources.withColumn("target", F.when(fed, F.least(share, most.cast("double"))).otherwise(0.0))
+        n_full, share = now.n, F.lit(float(total - (now.taken or 0))) * F.col("weight") / F.lit(now.weight)
 
 
 def route(patterns: Sequence[tuple[frozenset[Source], int]], quotas: Mapping[Source, int], repeats: int = REPEATS) -> list[int]:
@@ -106,70 +119,81 @@ def _step(seed: int, doc: Column, text: Column) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), doc, text), F.lit(STEPS)).cast("int")
 
 
-def plan_mix(sized: DataFrame, weights: Mapping[Source, float] | None = None, repeats: int = REPEATS) -> tuple[DataFrame, dict[Source, float]]:
-    """Uses of each pattern and the target of each source.
+def _routed(links: DataFrame, repeats: int) -> DataFrame:
+    """Words taken from each pattern of overlapping sources; ``links`` has pattern, size, source and target."""
+    rows = links.limit(MAX_LINKS + 1).collect()
+    if len(rows) > MAX_LINKS:
+        raise ValueError(f"overlapping sources are linked by more than {MAX_LINKS} memberships")
+    rows.sort(key=lambda r: (r.pattern, r.source is None, r.source or ""))  # the flow depends on the order, and a rerun must find the same
+    members: dict[str, tuple[set[Source], int]] = {}
+    for r in rows:
+        members.setdefault(r.pattern, (set(), r.size))[0].add(r.source)
+    taken = route([(frozenset(m), size) for m, size in members.values()], {r.source: round(r.target) for r in rows}, repeats)
+    return links.sparkSession.createDataFrame([(p, size, n) for (p, (_, size)), n in zip(members.items(), taken, strict=True)], "pattern string, size long, taken long")
+
+
+def plan_mix(sized: DataFrame, weights: Mapping[Source, float] | None = None, repeats: int = REPEATS) -> tuple[DataFrame, DataFrame]:
+    """Uses of each pattern, and the sources with their targets.
+
+    ``sized`` has a row per pattern (a JSON array of source names, null for the
+    unnamed one), long and step, with their size.  Without ``weights`` the
+    sources, by code point and null last, weigh 1, 2, 3, 1 and so on in turn;
+    sources that ``weights`` leaves out get nothing.
 
-    ``sized`` has pattern (a JSON array of source names, null for the unnamed one), long,
-    step and size.  Without ``weights`` the sources, by code point and null last,
-    weigh 1, 2, 3, 1 and so on in turn.  The plan has two rows per pattern, for
-    long and for short documents: pattern, long, uses of all of them, and the
-    step below which a document is used once more.
+    The plan has pattern, uses of all its documents, and long_below and
+    short_below: the steps below which long and short documents are used once
+    more.  The sources have source, size and target.
     """
-    totals = sized.groupBy("pattern").agg(F.sum("size").alias("size"))
-    rows = totals.limit(MAX_PATTERNS + 1).collect()
-    if len(rows) > MAX_PATTERNS:
-        raise ValueError(f"more than {MAX_PATTERNS} combinations of sources")
-    rows.sort(key=lambda r: r.pattern)  # the flow depends on the order, and a rerun must find the same
-    patterns = [(frozenset(json.loads(r.pattern)), r.size) for r in rows]
-    sizes: dict[Source, int] = {}
-    for members, size in patterns:
-        for s in members:
-            sizes[s] = sizes.get(s, 0) + size
+    patterns = sized.where("pattern IS NOT NULL").groupBy("pattern").agg(F.sum("size").alias("size"))
+    names = F.from_json("pattern", "array<string>")
+    links = saved(patterns.select("pattern", "size", (F.size(names) == 1).alias("single"), F.explode(names).alias("source")), "memberships")
+    sources = links.groupBy("source").agg(F.sum("size").alias("size"), (F.bool_and("single") & (F.count("*") == 1)).alias("apart"))
     if weights is None:
-        ordered = sorted(sizes, key=lambda s: (s is None, (s or "").encode()))
-        weights = {s: 1 + i % 3 for i, s in enumerate(ordered)}
-    targets = capped_shares(sizes, weights, repeats)
-    taken = route(patterns, {s: round(t) for s, t in targets.items()}, repeats)
-
-    return _cuts(sized, {r.pattern: (r.size, n) for r, n in zip(rows, taken, strict=True)}), targets
-
-
-def _cuts(sized: DataFrame, taken: Mapping[str, tuple[int, int]]) -> DataFrame:
-    """Rows (pattern, long, uses, below) that make each pattern's words come nearest to what it is to give."""
-    spark, planned = sized.sparkSession, []
-    rest = {p: n % size if size else 0 for p, (size, n) in taken.items()}
-    for is_long in (True, False):
-        here = sized.where(F.col("long") == is_long)
-        if is_long:
-            share = {r.pattern: r.size / taken[r.pattern][0] for r in here.groupBy("pattern").agg(F.sum("size").alias("size")).collect()}
-            want = {p: round(rest[p] * share.get(p, 0)) for p in taken}
-        else:
-            want = {p: max(0, rest[p]) for p in taken}
-        goal = spark.createDataFrame([(p, n) for p, n in want.items()], "pattern string, want long")
-        by_step = here.groupBy("pattern", "step").agg(F.sum("size").alias("size"))
-        words = F.sum("size").over(Window.partitionBy("pattern").orderBy("step").rowsBetween(Window.unboundedPreceding, 0))
-        reached = by_step.select("pattern", "step", "size", words.alias("words")).join(F.broadcast(goal), "pattern")
-        near = reached.where(F.col("words") - F.col("want") <= F.col("want") - (F.col("words") - F.col("size")))
-        cuts = {r.pattern: (r.step + 1, r.words) for r in near.groupBy("pattern").agg(F.max("step").alias("step"), F.max("words").alias("words")).collect()}
-        for p, (size, n) in taken.items():
-            below, got = cuts.get(p, (0, 0))
-            rest[p] -= got
-            planned.append((p, is_long, n // size if size else 0, below))
-    return spark.createDataFrame(planned, "pattern string, long boolean, uses int, below int")
-
-
-def with_uses(docs: DataFrame, sources: Column, weights: Mapping[Source, float] | None = None, seed: int = 0, into: str = "uses") -> tuple[DataFrame, dict[Source, float]]:
-    """``docs`` with the number of times the mix uses each document, and the sources' targets in words.
-
-    ``sources`` is the array of sources of a row.  Rows that are equal in
-    doc_id and text are used equally often.  A text without words is used as
-    its pattern is, and adds nothing.
+        weighed = _ranked(sources).withColumn("weight", (1 + F.col("rank") % 3).cast("double")).drop("rank")
+    else:
+        given = sized.sparkSession.createDataFrame([(s, float(w)) for s, w in weights.items()], "name string, weight double")
+        weighed = sources.join(given, F.col("source").eqNullSafe(F.col("name")), "left").drop("name").fillna(0.0, ["weight"])
+    targets = saved(capped_shares(saved(weighed, "weights"), repeats), "targets")
+
+    goals = targets.select(F.col("source").alias("name"), "target", "apart")
+    aimed = links.join(goals, F.col("source").eqNullSafe(F.col("name")))
+    alone = aimed.where("apart").select("pattern", "size", F.round("target").cast("long").alias("taken"))
+    taken = alone.unionByName(_routed(aimed.where("NOT apart").select("pattern", "size", "source", "target"), repeats))
+    return saved(_cuts(sized, saved(taken, "taken")), "plan"), targets.select("source", "size", "target")
+
+
+def _nearest(sized: DataFrame, wanted: DataFrame, into: str) -> DataFrame:
+    """Per pattern the step ``into`` below which its documents come nearest to the ``want`` words, and their words."""
+    words = F.sum("size").over(Window.partitionBy("pattern").orderBy("step").rowsBetween(Window.unboundedPreceding, 0))
+    reached = sized.select("pattern", "step", "size", words.alias("words")).join(wanted.select("pattern", "want"), "pattern")
+    near = reached.where(F.col("words") - F.col("want") <= F.col("want") - (F.col("words") - F.col("size")))
+    return near.groupBy("pattern").agg((F.max("step") + 1).alias(into), F.max("words").alias("words"))
+
+
+def _cuts(sized: DataFrame, taken: DataFrame) -> DataFrame:
+    """Rows (pattern, uses, long_below, short_below) that make each pattern's words come nearest to what it is to give."""
+    some = F.greatest("size", F.lit(1))
+    long_size = sized.where("long").groupBy("pattern").agg(F.sum("size").alias("long_size"))
+    goals = taken.join(long_size, "pattern", "left").select("pattern", F.floor(F.col("taken") / some).cast("int").alias("uses"), (F.col("taken") % some).alias("rest"), (F.coalesce("long_size", F.lit(0)) / some).alias("share"))
+    goals = goals.withColumn("want", F.round(F.col("rest") * F.col("share")).cast("long"))
+    goals = goals.join(_nearest(sized.where("long"), goals, "long_below"), "pattern", "left")
+    goals = goals.withColumn("want", F.greatest(F.lit(0), F.col("rest") - F.coalesce("words", F.lit(0)))).drop("words")
+    return goals.join(_nearest(sized.where("NOT long"), goals, "short_below"), "pattern", "left").select("pattern", "uses", "long_below", "short_below")
+
+
+def with_uses(docs: DataFrame, sources: Column, weights: Mapping[Source, float] | None = None, seed: int = 0, into: str = "uses") -> tuple[DataFrame, DataFrame]:
+    """``docs`` with the number of times the mix uses each document, and the sources with their sizes and targets in words.
+
+    ``sources`` is the array of sources of a row; rows without an array or with
+    an empty one are not used.  Rows that are equal in doc_id and text are used
+    equally often.  A text without words is used as its pattern is, and adds
+    nothing.
     """
     size = n_words(F.col("text"))
     keys = {"_pattern": F.to_json(F.array_sort(F.array_distinct(sources))), "_step": _step(seed, F.col("doc_id"), F.col("text")), "_long": size >= LONG}
     sized = docs.withColumns(keys).select(F.col("_pattern").alias("pattern"), F.col("_step").alias("step"), F.col("_long").alias("long"), size.alias("size"))
     plan, targets = plan_mix(saved(sized.groupBy("pattern", "long", "step").agg(F.sum("size").alias("size")), "sizes"), weights)
-    plan = plan.toDF("_pattern", "_long", "_mix_uses", "_mix_below")
-    used = docs.withColumns(keys).join(F.broadcast(plan), ["_pattern", "_long"], "left")
-    uses = F.coalesce(F.col("_mix_uses") + F.when(F.col("_step") < F.col("_mix_below"), 1).otherwise(0), F.lit(0))
-    return used.withColumn(into, uses).drop("_pattern", "_step", "_long", "_mix_uses", "_mix_below"), targets
+    used = docs.withColumns(keys).join(plan.toDF("_pattern", "_mix_uses", "_mix_long", "_mix_short"), "_pattern", "left")
+    below = F.when(F.col("_long"), F.col("_mix_long")).otherwise(F.col("_mix_short"))
+    uses = F.coalesce(F.col("_mix_uses") + F.when(F.col("_step") < below, 1).otherwise(0), F.lit(0))
+    return used.withColumn(into, uses).drop("_pattern", "_step", "_long", "_mix_uses", "_mix_long", "_mix_short"), targets

@@ -60,12 +60,9 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents").select("doc_id", "text", "source")
     used, targets = mixing.with_uses(docs, F.array("source"))
     size = mixing.n_words(F.col("text"))
-    used = used.select("doc_id", "source", size.alias("size"), (size * F.col("uses")).alias("taken"))
-    rows = used.groupBy("source").agg(F.sum("size").alias("source_size"))
-    goals = spark.createDataFrame([(s, t) for s, t in targets.items()] or [(None, 0.0)], "name string, target double")
-    by_source = rows.join(F.broadcast(goals), rows["source"].eqNullSafe(goals["name"])).select(F.col("source").alias("name"), "source_size", "target")
-    by_source = saved(by_source, "sources")
-    return used.join(F.broadcast(by_source), used["source"].eqNullSafe(by_source["name"])).select("doc_id", "size", "source_size", "target", "taken")
+    goals = targets.select(F.col("source").alias("name"), F.col("size").alias("source_size"), "target")
+    aimed = used.join(goals, F.col("source").eqNullSafe(F.col("name")))
+    return aimed.select("doc_id", size.alias("size"), "source_size", "target", (size * F.col("uses")).alias("taken"))
 
 
 def page_text(spark: SparkSession, root: str) -> DataFrame:

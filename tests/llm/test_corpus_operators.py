@@ -136,7 +136,8 @@ def test_mix_comes_near_its_targets(spark):
     rows = [(i, " ".join(_words(rng, rng.randrange(400))), rng.choice(["a", "a", "a", "é", "b", None])) for i in range(900)]
     rows += [(900, None, "a"), (901, "", "empty"), (902, "x " * 5000, "a"), (3, rows[3][1], rows[3][2])]
     docs = spark.createDataFrame(rows, DOCS + ", source string").withColumn("step", F.lit("clash"))
-    used, targets = mixing.with_uses(docs, F.array("source"))
+    used, planned = mixing.with_uses(docs, F.array("source"))
+    targets = {r.source: r.target for r in planned.collect()}
     got = used.withColumn("size", mixing.n_words(F.col("text"))).select("doc_id", "source", "size", "uses").collect()
     assert len(got) == len(rows) and max(r.uses for r in got) <= 3
     assert sum(targets.values()) == pytest.approx(sum(r.size for r in got))
@@ -147,6 +148,46 @@ def test_mix_comes_near_its_targets(spark):
     assert mixing.with_uses(docs.limit(0), F.array("source"))[0].count() == 0
 
 
+def _shares(sizes, weights, repeats=3):
+    """Targets found by handing out the words again until no source has too many."""
+    left, total, out = {s for s in sizes if sizes[s]}, sum(sizes.values()), dict.fromkeys(sizes, 0)
+    while left:
+        weight = sum(weights[s] for s in left)
+        full = {s for s in left if total * weights[s] / weight > repeats * sizes[s]}
+        if not full:
+            return out | {s: total * weights[s] / weight for s in left}
+        out |= {s: repeats * sizes[s] for s in full}
+        total -= sum(repeats * sizes[s] for s in full)
+        left -= full
+    return out
+
+
+def test_any_number_of_sources_is_mixed(spark):
+    sizes = {f"s{i:05}": (i * 7919) % 97 ** (1 + i % 2) for i in range(20_000)} | {None: 5}
+    docs = spark.createDataFrame([(i, "x " * min(n, 300), s) for i, (s, n) in enumerate(sizes.items())], DOCS + ", source string")
+    sizes = {s: min(n, 300) for s, n in sizes.items()}
+    want = _shares(sizes, {s: 1 + i % 3 for i, s in enumerate(sizes)})
+    used, planned = mixing.with_uses(docs, F.array("source"))
+    assert {r.source: r.target for r in planned.collect()} == pytest.approx(want)
+    # each source is one document, so its uses are those nearest to the target
+    for r in used.select("source", "uses").collect():
+        assert not sizes[r.source] or abs(r.uses * sizes[r.source] - want[r.source]) <= sizes[r.source] / 2 + 1
+
+
+def test_overlapping_sources_share_their_documents(spark):
+    rows = [(i, "x " * 10, [["a"], ["a", "b"], ["b"], ["c"], [None, "c"], [], None][i % 7]) for i in range(7_000)]
+    docs = spark.createDataFrame(rows, DOCS + ", sources array<string>")
+    used, planned = mixing.with_uses(docs, F.col("sources"), {"a": 1, "b": 3, "c": 1})
+    targets = {r.source: r.target for r in planned.collect()}
+    assert targets == {"a": 14_000, "b": 42_000, "c": 14_000, None: 0}  # 70,000 words, those of two sources counted for both
+    got = Counter()
+    for r in used.select("sources", "uses").collect():
+        got[tuple(r.sources or [])] += 10 * r.uses
+    assert got[()] == 0
+    assert got["a",] + got["a", "b"] + got["b",] == pytest.approx(56_000, rel=0.03)
+    assert got["c",] + got[None, "c"] == pytest.approx(14_000, rel=0.03)
+
+
 # --- token files ------------------------------------------------------------
 
 
