@@ -12,6 +12,8 @@ from daybook.llm.storage import saved
 
 #: Where a call belongs: a position, and how many steps after the call there.
 PLACE = "struct<at: bigint, after: int>"
+#: Calls that a call waits for, and how many needs lead there.
+WAITS = "array<struct<needed: string, steps: int>>"
 
 #: JSON type names and what Spark calls such values.
 TYPES = {"string": "STRING", "integer": "BIGINT", "number": "(BIGINT|DOUBLE|FLOAT|DECIMAL.*)", "boolean": "BOOLEAN", "array": "ARRAY.*", "object": "OBJECT.*", "null": "VOID"}
@@ -27,9 +29,12 @@ def ordering(calls: DataFrame) -> DataFrame:
 
     A call belongs at its own position or, if that comes first, right after the
     latest call it needs.  Conversations that log every call after those it
-    needs are in order already.  In the others each round places the calls
-    whose needs are all placed, until a round places none; what is left then is
-    in a circle or needs a call of one, is not settled and stays where it is.
+    needs are in order already.  In the others each round replaces a need of a
+    call that itself waits for one other by that other, so the way back along a
+    chain doubles, and a chain of 1,000 calls takes about 10 rounds.  Only calls
+    that wait for several unrelated ones, one behind the other, take a round
+    each.  Calls still waiting when a round changes nothing are in a circle or
+    need a call of one; they are not settled and stay where they are.
     """
     named = calls.where("call_id IS NOT NULL").groupBy("conv_id", "call_id").agg(F.min("position").alias("position"))
     own = saved(named, "positions")
@@ -40,27 +45,36 @@ def ordering(calls: DataFrame) -> DataFrame:
     if late.isEmpty():
         return in_order
 
-    waiting = needs.join(late, "conv_id", "left_semi").select("conv_id", "call_id", "position", "needed", F.lit(None).cast(PLACE).alias("earliest"))
-    waiting = saved(waiting, "waiting")
-    free = own.join(late, "conv_id", "left_semi").join(waiting, ["conv_id", "call_id"], "left_anti")
-    new = saved(free.select("conv_id", "call_id", F.struct(F.col("position").alias("at"), F.lit(0).alias("after")).cast(PLACE).alias("place")), "placed")
-    placed = []
-    while not new.isEmpty():
-        placed.append(new)
-        found = new.select("conv_id", F.col("call_id").alias("needed"), F.struct("place.at", (F.col("place.after") + 1).alias("after")).cast(PLACE).alias("found"))
-        known = waiting.join(found, ["conv_id", "needed"], "left").select("conv_id", "call_id", "position", "needed", F.coalesce("earliest", "found").alias("earliest"))
-        known = saved(known, "waiting")
-        ready = known.groupBy("conv_id", "call_id", "position").agg(F.max("earliest").alias("earliest"), F.bool_and(F.col("earliest").isNotNull()).alias("ready")).where("ready")
-        place = F.greatest("earliest", F.struct(F.col("position").alias("at"), F.lit(0).alias("after")).cast(PLACE))
-        new = saved(ready.select("conv_id", "call_id", place.alias("place")), "placed")
-        waiting = known.join(new, ["conv_id", "call_id"], "left_anti")
-    stuck = waiting.select("conv_id", "call_id").distinct().withColumn("stuck", F.lit(True))
-    moved = placed[0] if placed else new
-    for more in placed[1:]:
-        moved = moved.unionByName(more)
-    moved = moved.where("place.after > 0")
-    out = own.join(moved, ["conv_id", "call_id"], "left").join(stuck, ["conv_id", "call_id"], "left")
-    return out.select("conv_id", "call_id", F.coalesce("place.at", "position").alias("at"), F.coalesce("place.after", F.lit(0)).alias("after"), F.col("stuck").isNull().alias("settled"))
+    start = needs.join(late, "conv_id", "left_semi").groupBy("conv_id", "call_id").agg(F.collect_list(F.struct("needed", F.lit(1).alias("steps"))).alias("waits"))
+    place = F.struct(F.col("position").alias("at"), F.lit(0).alias("after")).cast(PLACE)
+    # no way without a circle has as many steps as its conversation has calls
+    most = own.join(late, "conv_id", "left_semi").groupBy("conv_id").agg(F.count("*").cast("int").alias("most"))
+    state = own.join(most, "conv_id").join(start, ["conv_id", "call_id"], "left").select("conv_id", "call_id", "most", place.alias("place"), F.coalesce("waits", F.array().cast(WAITS)).alias("waits"), F.lit(True).alias("changed"))
+    state = saved(state, "waiting")
+    while all(state.agg(F.bool_or("changed"), F.bool_or(F.size("waits") > 0)).first()):
+        state = saved(_nearer(state), "waiting")
+    moved = state.select("conv_id", "call_id", "place", (F.size("waits") == 0).alias("settled"))
+    at_own = own.join(moved, ["conv_id", "call_id"], "left").withColumn("settled", F.coalesce("settled", F.lit(True)))
+    found = lambda field, own_value: F.when(F.col("settled"), F.coalesce(f"place.{field}", own_value)).otherwise(own_value)
+    return at_own.select("conv_id", "call_id", found("at", F.col("position")).alias("at"), found("after", F.lit(0)).alias("after"), "settled")
+
+
+def _nearer(state: DataFrame) -> DataFrame:
+    """``state`` after one round: needs of placed calls are met, and needs of calls that wait for one other lead on to that one."""
+    known = state.select("conv_id", F.col("call_id").alias("needed"), F.col("place").alias("found"), F.col("waits").alias("further"))
+    open_ = state.where("size(waits) > 0").select("conv_id", "call_id", "most", "place", F.inline("waits")).join(known, ["conv_id", "needed"])
+    ahead = F.get("further", F.lit(0))
+    leads_on = (F.size("further") == 1) & (F.col("steps") < F.col("most")) & (ahead["steps"] < F.col("most"))
+    here = F.struct("needed", "steps")
+    wait = F.when(leads_on, F.struct(ahead["needed"].alias("needed"), (F.col("steps") + ahead["steps"]).alias("steps"))).when(F.size("further") > 0, here)
+    after_it = F.struct(F.col("found.at").alias("at"), (F.col("found.after") + F.col("steps")).alias("after")).cast(PLACE)
+    waits = F.array_sort(F.collect_set("wait"))
+    longest = F.filter("waits", lambda w, i: F.coalesce(F.get("waits", i + 1)["needed"] != w["needed"], F.lit(True)))  # of several ways to a call
+    new = open_.withColumn("wait", wait).groupBy("conv_id", "call_id", "most").agg(
+        F.max(F.greatest("place", after_it)).alias("place"), waits.alias("waits"), F.bool_or(leads_on | (F.size("further") == 0)).alias("changed")
+    )
+    done = state.where("size(waits) = 0").withColumn("changed", F.lit(False))
+    return new.withColumn("waits", longest).unionByName(done)
 
 
 def argument_errors(arguments: Column, parameters: Column) -> Column:

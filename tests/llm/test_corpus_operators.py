@@ -436,3 +436,45 @@ def test_circles_and_long_chains_concern_only_their_own_calls(spark):
     place = {(r.conv_id, r.call_id): (r["at"], r.after) for r in got}
     assert len(got) == len(rows) and place[1, "later"] < place[1, "apart"]
     assert all(place[2, f"c{i}"] < place[2, f"c{i + 1}"] for i in range(25))
+
+
+def _in_order(rows):
+    """Place and settled calls of one conversation, each call placed once all it needs are; made-up rows without repeats."""
+    at = {c: p for _, p, c, _ in rows}
+    needs = {c: {n for n in need if n in at} for _, _, c, need in rows}
+    place, ready = {}, True
+    while ready:
+        ready = [c for c in at if c not in place and needs[c] <= place.keys()]
+        place |= {c: max([(at[c], 0)] + [(place[n][0], place[n][1] + 1) for n in needs[c]]) for c in ready}
+    return {c: (*place.get(c, (p, 0)), c in place) for c, p in at.items()}
+
+
+def test_order_equals_placing_one_call_at_a_time(spark):
+    rng, chats = random.Random(8), []
+    for conv in range(60):
+        n = rng.randrange(2, 30)
+        at, reach = rng.sample(range(n), n), rng.choice([1, 2, n])
+        back = lambda i: rng.randrange(max(0, i - reach), i) if i and rng.random() < 0.98 else rng.randrange(n)  # a few needs close circles
+        chats.append([(conv, at[i], f"c{i}", [f"c{back(i)}" for _ in range(rng.choice([0, 1, 1, 2, 3]))]) for i in range(n)])
+    rows = [r for chat in chats for r in chat]
+    got = tool_calls.ordering(spark.createDataFrame(rows, "conv_id long, position long, call_id string, needs array<string>")).collect()
+    want = {(chat[0][0], c): p for chat in chats for c, p in _in_order(chat).items()}
+    assert {(r.conv_id, r.call_id): (r["at"], r.after, r.settled) for r in got} == want
+    assert any(not settled for *_, settled in want.values())
+
+
+def test_calls_that_wait_for_several_are_placed(spark):
+    needs = {"g": "ef", "e": "cd", "f": "cd", "c": "ab", "d": "ab", "a": "", "b": ""}
+    rows = [(1, i, c, list(n)) for i, (c, n) in enumerate(needs.items())]
+    got = tool_calls.ordering(spark.createDataFrame(rows, "conv_id long, position long, call_id string, needs array<string>")).collect()
+    assert {r.call_id: (r["at"], r.after, r.settled) for r in got} == _in_order(rows)
+    assert all(r.settled for r in got)
+
+
+def test_a_long_chain_takes_few_rounds(spark, monkeypatch):
+    rounds, once = [], tool_calls._nearer
+    monkeypatch.setattr(tool_calls, "_nearer", lambda state: rounds.append(1) or once(state))
+    rows = [(1, 1000 - i, f"c{i}", [f"c{i - 1}"]) for i in range(1000)]
+    got = tool_calls.ordering(spark.createDataFrame(rows, "conv_id long, position long, call_id string, needs array<string>")).collect()
+    assert {r.call_id: (r["at"], r.after) for r in got} == {f"c{i}": (1000, i) for i in range(1000)}
+    assert len(rounds) <= 12
