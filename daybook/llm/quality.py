@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.labelled import MAX_LABELLED, labelled_sample, member
+from daybook.llm.storage import saved
 from daybook.llm.words import BASE, mixed, word_bounds, word_hashes
 
 #: Hash buckets of openings, and of whole words and of word pairs; the model is one number for each.
@@ -218,7 +219,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABE
     if len(held) and len(bad) and total[1].any():
         sample = spark.createDataFrame(pd.DataFrame({"doc_id": np.concatenate([held, bad]), "good": [True] * len(held) + [False] * len(bad)}))
         scores = model.both_scores(F.col("text")).alias("p")
-        rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("good", scores).where("NOT p.base_failed").select("good", "p.opening_score", "p.word_score").toPandas()
+        texts = saved(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"), "labelled")  # else every document is scored before the join
+        rows = texts.select("good", scores).where("NOT p.base_failed").select("good", "p.opening_score", "p.word_score").toPandas()
         model.threshold = best_threshold(rows.opening_score[rows.good].to_numpy(), rows.opening_score[~rows.good].to_numpy())
         left = rows[rows.opening_score >= model.threshold]
         if left.good.any() and not left.good.all():
