@@ -21,9 +21,13 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
+    """The document with the smallest id of each group of near-duplicates.
+
+    Rows that share an id, or have none, can't be told apart: all stay if one of them does.
+    """
     groups = saved(near_duplicates.near_duplicates(docs), "groups")
-    return docs.join(groups.where("kept").select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    kept = groups.where("kept").select(F.col("doc_id").alias("_kept")).distinct()
+    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
 
 
 def clean_of_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
