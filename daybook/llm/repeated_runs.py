@@ -69,7 +69,7 @@ def _in_block(texts: list[list[bytes]]) -> list[tuple[list[dict], str]]:
     """Runs and collapsed text of several documents, given as lists of words."""
     numbers: dict[bytes, int] = {}
     words = np.fromiter((numbers.setdefault(w, len(numbers)) for t in texts for w in t), np.int64)
-    sizes = np.array([len(t) for t in texts])
+    sizes = np.array([len(t) for t in texts], np.int64)
     begins = np.r_[0, np.cumsum(sizes)]
     start, length, period = find_runs(words, np.repeat(np.arange(len(texts)), sizes))
     change = np.zeros(len(words) + 1, np.int64)

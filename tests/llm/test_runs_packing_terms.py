@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybook.llm import packing, source_terms
-from daybook.llm.repeated_runs import repeated_runs, run_digests
+from daybook.llm.repeated_runs import BLOCK_WORDS, repeated_runs, run_digests
 
 DOCS = "doc_id long, lang string, source string, text string"
 TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
@@ -62,6 +62,12 @@ def test_runs_equal_brute_force(spark):
     assert run_digests(docs.limit(0)).count() == 0
 
 
+def test_runs_where_the_last_document_of_a_batch_fills_a_block(spark):
+    docs = spark.createDataFrame([(1, "a b c"), (2, "again and " * (BLOCK_WORDS // 2))], "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: (r.n_runs, r.length) for r in run_digests(docs).collect()}
+    assert got == {1: (0, None), 2: (1, BLOCK_WORDS)}
+
+
 # --- packing ----------------------------------------------------------------
 
 
