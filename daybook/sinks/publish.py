@@ -22,9 +22,10 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections import Counter, deque
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched, chain
 from typing import Protocol
 
 import pandas as pd
@@ -59,6 +60,9 @@ class RateLimit:
         self.clock, self.sleep = clock, sleep
         self.next_at = None
 
+    def free(self) -> bool:
+        return self.next_at is None or self.clock() >= self.next_at
+
     def wait(self, n: int = 1) -> None:
         if not self.interval:
             return
@@ -69,6 +73,39 @@ class RateLimit:
         self.next_at = now + self.interval * n
 
 
+class Connections:
+    """A client that sends through several connections in turn, each with its own limit.
+
+    ``numbers`` are those of the connections it may open.  Another one is opened
+    only when all others would have to wait, so a short outbox needs few.
+    """
+
+    def __init__(self, connect: Callable[[int], Client], numbers: Iterable[int], per_second: float | None):
+        self.connect, self.numbers, self.per_second = connect, deque(numbers), per_second
+        self.opened: deque[tuple[RateLimit, Client]] = deque()
+
+    def declare(self, queues: Sequence[str]) -> None:
+        """Each connection declares its queues when it is opened."""
+
+    def send(self, destination: str, bodies: list[str], ids: list[str | None]) -> None:
+        if self.numbers and not (self.opened and self.opened[0][0].free()):
+            self.opened.appendleft((RateLimit(self.per_second), self.connect(self.numbers.popleft())))
+        limit, client = self.opened[0]
+        self.opened.rotate(-1)
+        limit.wait(len(bodies))
+        client.send(destination, bodies, ids)
+
+    def close(self) -> None:
+        for _, client in self.opened:
+            client.close()
+
+
+#: Connections of a task that wait for their broker at the same time.
+THREADS = 64
+
+#: Rows that a thread gets at once.
+DEALT = 20
+
 #: Accepted ids in one file of the log; on storage that shows files only once they are closed, as many may be lost with an executor.
 LOG_IDS = 1000
 
@@ -156,7 +193,7 @@ def _deliver_threaded(rows, open_client, connections: int, batch_size: int, per_
     import threading
 
     done = object()
-    queues = [queue.Queue(maxsize=1000) for _ in range(connections)]
+    queues = [queue.Queue(maxsize=1000 // DEALT) for _ in range(connections)]
     failures: list[BaseException] = []
     counts: list[Counter] = []
 
@@ -165,7 +202,7 @@ def _deliver_threaded(rows, open_client, connections: int, batch_size: int, per_
 
         def rows_left():
             nonlocal ended
-            yield from iter(q.get, done)
+            yield from chain.from_iterable(iter(q.get, done))
             ended = True
 
         try:
@@ -178,8 +215,8 @@ def _deliver_threaded(rows, open_client, connections: int, batch_size: int, per_
     threads = [threading.Thread(target=drain, args=(q, i), daemon=True) for i, q in enumerate(queues)]
     for t in threads:
         t.start()
-    for n, row in enumerate(rows):
-        queues[n % connections].put(row)
+    for n, some in enumerate(batched(rows, DEALT)):
+        queues[n % connections].put(some)
     for q in queues:
         q.put(done)
     for t in threads:
@@ -203,7 +240,8 @@ def publish_outbox(
     ``log`` is a folder that keeps the ids of accepted messages.  Rows whose
     ``message_id`` it has are not sent again; with a log every row needs an id.
 
-    Every connection first declares ``queues``.  With a rate limit,
+    Every connection first declares ``queues``.  With a rate limit, the rows
+    are dealt evenly to the tasks that can run at once, and up to
     ``connections_per_task`` connections (each with its own limit and client
     id) share a task's rows, so throughput grows with connections rather than
     with sleeping tasks.
@@ -213,6 +251,8 @@ def publish_outbox(
     delivery = f"{log}/{uuid.uuid4().hex[:12]}"
     if log:
         rows = rows.join(read_accepted(outbox.sparkSession, log), "message_id", "left_anti")
+    if per_second:
+        rows = rows.repartition(outbox.sparkSession.sparkContext.defaultParallelism, "message_id", "payload")
 
     def deliver(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ctx = TaskContext.get()
@@ -231,7 +271,12 @@ def publish_outbox(
         if connections_per_task <= 1:
             sent = _deliver(messages, connect(0), keep(0), batch_size, per_second)
         else:
-            sent = _deliver_threaded(messages, connect, connections_per_task, batch_size, per_second, keep)
+            threads = min(connections_per_task, THREADS)
+
+            def share(i: int) -> Client:
+                return Connections(connect, range(i, connections_per_task, threads), per_second)
+
+            sent = _deliver_threaded(messages, share, threads, 1 if per_second else batch_size, None, keep)
         if sent:  # a frame without rows has no text column
             yield pd.DataFrame({"destination": list(sent.keys()), "sent": list(sent.values())})
 
@@ -418,3 +463,6 @@ class MqttClientFactory:
 
 # Messages per second and connection allowed on the MQTT transport.
 MQTT_RATE = 10.0
+
+# Connections that a task may open on the MQTT transport.
+MQTT_CONNECTIONS = 1024

@@ -6,15 +6,17 @@ The queue clients here are small stand-ins, and all messages are made up.
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from batches import DAY, frames, golden_rows, golden_tables
 from daybook.jobs import quarantine_invalid_rows
 from daybook.plans.daily_job import backfill, rerun_reuploaded
 from daybook.plans.profile_runs import item_led_results, matched_results, read_outbox, received_records, run_profile
 from daybook.sinks.day_results import read_days
-from daybook.sinks.publish import DeliveryFailed, FolderClientFactory, SqsClient, publish_outbox, read_delivered
+from daybook.sinks.publish import Connections, DeliveryFailed, FolderClientFactory, SqsClient, publish_outbox, read_delivered
 from daybook.sources.tables import DailyTables
 
 
@@ -105,3 +107,41 @@ def test_validation_writes_every_row_once(spark, scratch):
         ("items", 1, "repeated_line"), ("items", 1, "repeated_line"), ("items", 9, "bad_price"), ("items", 10, "blank_key"), ("orders", 6, "blank_key"),
     ]
     assert [spark.read.parquet(f"{scratch}/out/daily_{e}.parquet").count() for e in ("customers", "orders", "items")] == [5, 7, 8]
+
+
+def test_rate_limited_outbox_in_one_partition_is_shared_by_all_tasks(spark, scratch):
+    rows = [("a", f"body {i}", str(i)) for i in range(4000)]
+    outbox = spark.createDataFrame(rows, "destination string, payload string, message_id string").coalesce(1)
+    sent = publish_outbox(outbox, FolderClientFactory(f"{scratch}/sent"), 10, 10.0, 256, log=f"{scratch}/accepted")
+    got = read_delivered(spark, f"{scratch}/sent").select("body", "message_id", F.col("_metadata.file_name").alias("file")).collect()
+    assert sent == {"a": 4000} and sorted((r.body, r.message_id) for r in got) == sorted(r[1:] for r in rows)
+    assert len({int(r.file.split("-")[1]) // 256 for r in got}) == spark.sparkContext.defaultParallelism
+
+
+def test_another_connection_opens_only_when_all_have_to_wait():
+    opened, sent = [], []
+
+    class Recorder:
+        def __init__(self, number):
+            self.number = number
+            opened.append(number)
+
+        def send(self, destination, bodies, ids):
+            sent.append((self.number, time.monotonic()))
+
+        def close(self):
+            opened.remove(self.number)
+
+    client = Connections(Recorder, range(3), 20.0)
+    for _ in range(9):
+        client.send("a", ["body"], ["id"])
+    assert opened == [0, 1, 2] and [n for n, _ in sent] == [0, 1, 2] * 3
+    for k in range(3):
+        times = [t for n, t in sent if n == k]
+        assert all(b - a > 0.045 for a, b in zip(times, times[1:]))
+    client.close()
+    assert not opened
+    quiet = Connections(Recorder, range(3), None)
+    for _ in range(5):
+        quiet.send("a", ["body"], ["id"])
+    assert opened == [0]
