@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from daybook.llm import decontamination, mixing, near_duplicates, quality, queries
 from daybook.llm.storage import saved
 
+#: Words whose token ids a worker remembers; it also holds what the other stages left in its memory.
+REMEMBERED = 100_000
+
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
@@ -44,7 +47,7 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token files of the corpus, reported per document."""
-    return queries.written_tokens(docs)
+    return queries.written_tokens(docs, REMEMBERED)
 
 
 STAGES = [

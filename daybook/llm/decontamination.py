@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.session import bounded_batches
+
 #: Consecutive words that make a pattern.
 WINDOW = 10
 #: Words of the block that the shift table is keyed by.
@@ -156,6 +158,7 @@ def find_benchmark(
     passes over the documents, each with tables of bounded size.  An empty
     benchmark hits nothing.
     """
+    bounded_batches(docs.sparkSession)
     found = None
     for rows in _passes(benchmark, item, "text", pass_bytes):
         if not (tables := compile_patterns(rows)):

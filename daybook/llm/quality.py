@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from daybook.llm.labelled import MAX_LABELLED, labelled_sample, member
 from daybook.llm.storage import saved
 from daybook.llm.words import BASE, mixed, word_bounds, word_hashes
+from daybook.session import bounded_batches
 
 #: Hash buckets of openings, and of whole words and of word pairs; the model is one number for each.
 BUCKET_BITS, WORD_BITS = 16, 18
@@ -35,7 +36,7 @@ OPENING = 4
 #: Pseudo-counts that draw the ratio of a rare bucket towards zero; most whole words are rare.
 SMOOTHING, WORD_SMOOTHING = 0.3, 3.0
 #: N-grams that a task holds before it adds them up.
-HELD = 1 << 21
+HELD = 1 << 19
 #: A score is the summed log ratio over words ** LENGTH_POWER.
 LENGTH_POWER = 0.5
 REPEAT_WINDOW = 8
@@ -207,6 +208,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABE
     reject documents.
     """
     spark = docs.sparkSession
+    bounded_batches(spark)
     learn, held, bad = labelled_sample(labels, max_labelled)
     total = np.zeros((2, BUCKETS))
     table = _counts(docs, learn).toArrow()  # at most BUCKETS rows

@@ -44,9 +44,9 @@ def token_dataset(spark: SparkSession, root: str) -> DataFrame:
     return written_tokens(_table(spark, root, "documents"))
 
 
-def written_tokens(docs: DataFrame) -> DataFrame:
+def written_tokens(docs: DataFrame, remembered: int = token_files.MAX_REMEMBERED) -> DataFrame:
     path = run_folder(docs.sparkSession, "tokens")
-    token_files.write_token_chunks(docs, path, tokenizer_path())
+    token_files.write_token_chunks(docs, path, tokenizer_path(), remembered=remembered)
     return token_files.read_token_documents(docs.sparkSession.read.schema(token_files.CHUNK).parquet(path))
 
 

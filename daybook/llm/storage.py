@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from daybook.session import run_folder
+from daybook.session import bounded_batches, run_folder
 
 
 def saved(df: DataFrame, name: str, codec: str = "snappy") -> DataFrame:
@@ -14,6 +14,7 @@ def saved(df: DataFrame, name: str, codec: str = "snappy") -> DataFrame:
     executor costs at most the running tasks.
     """
     spark = df.sparkSession
+    bounded_batches(spark)
     path = run_folder(spark, name)
     df.write.option("compression", codec).parquet(path)
     return spark.read.schema(df.schema).parquet(path)

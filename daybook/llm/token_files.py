@@ -25,6 +25,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.session import bounded_batches
+
 #: Ids in a chunk; a multiple of 8.
 CHUNK_IDS = 1 << 16
 END_ID = 0
@@ -64,7 +66,7 @@ class WordEncoder:
     occurs, that does not hold, and the text is encoded whole.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = MAX_REMEMBERED):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -73,6 +75,7 @@ class WordEncoder:
         #: Token ids that start with a space, as only the first one of a word does.
         self.opens = np.zeros(max(self.tokenizer.get_vocab().values()) + 1, bool)
         self.opens[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
+        self.remembered = remembered
         self.known: dict[str, bytes] = {}
         self.tails: dict[str, bytes] = {}
 
@@ -102,7 +105,7 @@ class WordEncoder:
         if not words:
             return self._ids([first])[0]
         if new := set(words).difference(self.known):
-            if len(self.known) > MAX_REMEMBERED:
+            if len(self.known) > self.remembered:
                 self.known.clear()
                 self.tails.clear()
                 new = set(words)
@@ -110,27 +113,28 @@ class WordEncoder:
         return self._ids([first])[0] + b"".join(map(self.known.__getitem__, words))
 
 
-_ENCODERS: dict[str, WordEncoder] = {}
+_ENCODERS: dict[tuple[str, int], WordEncoder] = {}
 
 
-def encoder(path: str) -> WordEncoder:
+def encoder(path: str, remembered: int = MAX_REMEMBERED) -> WordEncoder:
     """One encoder per Python worker, so that tasks share what it remembers."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    if path not in _ENCODERS:
-        _ENCODERS[path] = WordEncoder(path)
-    return _ENCODERS[path]
+    if (path, remembered) not in _ENCODERS:
+        _ENCODERS[path, remembered] = WordEncoder(path, remembered)
+    return _ENCODERS[path, remembered]
 
 
-def write_token_chunks(docs: DataFrame, path: str, tokenizer: str, chunk_ids: int = CHUNK_IDS) -> None:
+def write_token_chunks(docs: DataFrame, path: str, tokenizer: str, chunk_ids: int = CHUNK_IDS, remembered: int = MAX_REMEMBERED) -> None:
     """Write the ids of every text to the folder ``path``.
 
     ``docs`` has doc_id and text.  Each document ends with id 0; a null or
     empty text is that id alone.  Documents are in ascending doc_id order,
-    null first; rows with the same id are in order of their text.
+    null first; rows with the same id are in order of their text.  A worker
+    remembers the ids of up to ``remembered`` words: fewer take less memory and more time.
     """
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, shard, n = encoder(tokenizer).encode, TaskContext.get().partitionId(), 0
+        encode, shard, n = encoder(tokenizer, remembered).encode, TaskContext.get().partitionId(), 0
         held, docs_here, ends_here = bytearray(), [], []
 
         def row(size: int) -> pa.RecordBatch:
@@ -157,6 +161,7 @@ def write_token_chunks(docs: DataFrame, path: str, tokenizer: str, chunk_ids: in
     arrow = pa.schema(
         [("shard", pa.int32()), ("chunk", pa.int32()), ("n_ids", pa.int32()), ("doc_ids", pa.list_(pa.int64())), ("doc_ends", pa.list_(pa.int32())), ("planes", pa.list_(pa.binary()))]
     )
+    bounded_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     in_order = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     in_order.mapInArrow(chunks, CHUNK).write.option("compression", "uncompressed").parquet(path)

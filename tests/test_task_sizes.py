@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from daybook.llm.storage import saved
 from daybook.sources.tables import read_table
 
 
@@ -16,3 +17,14 @@ def test_no_task_reads_much_of_a_large_table(spark, scratch):
         assert table.count() == 800_000 and table.rdd.getNumPartitions() >= 3
     finally:
         spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    docs = saved(spark.range(0, 2000, 1, 1).select(F.repeat(F.lit("word "), 1000).alias("text")), "texts")
+
+    def sizes(batches):
+        for batch in batches:
+            yield batch.from_pydict({"size": [batch.nbytes]})
+
+    found = [r.size for r in docs.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) > 10_000_000 and max(found) < 2_500_000
