@@ -1,24 +1,18 @@
 """How the words of each source differ from those of its language.
 
-Texts are counted by their chunks between white space, of which a corpus has
-far fewer kinds than words.  Every distinct chunk is split into terms once and
-its terms, but for those that are too rare anyway, are joined back to the counts.  The counts of many documents are
-held together in blocks, so that a block sends each of its chunks through
-that join once and a document is counted once for a term that several of its
-chunks hold.
+Every task counts the terms of its documents in blocks, so that a term is one
+row for all documents of a language in a block.  One shuffle by term then
+finds the terms in enough documents, and only those are counted by source.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import zstandard
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.llm.storage import saved
@@ -28,116 +22,88 @@ from daybook.operators.ranking import top_per_group
 MIN_DOCS = 10
 #: Terms listed for each source.
 TOP_TERMS = 10
-#: Text counted together in a block; a longer document is a block of its own.
+#: Text counted together in a block; the last batch of documents may exceed it.
 BLOCK_BYTES = 32 << 20
 #: Cells (terms times sources) of the tables that two sources are compared in.
 CELLS = 1 << 22
 
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: What separates terms: all of ASCII but letters.
-BETWEEN = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
+#: Lower case for A to Z, and a space for the rest of ASCII, which separates terms.
+TERM_BYTES = bytes(b if b >= 0x80 else ord(chr(b).lower() if chr(b).isalpha() else " ") for b in range(256))
 
-BLOCK = "block string, langs array<string>, sources array<string>, chunks array<string>, docs array<int>, sizes binary, ids binary, times binary"
-COUNTS = "lang string, source string, term string, docs long, n long"
+#: Counted terms that a task hands on at once.
+ROWS = 1 << 16
+COUNTS = "lang string, term string, docs long, n long, sources array<string>, times array<long>"
 
 
-def terms_of(chunk: Column) -> Column:
-    """Terms of a text in lower case; only the letters A to Z change."""
-    return F.filter(F.split(F.translate(chunk, UPPER, LOWER), BETWEEN), lambda t: t != "")
+def _starts(key: np.ndarray) -> np.ndarray:
+    """Where each value of sorted numbers, from 0, begins."""
+    return np.flatnonzero(np.diff(key, prepend=-1))
 
 
-def _packed(numbers: np.ndarray) -> bytes:
-    """Compressed 32-bit numbers, their lowest bytes first."""
-    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+def _summed(key: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
+    """Distinct keys in order, and the sums of their values."""
+    order = np.argsort(key)
+    key = key[order]
+    starts = _starts(key)
+    return [key[starts], *[np.add.reduceat(v[order], starts) if len(starts) else v for v in values]]
 
 
-def _unpacked(data: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int64)
+def _codes(column: pa.DictionaryArray) -> tuple[np.ndarray, int]:
+    """Numbers of a column's values and the bits that they take."""
+    return column.indices.to_numpy().astype(np.int64), len(column.dictionary).bit_length()
 
 
-def chunk_counts(docs: DataFrame) -> DataFrame:
-    """Chunks of every document, with how often each occurs, in blocks of documents.
+def _batch_counts(docs: pa.RecordBatch) -> pa.Table:
+    """Documents and occurrences of each term by language and source."""
+    (lang, _), (source, s) = _codes(langs := docs.column(0).dictionary_encode()), _codes(sources := docs.column(1).dictionary_encode())
+    _, bounds, data = (text := docs.column(2)).buffers()
+    letters = pa.py_buffer(bytes(data or b"").translate(TERM_BYTES))
+    split = pc.ascii_split_whitespace(pa.Array.from_buffers(text.type, len(text), [None, bounds, letters], offset=text.offset))
+    term, t = _codes(terms := split.flatten().dictionary_encode())
+    found = np.sort(np.repeat(np.arange(len(split)), pc.list_value_length(split).to_numpy()) << t | term)
+    first = _starts(found)  # of a term in a document
+    doc, term = found[first] >> t, found[first] & (1 << t) - 1
+    key, held, n = _summed((lang[doc] << s | source[doc]) << t | term, np.ones(len(doc), np.int64), np.diff(first, append=len(found)))
+    numbers = key >> s + t, key >> t & (1 << s) - 1, key & (1 << t) - 1
+    coded = [pa.DictionaryArray.from_arrays(pa.array(k, pa.int32()), c.dictionary) for k, c in zip(numbers, (langs, sources, terms))]
+    return pa.table([*coded, held, n], ["lang", "source", "term", "docs", "n"])
 
-    A block has the ``langs`` and ``sources`` of its documents, its distinct
-    ``chunks`` and the number of its documents (``docs``) that hold each; packed are, by document, the number of its chunks (``sizes``),
-    which ones they are (``ids``) and how often each occurs (``times``).
-    """
 
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, block = TaskContext.get().partitionId(), count()
-        known: defaultdict[bytes, int] = defaultdict()
-        known.default_factory = known.__len__
-        langs, sources, ids, times, held = [], [], [], [], 0
-
-        def row() -> pa.RecordBatch:
-            packed = [_packed(x) for x in (np.array([len(i) for i in ids]), np.concatenate(ids), np.concatenate(times))]
-            chunks = pa.array(list(known), pa.binary()).cast(pa.string())
-            held_by = pa.array(np.bincount(np.concatenate(ids), minlength=len(known)), pa.int32())
-            lists = [pa.ListArray.from_arrays([0, len(x)], x) for x in (pa.array(langs, pa.string()), pa.array(sources, pa.string()), chunks, held_by)]
-            return pa.RecordBatch.from_arrays([pa.array([f"{part}/{next(block)}"]), *lists, *[pa.array([p], pa.binary()) for p in packed]], names)
+def _block_counts(batches: list[pa.Table]) -> pa.Table:
+    """Add up the counts of several batches, with one row for a term of a language."""
+    counted = pa.concat_tables(batches).unify_dictionaries().combine_chunks()
+    langs, sources, terms = (counted[c].combine_chunks() for c in ("lang", "source", "term"))
+    (lang, _), (source, s), (term, t) = map(_codes, (langs, sources, terms))
+    key, held, n = _summed((lang << t | term) << s | source, counted["docs"].to_numpy(), counted["n"].to_numpy())
+    rows = _starts(key >> s)
+    of, ends = key[rows] >> s, pa.array(np.append(rows, len(key)), pa.int32())
+    total = lambda x: np.add.reduceat(x, rows) if len(rows) else x
+    by_source = sources.dictionary.take(pa.array(key & (1 << s) - 1)), pa.array(n)
+    columns = [langs.dictionary.take(pa.array(of >> t)), terms.dictionary.take(pa.array(of & (1 << t) - 1)), total(held), total(n)]
+    counted = pa.table([*columns, *[pa.ListArray.from_arrays(ends, x) for x in by_source]], ["lang", "term", "docs", "n", "sources", "times"])
+    return counted.filter(pc.not_equal(counted["term"], ""))  # found where a text begins or ends with a separator
 
-        for batch in batches:
-            for lang, source, text in zip(*[batch.column(k).to_pylist() for k in range(2)], batch.column(2), strict=True):
-                words = (text := text.as_py().encode()).split()
-                new = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
-                kinds, n = np.unique(new, return_counts=True)
-                langs.append(lang)
-                sources.append(source)
-                ids.append(kinds)
-                times.append(n)
-                held += len(text)
-                if held >= BLOCK_BYTES:
-                    yield row()
-                    known.clear()
-                    langs, sources, ids, times, held = [], [], [], [], 0
-        if langs:
-            yield row()
-
-    names = ["block", "langs", "sources", "chunks", "docs", "sizes", "ids", "times"]
-    return docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")]).mapInArrow(blocks, BLOCK)
-
-
-def _block_terms(key: tuple, counted: pa.Table, terms: pa.Table) -> pa.Table:
-    """Documents and occurrences of each term by language and source, within one block."""
-    langs, sources = (counted[c].combine_chunks().flatten().dictionary_encode() for c in ("langs", "sources"))
-    sizes, ids, times = (_unpacked(counted[c][0].as_py()) for c in ("sizes", "ids", "times"))
-    terms = terms.sort_by("chunk_id")
-    per_chunk = np.bincount(terms["chunk_id"].to_numpy(), minlength=int(ids.max(initial=-1)) + 1)
-    first, flat = np.cumsum(per_chunk) - per_chunk, terms["term"].combine_chunks().dictionary_encode()
-    doc, each = np.repeat(np.arange(len(sizes)), sizes), per_chunk[ids]
-    at = np.repeat(first[ids] - np.cumsum(each) + each, each) + np.arange(each.sum())
-    term = flat.indices.to_numpy()[at].astype(np.int64)
-    doc, times, n_terms = np.repeat(doc, each), np.repeat(times, each), max(1, len(flat.dictionary))
-
-    def summed(key: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
-        order = np.argsort(key, kind="stable")
-        key = key[order]
-        starts = np.flatnonzero(np.diff(key, prepend=-1))
-        return [key[starts], *[np.add.reduceat(v[order], starts) if len(starts) else v for v in values]]
-
-    pair, times = summed(doc * n_terms + term, times)
-    group = langs.indices.to_numpy().astype(np.int64) * len(sources.dictionary) + sources.indices.to_numpy()
-    found, docs, n = summed(group[pair // n_terms] * n_terms + pair % n_terms, np.ones(len(pair), np.int64), times)
-    group, term = found // n_terms, found % n_terms
-    names = langs.dictionary.take(pa.array(group // len(sources.dictionary))), sources.dictionary.take(pa.array(group % len(sources.dictionary)))
-    return pa.table([*names, flat.dictionary.take(pa.array(term)), pa.array(docs), pa.array(n)], ["lang", "source", "term", "docs", "n"])
-
-
-def term_counts(docs: DataFrame, min_docs: int = 1) -> DataFrame:
-    """Documents (``docs``) and occurrences (``n``) of each term by lang and source.
+
+def term_counts(docs: DataFrame) -> DataFrame:
+    """Documents (``docs``) and occurrences (``n``) of each term by language, and its ``times`` in each of its ``sources``.
 
     ``docs`` has lang, source and text; null reads as ''.  Every row is a
-    document of its own.  A term may have several rows, to be added up.  Terms
-    that can't be in ``min_docs`` documents, since their chunks are in fewer,
-    may be left out.
+    document of its own.  A term has a row for each block of documents that
+    holds it, to be added up.
     """
-    blocks = saved(chunk_counts(docs), "chunks", "zstd")
-    chunks = blocks.select("block", F.posexplode(F.arrays_zip("chunks", "docs")).alias("chunk_id", "c")).select("block", "chunk_id", "c.chunks", "c.docs")
-    terms = chunks.groupBy("chunks").agg(F.sum("docs").alias("docs")).select("chunks", "docs", F.explode(terms_of(F.col("chunks"))).alias("term"))
-    terms = saved(terms, "chunk-terms", "zstd")
-    frequent = terms.groupBy("term").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs)
-    of_block = chunks.drop("docs").join(terms.drop("docs").join(frequent, "term", "left_semi"), "chunks").select(F.col("block").alias("of"), "chunk_id", "term")
-    return blocks.drop("chunks", "docs").groupBy("block").cogroup(of_block.groupBy("of")).applyInArrow(_block_terms, COUNTS)
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(_batch_counts(batch))
+            size += batch.nbytes
+            if size >= BLOCK_BYTES:
+                yield from _block_counts(held).to_batches(ROWS)
+                held, size = [], 0
+        if held:
+            yield from _block_counts(held).to_batches(ROWS)
+
+    return docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")]).mapInArrow(blocks, COUNTS)
 
 
 def share(n: Column, total: Column, terms: Column) -> Column:
@@ -181,12 +147,13 @@ def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int
     * part ``term``: the ``top_terms`` terms that set the source most apart
       from its language, among those more frequent in it.
     """
-    counts = saved(term_counts(docs, min_docs), "term-counts", "zstd")
-    kept = counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("lang_n")).where(F.col("docs") >= min_docs)
-    kept = saved(kept.select("lang", "term", "lang_n"), "terms-kept")
-    by_source = saved(counts.join(kept, ["lang", "term"]).groupBy("lang", "source", "term", "lang_n").agg(F.sum("n").alias("n")), "source-terms")
+    term = Window.partitionBy("term", "lang")
+    counts = term_counts(docs).withColumn("docs", F.sum("docs").over(term)).withColumn("lang_n", F.sum("n").over(term))
+    kept = counts.where(F.col("docs") >= min_docs).select("lang", "term", "lang_n", F.explode(F.arrays_zip("sources", "times")).alias("s"))
+    by_source = kept.groupBy("lang", "term", "lang_n", F.col("s.sources").alias("source")).agg(F.sum("s.times").alias("n"))
+    by_source = saved(by_source.select("lang", "source", "term", "lang_n", "n"), "source-terms")
 
-    langs = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
+    langs = by_source.select("lang", "term", "lang_n").distinct().groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
     totals = by_source.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     every = docs.select(F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("source", F.lit("")).alias("source")).distinct()
     groups = every.join(totals, ["lang", "source"], "left").join(langs, "lang", "left").na.fill(0, ["total", "terms", "lang_total"])

@@ -154,3 +154,16 @@ def test_divergence_equals_brute_force(spark, monkeypatch, block, cells):
     got = source_terms.source_divergence(docs, min_docs=4, top_terms=3)
     assert sorted(map(tuple, got.collect())) == _divergence(rows, 4, 3)
     assert source_terms.source_divergence(docs.limit(0)).count() == 0
+
+
+def test_a_block_has_one_row_for_a_term_of_a_language(spark):
+    rows = [(i, ["en", "de"][i % 2], f"s{i % 3}", "One two, two " + "é" * (i % 4)) for i in range(60)]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")  # several batches make one block
+    try:
+        found = source_terms.term_counts(spark.createDataFrame(rows, DOCS).repartition(1)).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(found) == len({(r.lang, r.term) for r in found}) == 7
+    counts = {(r.lang, r.term): (r.docs, r.n, dict(zip(r.sources, r.times))) for r in found}
+    assert counts["en", "two"] == (30, 60, {"s0": 20, "s1": 20, "s2": 20})
+    assert counts["de", "é"] == (15, 15, {"s0": 5, "s1": 5, "s2": 5}) and ("en", "é") not in counts
