@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +54,10 @@ class DeployedResults:
     def n_days(self) -> int | None:
         return None if self.tables.days is None else len(self.tables.days)
 
+    def of_days(self, days: Iterable[dt.date]) -> DeployedResults:
+        """The same results with the outcomes of ``days`` only, so that others are not written."""
+        return replace(self, outcomes=self.outcomes.where(F.col(DAY).isin(list(days))))
+
     def done_errors(self) -> DataFrame:
         """Integrity errors of days whose summary does not abort."""
         done = self.outcomes.where(~F.col("aborts")).select(DAY)
@@ -64,19 +68,25 @@ class DeployedResults:
 
 
 def deployed_results(tables: DailyTables) -> DeployedResults:
-    """Summary, errors and per-day outcomes of complete-day tables."""
+    """Summary, errors and per-day outcomes of complete-day tables.
+
+    Customers and items are read once, and orders once more for those of
+    unknown customers.
+    """
     if tables.days is None:
         tables = tables.complete()
     spark = tables.orders.sparkSession
     day_rows = spark.createDataFrame([(d,) for d in tables.days], f"{DAY} date")
-    per_customer = summaries.known_per_customer(materialize(summaries.all_orders_per_customer(tables)), tables)
+    found = materialize(summaries.customers_and_lost_items(tables))
+    customers, lost = found.where("lost_items IS NULL"), found.where("lost_items IS NOT NULL")
+    per_customer = customers.where("known").select(DAY, "customer_reference", "orders", "total_price", "bad", "first_bad_id")
     outcomes = join_day_table(day_rows, summaries.day_outcomes(per_customer), "left", len(tables.days)).select(
         DAY, F.coalesce("aborts", F.lit(False)).alias("aborts"), "first_bad_id"
     )
     return DeployedResults(
         tables=tables,
         summary=summaries.summary_from(per_customer, tables),
-        errors=error_plans.integrity_errors(tables),
+        errors=error_plans.integrity_errors_of(tables.orders, customers.where("NOT known"), lost),
         outcomes=outcomes,
     )
 
@@ -177,6 +187,7 @@ def run_daily_batch(
     transport: str = "sqs",
     client_factory: Callable | None = None,
     queue: str = messages.DEFAULT_QUEUE,
+    results: DeployedResults | None = None,
 ) -> DataFrame:
     """Run the deployed job for the given days from dated CSV files.
 
@@ -186,6 +197,8 @@ def run_daily_batch(
     :mod:`daybook.sinks.publish`).  Days whose files and transport are those of
     their last run are not computed again, and messages that were accepted are
     not sent again, so a run that failed halfway is finished by repeating it.
+    ``results`` may hold what :func:`deployed_results` gave for the same files,
+    as when it was asked which days abort; it covers at least the given days.
 
     Returns the receipt: messages accepted per day, transport and destination.
     """
@@ -203,7 +216,8 @@ def run_daily_batch(
     inputs = {day: f"{present.version(day)} {via}" for day in days}
     changed = {day: text for day, text in inputs.items() if day not in commits or commits[day].inputs != text}
     if changed:
-        results = deployed_results(read_batch_tables(spark, landing, changed))
+        results = results or deployed_results(read_batch_tables(spark, landing, changed))
+        results = results.of_days(changed)
         failing = results.outcomes.where("aborts").orderBy(DAY).first()
         if failing:
             raise BatchFailed(f"batch {failing.batch_date.isoformat()} aborts: invalid price on item id {failing.first_bad_id}")

@@ -28,6 +28,7 @@ from daybook.functions.records import (
     UNKNOWN_CUSTOMER,
     UNKNOWN_ORDER,
 )
+from daybook.operators.quality import expand_counts
 from daybook.operators.relations import first_orders, items_without_order, orders_without_customer
 from daybook.plans.summaries import missing_as_empty
 from daybook.sources.tables import DailyTables
@@ -60,6 +61,19 @@ def integrity_errors(tables: DailyTables) -> DataFrame:
     return unknown_customers.unionByName(unknown_orders)
 
 
+def integrity_errors_of(orders: DataFrame, unknown: DataFrame, lost: DataFrame) -> DataFrame:
+    """The rows of :func:`integrity_errors` where broken references have been found.
+
+    ``unknown`` has a row per day and customer reference that is not in the
+    day's file, ``lost`` one per day and order reference without an order, with
+    the number of its item lines, ``lost_items``.
+    """
+    orders = orders.select(DAY, *[exact_key(c).alias(c) for c in ("customer_reference", "order_reference")])
+    naming = orders.join(unknown.select(DAY, "customer_reference"), [DAY, "customer_reference"], "left_semi")
+    lines = expand_counts(lost.select(DAY, "order_reference", "lost_items"), "lost_items")
+    return error_records(naming, UNKNOWN_CUSTOMER, F.col("customer_reference")).unionByName(error_records(lines, UNKNOWN_ORDER, None))
+
+
 def integrity_errors_matched(tables: DailyTables) -> DataFrame:
     """Unknown customers, then unknown orders, with null and '' as missing."""
     known = tables.customers.select(DAY, missing_as_empty("customer_reference").alias("_ck")).distinct()

@@ -132,3 +132,18 @@ def test_outbox_envelopes(spark):
         assert env["Id"] == ("None" if key is None else str(key)) == (r.key if r.key is not None else "None")
     with pytest.raises(ValueError):
         results.outbox("carrier-pigeon")
+
+
+def test_daily_results_read_items_once(spark, scratch):
+    from daybook.plans.errors import integrity_errors
+    from daybook.sources.tables import DailyTables
+
+    golden = golden_tables(spark)
+    frames = []
+    for e in ("customers", "orders", "items"):
+        golden.entity(e).write.parquet(f"{scratch}/{e}")
+        frames.append(spark.read.parquet(f"{scratch}/{e}"))
+    tables = DailyTables.of(*frames).complete()
+    results = deployed_results(tables)
+    assert sorted(map(repr, results.errors.collect())) == sorted(map(repr, integrity_errors(tables).collect()))
+    assert not any(f"{scratch}/items" in f for f in results.errors.inputFiles() + results.summary.inputFiles())
