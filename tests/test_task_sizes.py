@@ -28,3 +28,12 @@ def test_long_texts_reach_python_in_small_batches(spark):
 
     found = [r.size for r in docs.mapInArrow(sizes, "size long").collect()]
     assert sum(found) > 10_000_000 and max(found) < 2_500_000
+
+
+def test_a_task_reads_few_files_of_a_large_table(spark, scratch):
+    spark.range(0, 800_000, 1, 8).select(F.sha2(F.col("id").cast("string"), 256).alias("line")).write.parquet(f"{scratch}/lines.parquet")
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")  # as if the table were large for the number of cores
+    try:
+        assert read_table(spark, scratch, "lines").rdd.getNumPartitions() >= 6
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
