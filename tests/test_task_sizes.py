@@ -37,3 +37,12 @@ def test_a_task_reads_few_files_of_a_large_table(spark, scratch):
         assert read_table(spark, scratch, "lines").rdd.getNumPartitions() >= 6
     finally:
         spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
+def test_a_join_splits_a_key_with_most_of_the_lines(spark, scratch):
+    text = F.concat(*[F.sha2(F.concat("id", F.lit(x)), 256) for x in "ab"])
+    spark.range(0, 800_000, 1, 8).select(F.when(F.col("id") % 5 == 0, F.col("id")).otherwise(1).alias("key"), text.alias("line")).write.parquet(f"{scratch}/hot.parquet")
+    lines = read_table(spark, scratch, "hot")
+    keys = spark.range(800_000).withColumnRenamed("id", "key").hint("merge")
+    rows = lines.join(keys, "key", "left_semi").groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("line")).collect()
+    assert sum(r.rows for r in rows) == 800_000 and max(r.rows for r in rows) < 300_000
